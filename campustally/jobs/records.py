@@ -1,0 +1,55 @@
+"""Jobs on text files of simple records: country codes, declared schemas and numbers."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from campustally.functions.geomean import geometric_mean_sql, register_text_to_number
+from campustally.plans.countries import COUNTRY_NAMES, OTHER_COUNTRY, with_country_label
+from campustally.records.bad_lines import SET_ASIDE, BadLines
+from campustally.records.delimited import parse_delimited
+from campustally.records.formats import parse_country_records
+from campustally.sources.text import read_lines
+from campustally.sources.views import query, through_view
+
+
+def label_countries(
+    spark: SparkSession,
+    input_path: str,
+    names: Mapping[str, str] | DataFrame = COUNTRY_NAMES,
+    default: str = OTHER_COUNTRY,
+    bad_lines: BadLines = SET_ASIDE,
+) -> DataFrame:
+    """Turn ``code,payload`` lines into the country's ``label`` and the ``payload``."""
+    records = bad_lines.screen(parse_country_records(read_lines(spark, input_path)))
+    return with_country_label(records, "code", names, default).select("label", "payload")
+
+
+def load_delimited(
+    spark: SparkSession,
+    input_path: str,
+    schema: StructType | str,
+    separator: str = " ",
+    view: str = "records",
+    bad_lines: BadLines = SET_ASIDE,
+) -> DataFrame:
+    """Expose delimited text files as a view with the declared schema, and return its rows."""
+    parsed = parse_delimited(read_lines(spark, input_path), separator, schema)
+    return through_view(bad_lines.screen(parsed), view)
+
+
+def geometric_mean_of_files(spark: SparkSession, input_path: str) -> DataFrame:
+    """Take the geometric mean of all numbers in text files, with SQL on the view ``measurements``.
+
+    Lines that are not numbers are skipped.
+    """
+    register_text_to_number(spark)
+    return query(
+        spark,
+        f"""
+        SELECT count(value) AS n, {geometric_mean_sql("value")} AS gm
+        FROM (SELECT text_to_number(line) AS value FROM measurements)
+        """,
+        measurements=read_lines(spark, input_path),
+    )

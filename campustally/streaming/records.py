@@ -1,0 +1,49 @@
+"""Streams that append parsed records. Malformed lines go to the Parquet folder ``malformed``."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from campustally.functions.times import utc_date
+from campustally.plans.countries import with_country_label
+from campustally.records.bad_lines import SKIP
+from campustally.records.formats import parse_country_records, parse_visits
+from campustally.sources.scratch import scratch_folder
+from campustally.sources.stored import StoredTable
+from campustally.streaming.ledger import first_arrivals_to
+from campustally.streaming.runner import CATCH_UP, Pace, run, stream_table
+
+
+def _malformed_to(parsed: DataFrame, folder: str) -> DataStreamWriter:
+    malformed = parsed.where("problem IS NOT NULL").select("line_id", "line", "problem")
+    return malformed.writeStream.format("parquet").option("path", f"{folder}/malformed")
+
+
+def visit_table(spark: SparkSession, folder: str) -> StoredTable:
+    schema = "line_id bigint, logged_at timestamp_ltz, subject string, teacher string, logged_on date"
+    return StoredTable(spark, f"{folder}/visits", schema, "logged_on")
+
+
+def stream_visits_once(
+    spark: SparkSession, data_dir: str, folder: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep a table of the visits in the URL log in which a resent line appears once."""
+    folder = folder or scratch_folder(spark, "visit-stream").path
+    table = visit_table(spark, folder)
+    parsed = parse_visits(stream_table(spark, data_dir, "visit_log", pace))
+    visits = SKIP.screen(parsed).withColumn("logged_on", utc_date(F.col("logged_at")))
+    run(spark, folder, pace, visits=first_arrivals_to(visits, table), malformed=_malformed_to(parsed, folder))
+    return table.read().drop("logged_on")
+
+
+def stream_country_labels(
+    spark: SparkSession, data_dir: str, folder: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Append each record, labelled with its country, to the JSON Lines folder ``labelled``."""
+    folder = folder or scratch_folder(spark, "country-stream").path
+    path = f"{folder}/labelled"
+    parsed = parse_country_records(stream_table(spark, data_dir, "country_lines", pace))
+    labelled = with_country_label(SKIP.screen(parsed)).select("line_id", "label", "payload")
+    writer = labelled.writeStream.format("json").option("path", path)
+    run(spark, folder, pace, labelled=writer, malformed=_malformed_to(parsed, folder))
+    return spark.read.schema(labelled.schema).json(path, mode="FAILFAST")

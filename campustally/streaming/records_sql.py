@@ -1,0 +1,5 @@
+"""What the stream of visits has stored once everything is read, in DuckDB SQL."""
+
+from campustally.records.records_sql import VISITS
+
+DISTINCT_VISITS = f"WITH {VISITS} SELECT DISTINCT line_id, logged_at, subject, teacher FROM visits"
