@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from campustally.functions.fields import NUMBER_PATTERN
 
-# The mean cannot exceed the largest magnitude; ``least`` keeps floating-point error from making
-# it do so, which at the top of the double range would mean infinity.
+# Zero times the largest magnitude is NaN if a value is NaN or infinite, as the product would be.
+# ``least`` keeps floating-point error from overflowing at the top of the double range.
 _ROOT_SQL = """CASE
     WHEN {n} = 1 THEN IF({negatives} = 1, -{largest}, {largest})
-    WHEN {smallest} = 0 THEN 0D
+    WHEN {smallest} = 0 THEN 0D * {largest}
     WHEN {negatives} % 2 = 1 THEN double('NaN')
-    WHEN isnan({mean_log}) OR {smallest} = {largest} THEN {largest}
+    WHEN {smallest} = {largest} THEN {largest}
     ELSE least(exp({mean_log}), {largest})
 END"""
 

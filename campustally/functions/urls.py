@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from campustally.functions.fields import empty_as_null
 
 # scheme://[user@]host[:port]/path, with a dot in the host. The group spans host and path.
-PAGE_URL_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*+@)?([^./?#:@]*[.][^/?#@]*/[^?#]*)"
+PAGE_URL_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)??([^./?#:@]*[.][^/?#@]*/[^?#]*)"
 
 
 def subject_of(url: Column) -> Column:

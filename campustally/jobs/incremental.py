@@ -52,10 +52,13 @@ def word_count_incremental_merge(
 
 
 def daily_hits_table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, folder, "request_date date, province string, n bigint", "request_date")
+    schema = "request_date date, province string, n bigint"
+    return StoredTable(spark, folder, schema, "request_date")
 
 
-def add_daily_counts(table: StoredTable, position: int, counts: DataFrame, days: list[date]) -> None:
+def add_daily_counts(
+    table: StoredTable, position: int, counts: DataFrame, days: list[date]
+) -> None:
     """Add ``counts.n``, all from ``days``, to the table's rows. Other days stay untouched."""
     keys = [name for name in table.schema.names if name != "n"]
     merged = counts.unionByName(table.read(days)).groupBy(*keys).agg(F.sum("n").alias("n"))
@@ -70,8 +73,9 @@ def merge_daily_hits(
     # A resent line repeats its arrival time too, so all its copies come in the same load.
     hits = requests(lines, "ip_num", "request_time").select("line_id", day, "ip_num").distinct()
     counts = count_by(provinces.label(hits, "ip_num"), "request_date", "province")
-    with materialize(counts, "new-counts", days=F.collect_set("request_date")) as new:
-        add_daily_counts(table, position, new.rows, new.measured["days"])
+    with materialize(counts, "new-counts") as new:
+        (days,) = new.rows.agg(F.collect_set("request_date")).first()
+        add_daily_counts(table, position, new.rows, days)
 
 
 def province_daily_refresh(

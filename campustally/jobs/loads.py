@@ -42,8 +42,8 @@ class Arrivals:
             raise ValueError(f"there must be at least one load, not {loads}")
         position = F.unix_micros(self.column) if self._is_time else F.col(self.column)
         shares = [(load + 1) / loads for load in range(loads)]
-        pending = self.between(after, None)
-        inner, last = pending.agg(F.percentile_approx(position, shares, 100), F.max(position)).first()
+        quantiles = F.percentile_approx(position, shares, 100 * loads)
+        inner, last = self.between(after, None).agg(quantiles, F.max(position)).first()
         return [] if last is None else sorted({*(cut for cut in inner[:-1] if cut < last), last})
 
     @property

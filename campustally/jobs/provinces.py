@@ -21,7 +21,13 @@ def read_rule_file(spark: SparkSession, path: str, bad_lines: BadLines) -> DataF
     """The rules in text files or, if ``path`` ends in ``.parquet``, a table of numbered lines."""
     is_table = path.rstrip("/").endswith(".parquet")
     lines = spark.read.parquet(path) if is_table else read_numbered_lines(spark, path)
-    return bad_lines.screen(parse_ip_rules(lines))
+    return bad_lines.store(parse_ip_rules(lines))
+
+
+def read_addresses(spark: SparkSession, log_path: str, bad_lines: BadLines) -> DataFrame:
+    """One row per hit in access log files, with its address ``ip`` as written."""
+    parsed = parse_requests(read_lines(spark, log_path), "ip_num", "ip")
+    return bad_lines.store(parsed.drop("ip_num"))
 
 
 def register_ip_to_province(rules: DataFrame) -> None:
@@ -63,8 +69,7 @@ def count_province_matches_in_sql(
     Overlapping rules each count, and hits without a rule vanish. The session keeps the function
     ``ip_to_long`` and the views ``ip_access``, ``ip_ranges`` and ``ip_range_buckets``.
     """
-    hits = bad_lines.screen(parse_requests(read_lines(spark, log_path), "ip_num", "ip"))
-    rules = bad_lines.screen(parse_ip_rules(read_lines(spark, rules_path))).drop("city")
+    rules = bad_lines.store(parse_ip_rules(read_lines(spark, rules_path))).drop("city")
     index = RangeIndex.of(rules)
     register_ip_to_long(spark)
     # Counting per address first makes the busiest address a single row in the join.
@@ -79,7 +84,7 @@ def count_province_matches_in_sql(
         JOIN ip_range_buckets r ON p.bucket = r.bucket AND ip_num BETWEEN start_num AND end_num
         GROUP BY province
         """,
-        ip_access=hits.select("ip"),
+        ip_access=read_addresses(spark, log_path, bad_lines),
         ip_ranges=rules,
         ip_range_buckets=index.filed(),
     )
@@ -100,13 +105,12 @@ def write_province_hits_json(
     """
     refuse_existing(spark, output_path, mode)
     register_ip_to_province(read_rule_file(spark, rules_path, bad_lines))
-    hits = bad_lines.screen(parse_requests(read_lines(spark, log_path), "ip_num", "ip"))
     counts = query(
         spark,
         """
         WITH addresses AS (SELECT ip, count(*) AS hits FROM ip_access GROUP BY ip)
         SELECT ip_to_province(ip) AS province, sum(hits) AS n FROM addresses GROUP BY province
         """,
-        ip_access=hits.select("ip"),
+        ip_access=read_addresses(spark, log_path, bad_lines),
     )
     return write_json(counts, output_path, mode)

@@ -61,6 +61,6 @@ def group_teachers_by_subject(
     counts = bad_lines.count(parse_visits(read_lines(spark, input_path)), "subject", "teacher")
     in_order = F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("minus_n"), "teacher")))
     teachers = F.transform(
-        in_order, lambda entry: F.struct(entry.teacher.alias("teacher"), (-entry.minus_n).alias("n"))
+        in_order, lambda one: F.struct(one.teacher.alias("teacher"), (-one.minus_n).alias("n"))
     )
     return counts.groupBy("subject").agg(teachers.alias("teachers"))

@@ -8,7 +8,7 @@ the training label, never a feature.
 from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,9 +59,9 @@ def client_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawler_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each address's behaviour, its crawler ``score`` from 0 to 1, and whether it ``is_crawler``."""
-    clients = materialize(client_behaviour(spark, data_dir), "clients", known=F.count_if("declared"))
-    known = clients.measured["known"]
+    """Each address's behaviour, a ``score`` from 0 to 1, and whether it ``is_crawler``."""
+    clients = materialize(client_behaviour(spark, data_dir), "clients")
+    known = clients.rows.where("declared").count()
     if known in (0, clients.count):
         scored = clients.rows.withColumn("score", F.col("declared").cast("double"))
     else:
@@ -75,8 +75,8 @@ def crawler_detection(spark: SparkSession, data_dir: str) -> DataFrame:
             }
         )
         model = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-3).fit(examples)
-        score = vector_to_array(F.col("probability"))[1].alias("score")
-        scored = model.transform(examples).select(*clients.rows.columns, score)
+        terms = (F.expr(feature) * float(c) for feature, c in zip(_FEATURES, model.coefficients))
+        scored = clients.rows.withColumn("score", 1 / (1 + F.exp(-sum(terms, model.intercept))))
     return scored.withColumn("is_crawler", F.col("declared") | (F.col("score") > 0.5))
 
 

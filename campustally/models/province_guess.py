@@ -9,7 +9,7 @@ multiplied across kinds, as in naive Bayes.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campustally.operators.ranking import count_by
+from campustally.operators.ranking import count_by, grand_total
 from campustally.plans.provinces import read_hits, with_province
 from campustally.sources.scratch import Materialized, materialize
 
@@ -22,7 +22,8 @@ _TRUST = {"collector": 20.0, "block": 3.0, "visitor": 1.0}
 def uncovered_address_province_guess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uncovered address with its hits ``n``, likeliest ``province`` and a ``confidence``."""
     hits = read_hits(spark, data_dir, optional=("visitor",))
-    return guess_provinces(with_province(count_by(hits, "ip_num", "collector", "visitor"), data_dir))
+    uses = count_by(hits, "ip_num", "collector", "visitor")
+    return guess_provinces(with_province(uses, data_dir))
 
 
 def guess_provinces(uses: DataFrame) -> DataFrame:
@@ -31,20 +32,17 @@ def guess_provinces(uses: DataFrame) -> DataFrame:
     An address none of whose clues was ever located gets a null province and confidence 0.
     """
     uses = materialize(uses, "address-uses").rows
-    addresses = materialize(
-        uses.groupBy("ip_num", "province").agg(F.sum("n").alias("n")),
-        "addresses",
-        located=F.count("province"),
-    )
-    sizes = count_by(addresses.rows.where("province IS NOT NULL"), "province")
-    prior = (F.col("n") / addresses.measured["located"]).alias("prior")
+    addresses = uses.groupBy("ip_num", "province").agg(F.sum("n").alias("n"))
+    addresses = materialize(addresses, "addresses").rows
+    sizes = count_by(addresses.where("province IS NOT NULL"), "province")
+    prior = (F.col("n") / grand_total(sizes)).alias("prior")
     priors = materialize(sizes.select("province", prior), "priors")
 
-    clues = _clues(uses, addresses.rows)
+    clues = _clues(uses, addresses)
     pointers = _pointers(clues.where("province IS NOT NULL"))
-    evidence = clues.where("province IS NULL").drop("province").join(pointers.for_join(), ["kind", "clue"])
-    guesses = _likeliest(evidence, priors)
-    unlocated = addresses.rows.where("province IS NULL").drop("province")
+    open_clues = clues.where("province IS NULL").drop("province")
+    guesses = _likeliest(open_clues.join(pointers.for_join(), ["kind", "clue"]), priors)
+    unlocated = addresses.where("province IS NULL").drop("province")
     return unlocated.join(guesses, "ip_num", "left").fillna(0.0, "confidence")
 
 
@@ -65,15 +63,16 @@ def _clues(uses: DataFrame, addresses: DataFrame) -> DataFrame:
         .groupBy("ip_num", "province", "kind", "clue")
         .agg(F.sum("n").alias("weight"))
     )
-    return by_use.union(addresses.select("ip_num", "province", F.inline(F.array(*blocks)), F.lit(1)))
+    by_block = addresses.select("ip_num", "province", F.inline(F.array(*blocks)), F.lit(1))
+    return by_use.union(by_block)
 
 
 def _pointers(located: DataFrame) -> Materialized:
     """The ``share`` of each clue's located addresses that lie in each province."""
     counts = count_by(located, "kind", "clue", "province")
     totals = counts.groupBy("kind", "clue").agg(F.sum("n").alias("total"))
-    shares = counts.join(totals, ["kind", "clue"]).selectExpr("kind", "clue", "province", "n / total AS share")
-    return materialize(shares, "pointers")
+    shares = counts.join(totals, ["kind", "clue"]).withColumn("share", F.expr("n / total"))
+    return materialize(shares.drop("n", "total"), "pointers")
 
 
 def _likeliest(evidence: DataFrame, priors: Materialized) -> DataFrame:
@@ -83,11 +82,12 @@ def _likeliest(evidence: DataFrame, priors: Materialized) -> DataFrame:
     # A window is safe here: it spans one row per province.
     belief = F.expr("vote / sum(vote) OVER (PARTITION BY ip_num, kind)")
     trust = F.create_map(*[F.lit(x) for entry in _TRUST.items() for x in entry])[F.col("kind")]
+    lift = 1 + trust * F.col("belief") / F.col("prior")
     odds = (
         votes.withColumn("belief", belief)
         .join(priors.for_join(), "province")
         .groupBy("ip_num", "province", "prior")
-        .agg((F.col("prior") * F.product(1 + trust * F.col("belief") / F.col("prior"))).alias("odds"))
+        .agg((F.col("prior") * F.product(lift)).alias("odds"))
     )
     # Provinces that no clue points to keep their prior odds.
     all_odds = F.sum("odds") + 1 - F.sum("prior")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from campustally.models import DEFAULT_CUTOFF
 from campustally.operators.ordering import with_place
-from campustally.operators.ranking import count_by, top_n
+from campustally.operators.ranking import count_by, grand_total, top_n
 from campustally.plans.pages import PAGE
 from campustally.records.access_log import requests
 from campustally.sources.scratch import materialize
@@ -23,6 +23,7 @@ from campustally.sources.tables import read_table
 _PRIOR_REQUESTS = 1.0
 # The name of the ranking of all pages. No subject holds a slash.
 _ALL_PAGES = "/"
+_HEAD = 64
 
 
 def teacher_recommendations(
@@ -41,14 +42,16 @@ def recommend_pages(history: DataFrame, limit: int) -> DataFrame:
     candidates = _first_unseen(seen, limit).join(rankings.for_join(), ["ranking", "place"])
     taste = F.when(F.col("ranking") == _ALL_PAGES, 0).otherwise(F.col("requests"))
     score = taste * F.col("subject_share") + _PRIOR_REQUESTS * F.col("overall_share")
-    scored = candidates.groupBy("visitor", *PAGE).agg(F.max(score).alias("score"))
+    # A visitor has only a few candidates per subject, so one shuffle can serve both steps.
+    scored = candidates.select("visitor", *PAGE, score.alias("score")).repartition("visitor")
+    scored = scored.groupBy("visitor", *PAGE).agg(F.max("score").alias("score"))
     return top_n(scored, ["visitor"], [F.desc("score"), *PAGE], limit).drop("score")
 
 
 def _rankings(history: DataFrame) -> DataFrame:
     """Each page's ``place`` from 0 by audience, in its subject's ``ranking`` and that of all."""
-    audiences = materialize(count_by(history, *PAGE), "audiences", total=F.sum("n"))
-    listed = audiences.rows.withColumn("ranking", F.explode(F.array("subject", F.lit(_ALL_PAGES))))
+    audiences = materialize(count_by(history, *PAGE), "audiences").rows
+    listed = audiences.withColumn("ranking", F.explode(F.array("subject", F.lit(_ALL_PAGES))))
     placed = with_place(listed, ["ranking", F.desc("n"), *PAGE])
     heads = placed.groupBy("ranking").agg(F.min("place").alias("head"), F.sum("n").alias("total"))
     return placed.join(materialize(heads, "ranking-heads").for_join(), "ranking").select(
@@ -56,17 +59,29 @@ def _rankings(history: DataFrame) -> DataFrame:
         "ranking",
         (F.col("place") - F.col("head")).alias("place"),
         (F.col("n") / F.col("total")).alias("subject_share"),
-        (F.col("n") / F.lit(audiences.measured["total"])).alias("overall_share"),
+        (F.col("n") / grand_total(audiences)).alias("overall_share"),
     )
 
 
 def _first_unseen(seen: DataFrame, limit: int) -> DataFrame:
     """At least the first ``limit`` places in each of a visitor's rankings that they have not seen.
 
-    Someone who has seen k pages of a ranking has ``limit`` unseen among its first k + ``limit``.
+    These nearly always lie in the ranking's head, whose seen places make a short list. For the
+    few visitors who have used the head up, k pages seen leave enough among the first k + ``limit``.
     """
     tastes = seen.groupBy("visitor", "ranking").agg(
-        F.sum("n").alias("requests"), F.count("*").alias("pages")
+        F.sum("n").alias("requests"),
+        F.count("*").alias("pages"),
+        F.expr(f"collect_list(int(place)) FILTER (WHERE place < {_HEAD}) AS head"),
     )
-    places = tastes.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("pages") + limit - 1)))
-    return places.join(seen.hint("merge"), ["visitor", "ranking", "place"], "anti")
+    last = f"least(size(head) + {limit}, {_HEAD}) - 1"
+    unseen = F.expr(f"slice(array_except(sequence(0, {last}), head), 1, {limit})")
+    tastes = materialize(tastes.withColumn("head", unseen), "tastes").rows
+    kept = ("visitor", "ranking", "requests")
+    in_head = tastes.selectExpr(*kept, "explode(head) AS place")
+    avid = tastes.where(F.size("head") < limit)
+    if avid.isEmpty():
+        return in_head
+    beyond = avid.selectExpr(*kept, f"explode(sequence({_HEAD}, pages + {limit} - 1)) AS place")
+    unseen_beyond = beyond.join(seen.hint("merge"), ["visitor", "ranking", "place"], "anti")
+    return in_head.unionByName(unseen_beyond)

@@ -22,22 +22,29 @@ def visitor_segments(
 ) -> DataFrame:
     """Each visitor's page requests ``n`` and ``segment``, by k-means on their subject shares."""
     log = requests(read_table(spark, data_dir, "access_log"), "visitor", "subject")
+    profiles = materialize(subject_profiles(log), "profiles").rows
+    segments = profiles.select("features").distinct().limit(segments).count()
+    if segments < 2:
+        return profiles.select("visitor", "n", F.lit(0).alias("segment"))
+    # With a seeding step per segment, even a few distinct profiles yield enough distinct seeds.
+    k_means = KMeans(k=segments, initSteps=segments, maxIter=50, tol=1e-3, seed=seed)
+    assigned = k_means.fit(profiles).transform(profiles)
+    return assigned.selectExpr("visitor", "n", "prediction AS segment")
+
+
+def subject_profiles(log: DataFrame) -> DataFrame:
+    """Each visitor's requests ``n``, and as ``features`` the share of them in every subject."""
     counts = materialize(count_by(log, "visitor", "subject"), "subject-counts").rows
     by_audience = with_place(count_by(counts, "subject"), [F.desc("n"), "subject"])
     dimension = (F.least("place", F.lit(_MAX_DIMENSIONS)) - 1).alias("dimension")
     subjects = materialize(by_audience.select("subject", dimension), "subjects")
-    if subjects.count == 0:
-        return counts.select("visitor", "n", F.lit(0).alias("segment"))
-
     mix = collect_sparse_vector("dimension", "n", min(subjects.count, _MAX_DIMENSIONS))
     visitors = (
         counts.join(subjects.for_join(), "subject")
+        .repartition("visitor")
         .groupBy("visitor", "dimension")
         .agg(F.sum("n").alias("n"))
         .groupBy("visitor")
         .agg(F.sum("n").alias("n"), mix.alias("mix"))
     )
-    shares = Normalizer(p=1.0, inputCol="mix", outputCol="features").transform(visitors)
-    profiles = materialize(shares.drop("mix"), "profiles").rows
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(profiles)
-    return model.transform(profiles).drop("features")
+    return Normalizer(p=1.0, inputCol="mix", outputCol="features").transform(visitors).drop("mix")

@@ -1,6 +1,10 @@
 """The topics of the text corpus, by latent Dirichlet allocation over each file's word counts."""
 
-from pyspark.ml.clustering import LDA
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +14,67 @@ from campustally.operators.ordering import with_place
 from campustally.operators.ranking import count_by
 from campustally.records.formats import word_occurrences
 from campustally.sources.scratch import Materialized, materialize
-from campustally.sources.tables import read_table
+from campustally.sources.tables import local_table, read_table
 
 _PUNCTUATION = ".,;:!?\"'()[]"
 # The model is a dense topics-by-terms matrix that goes to every executor, so it needs a bound.
 _MAX_TERMS = 50_000
 # A term in more than this share of the files says nothing about topics.
 _MAX_FILE_SHARE = 0.5
-_FILES_PER_ITERATION = 20_000
+# An iteration learns from this many files, or more if it takes more to get through them all.
+_FILES_PER_ITERATION = 1000
+
+
+@dataclass(frozen=True)
+class TopicModel:
+    """Topics over ``terms``, learned from the files' ``bags``. No terms means no ``lda``."""
+
+    terms: DataFrame
+    bags: DataFrame
+    lda: LDAModel | None
+
+    @classmethod
+    def fit(cls, lines: DataFrame, topics: int, iterations: int, seed: int) -> TopicModel:
+        """A term is a word in lower case, without outer punctuation."""
+        term = F.lower(F.btrim("word", F.lit(_PUNCTUATION))).alias("term")
+        counts = count_by(word_occurrences(lines, "file_name"), "file_name", term)
+        counts = materialize(counts, "term-counts").rows
+        terms = _telling_terms(counts)
+        bag = collect_sparse_vector("index", "n", terms.count).alias("features")
+        by_file = counts.join(terms.for_join(), "term").groupBy("file_name")
+        bags = materialize(by_file.agg(bag), "bags")
+        if bags.count == 0:
+            return cls(terms.rows, bags.rows, None)
+        share = min(1.0, max(_FILES_PER_ITERATION / bags.count, 1 / iterations))
+        lda = LDA(k=topics, maxIter=iterations, seed=seed, learningOffset=1, subsamplingRate=share)
+        return cls(terms.rows, bags.rows, lda.fit(bags.rows))
+
+    def mixes(self) -> DataFrame:
+        """The ``mix`` of topics of each ``file_name`` that has a term."""
+        if self.lda is None:
+            return local_table(self.bags.sparkSession, [], "file_name string, mix array<double>")
+        mix = vector_to_array(F.col("topicDistribution")).alias("mix")
+        return self.lda.transform(self.bags).select("file_name", mix)
 
+    def top_terms(self, limit: int) -> DataFrame:
+        if self.lda is None:
+            schema = "topic int, rank int, term string, weight double"
+            return local_table(self.bags.sparkSession, [], schema)
+        return (
+            self.lda.describeTopics(limit)
+            .selectExpr("*", "posexplode(termIndices) AS (i, index)")
+            .join(self.terms, "index")
+            .selectExpr("topic", "i + 1 AS rank", "term", "termWeights[i] AS weight")
+        )
 
-def file_term_counts(lines: DataFrame) -> DataFrame:
-    """``n`` per ``file_name`` and ``term``: a word in lower case, without outer punctuation."""
-    term = F.lower(F.btrim("word", F.lit(_PUNCTUATION))).alias("term")
-    return count_by(word_occurrences(lines, "file_name"), "file_name", term)
+
+def _telling_terms(counts: DataFrame) -> Materialized:
+    """An ``index`` for the most widespread terms that are neither in one file only nor in most."""
+    files = counts.select("file_name").distinct().count()
+    spread = count_by(counts.where("term <> ''"), "term")
+    telling = spread.where(F.col("n").between(2, max(2, _MAX_FILE_SHARE * files)))
+    placed = with_place(telling, [F.desc("n"), "term"]).where(F.col("place") <= _MAX_TERMS)
+    return materialize(placed.selectExpr("term", "place - 1 AS index"), "terms")
 
 
 def file_topics(
@@ -34,32 +85,23 @@ def file_topics(
     A file without any telling term gets an even mix and no main topic.
     """
     lines = read_table(spark, data_dir, "text_lines")
-    files = materialize(lines.select("file_name").distinct(), "files")
-    counts = materialize(file_term_counts(lines), "term-counts").rows
-    terms = _telling_terms(counts, files.count)
-    mixes = files.rows.withColumn("mix", F.lit(None).cast("array<double>"))
-    if terms.count:
-        bag = collect_sparse_vector("index", "n", terms.count).alias("features")
-        bags = materialize(counts.join(terms.for_join(), "term").groupBy("file_name").agg(bag), "bags")
-        model = LDA(
-            k=topics,
-            seed=seed,
-            maxIter=iterations,
-            learningOffset=1.0,
-            subsamplingRate=min(1.0, _FILES_PER_ITERATION / bags.count),
-        ).fit(bags.rows)
-        mix = vector_to_array(F.col("topicDistribution")).alias("mix")
-        mixes = files.rows.join(model.transform(bags.rows).select("file_name", mix), "file_name", "left")
-    return mixes.selectExpr(
+    mixes = TopicModel.fit(lines, topics, iterations, seed).mixes()
+    files = lines.select("file_name").distinct()
+    return files.join(mixes, "file_name", "left").selectExpr(
         "file_name",
         "int(array_position(mix, array_max(mix)) - 1) AS main_topic",
         f"coalesce(mix, array_repeat(1D / {topics}, {topics})) AS mix",
     )
 
 
-def _telling_terms(counts: DataFrame, files: int) -> Materialized:
-    """An ``index`` for the most widespread terms that are neither in one file only nor in most."""
-    spread = count_by(counts.where("term <> ''"), "term")
-    telling = spread.where(F.col("n").between(2, max(2, _MAX_FILE_SHARE * files)))
-    placed = with_place(telling, [F.desc("n"), "term"]).where(F.col("place") <= _MAX_TERMS)
-    return materialize(placed.selectExpr("term", "place - 1 AS index"), "terms")
+def topic_terms(
+    spark: SparkSession,
+    data_dir: str,
+    topics: int = 12,
+    iterations: int = 20,
+    seed: int = 0,
+    limit: int = 10,
+) -> DataFrame:
+    """The terms that weigh most in each topic, by which a reader can name it."""
+    lines = read_table(spark, data_dir, "text_lines")
+    return TopicModel.fit(lines, topics, iterations, seed).top_terms(limit)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from campustally.operators.ranking import count_by, top_n
 from campustally.sources.scratch import Materialized, materialize
+from campustally.sources.sizes import shuffle_partitions
 
 _MASK_BITS = 63
 
@@ -32,9 +33,11 @@ def top_companions(
     if not giants:
         return _best(_shared_counts(members, large, block_size), limit)
 
-    is_giant = F.col("group").isin(giants)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.array_position(F.lit(giants), F.col("group")) - 1)
-    masks = materialize(members.where(is_giant).groupBy("item").agg(F.bit_or(bit).alias("mask")), "masks")
+    group = F.col("group")
+    is_giant = group.isin(giants)
+    numbered = members.where(is_giant).withColumn("bit", F.array_position(F.lit(giants), group))
+    masks = numbered.groupBy("item").agg(F.expr("bit_or(shiftleft(1L, int(bit) - 1)) AS mask"))
+    masks = materialize(masks, "masks")
     ordinary = (
         _shared_counts(members.where(~is_giant), large, block_size)
         .join(masks.for_join(), "item", "left")
@@ -71,7 +74,7 @@ def _companions_by_giants(
 def _shared_counts(members: DataFrame, large: Materialized, block_size: int) -> DataFrame:
     """``item``, ``other`` and ``shared`` for all items that share a group, in both directions."""
     # Blocks are small but unfold into many pairs, so Spark must not merge their partitions.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(members.sparkSession)
     blocks = (
         members.join(large.for_join(), "group", "left")
         .withColumn("blocks", F.coalesce(F.ceil(F.col("n") / block_size), F.lit(1)))
@@ -98,5 +101,8 @@ def _pairs_across_blocks(blocks: DataFrame, tasks: int) -> DataFrame:
         .groupBy(*meeting)
         .agg(F.collect_list("items").alias("both"))
     )
-    crossed = met.selectExpr("both", "explode(both[0]) AS a").selectExpr("a", "explode(get(both, 1)) AS b")
-    return crossed.selectExpr("least(a, b) AS low", "greatest(a, b) AS high")
+    return (
+        met.selectExpr("explode(both[0]) AS a", "get(both, 1) AS others")
+        .selectExpr("a", "explode(others) AS b")
+        .selectExpr("least(a, b) AS low", "greatest(a, b) AS high")
+    )

@@ -6,7 +6,7 @@ most. Node tables are broadcast only while their measured size allows it.
 """
 
 from functools import reduce
-from itertools import count
+from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +28,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     weighted = materialize(edges.groupBy("source", "target").count(), "edges")
     ends = weighted.rows.selectExpr("stack(2, source, count, target, 0L) AS (node, count)")
-    nodes = materialize(
-        ends.groupBy("node").agg(F.sum("count").alias("out")).withColumn("id", F.monotonically_increasing_id()),
-        "nodes",
-        dead_ends=F.count_if(F.col("out") == 0),
-    )
-    size, dead_ends = max(nodes.count, 1), nodes.measured["dead_ends"]
+    nodes = ends.groupBy("node").agg(F.sum("count").alias("out"))
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
+    size, dead_ends = max(nodes.count, 1), nodes.rows.where("out = 0").count()
 
     def even_share(node_id: str) -> Column:
         return F.when(F.col(node_id) == _DEAD_ENDS, dead_ends / size).otherwise(1 / size)
@@ -64,10 +61,11 @@ def _flows(weighted: DataFrame, nodes: Materialized) -> DataFrame:
     all dead ends together. Spreading it is then one more set of edges, and an iteration needs no
     global sum.
     """
-    sources = nodes.for_join(nodes.rows.selectExpr("node AS source", "out", "id"))
-    targets = nodes.for_join(nodes.rows.selectExpr("node AS target", "out AS onward", "id AS to_id"))
+    sources = nodes.rows.selectExpr("node AS source", "out", "id")
+    targets = nodes.rows.selectExpr("node AS target", "out AS onward", "id AS to_id")
+    joined = weighted.join(nodes.for_join(sources), "source")
+    joined = joined.join(nodes.for_join(targets), "target")
     receivers = f"explode(IF(onward = 0, array(to_id, {_DEAD_ENDS}), array(to_id))) AS to_id"
-    joined = weighted.join(sources, "source").join(targets, "target")
     return joined.selectExpr("id", receivers, "count / out AS share")
 
 
@@ -107,16 +105,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     graph = materialize(_undirected(edges), "edges")
     merges: list[Materialized] = []
-    while graph.count > 0 or not merges:
+    while not merges or not graph.rows.isEmpty():
         merges.append(materialize(_first_neighbours(graph.rows, len(merges) // 2), "merges"))
-        contracted = _follow(_follow(graph.rows, "source", merges[-1]), "target", merges[-1])
+        merged = merges[-1].for_join()
+        contracted = _follow(_follow(graph.rows, "source", merged), "target", merged)
         remaining = _undirected(contracted.where("source <> target"))
         graph = _superseding(graph, materialize(remaining, "edges"))
     # Later steps have fewer nodes, so composing from the last one back touches the fewest rows.
-    components = merges.pop()
-    while merges:
-        components = materialize(_follow(merges.pop().rows, "component", components), "components")
-    return components.rows
+    components = merges[-1].rows
+    for later, earlier in pairwise(reversed(merges)):
+        components = _follow(earlier.rows, "component", later.for_join(components))
+    return components
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -136,10 +135,9 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("first")["component"].alias("component"))
 
 
-def _follow(rows: DataFrame, column: str, merges: Materialized) -> DataFrame:
+def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by those they were merged into, if any."""
-    lookup = merges.for_join(merges.rows.toDF("_from", "_into"))
-    joined = rows.join(lookup, F.col(column) == F.col("_from"), "left")
+    joined = rows.join(merges.toDF("_from", "_into"), F.col(column) == F.col("_from"), "left")
     return joined.withColumn(column, F.coalesce("_into", column)).drop("_from", "_into")
 
 

@@ -7,7 +7,8 @@ are by far the larger side, then need one hash probe each and no shuffle or de-d
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import batched, chain, groupby
 
@@ -15,13 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campustally.functions.columns import quoted, settled
 from campustally.operators.ranges import MAX_LEVEL, RangeIndex, bucket_sql
 from campustally.sources.scratch import materialize
+from campustally.sources.sizes import shuffle_partitions
 
 MISS_ACTIONS = ("keep", "drop", "fail")
 
 # Overlaps are settled separately in each cell of 2**8 buckets.
 _CELL_BITS = 8
+_BYTES_PER_TASK = 1024 * 1024
 _PIECES_PER_BATCH = 10_000
 
 
@@ -34,12 +38,12 @@ class RangeLookup:
 
     @classmethod
     def of(cls, ranges: DataFrame, priority: str, labels: Sequence[str]) -> RangeLookup:
-        """Of the ranges that hold a point, the lowest ``priority``, never null, gives ``labels``."""
+        """Of the ranges that hold a point, the lowest number in ``priority`` gives ``labels``."""
         index = RangeIndex.of(
             ranges.select("start_num", "end_num", F.col(priority).alias("_priority"), *labels)
         )
         # Cutting n ranges at each other's ends leaves fewer than 2n pieces.
-        pieces = replace(index, ranges=_disjoint_pieces(index.ranges, labels), size=2 * index.size)
+        pieces = replace(index, ranges=_disjoint_pieces(index, labels), size=2 * index.size)
         return cls(pieces, tuple(labels))
 
     def stored(self) -> RangeLookup:
@@ -56,15 +60,19 @@ class RangeLookup:
             raise ValueError(f"on_miss must be one of {MISS_ACTIONS}, not {on_miss!r}")
         probed, answers = points, []
         for level in self.index.levels:
-            probes = probed.withColumn("_probe", F.expr(bucket_sql(f"`{point}`", level)))
+            probes = probed.withColumn("_probe", F.expr(bucket_sql(quoted(point), level)))
             answers.append(f"_answer_{level}")
-            probed = self.index.probe(probes, point, "left").withColumnRenamed("_range", answers[-1])
+            found = self.index.probe(probes, point, "left")
+            probed = found.withColumnRenamed("_range", answers[-1])
         best = F.expr(_best_sql(answers))
         if on_miss != "keep":
-            complaint = F.format_string("no range holds %s", point)
+            complaint = F.format_string("no range holds %s", quoted(point))
             otherwise = F.raise_error(complaint) if on_miss == "fail" else False
             probed = probed.where(F.when(best["_priority"].isNotNull(), True).otherwise(otherwise))
-        return probed.select(*points.columns, *[best[name].alias(name) for name in self.labels])
+        labels = [best[name].alias(name) for name in self.labels]
+        labelled = probed.select(*map(quoted, points.columns), *labels)
+        # A later filter must not overtake the check and hide a miss from it.
+        return settled(labelled) if on_miss == "fail" else labelled
 
     def register(self, name: str, label: str) -> None:
         """Define ``name(number)`` for the session's SQL. Spark plans a call as a hash join."""
@@ -99,28 +107,35 @@ def _best_sql(answers: Sequence[str]) -> str:
     return f"CASE least({lowest}) {cases} END"
 
 
-def _disjoint_pieces(ranges: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """The parts of each range that no better range of its level hides.
-
-    Spark sorts each cell and a sweep keeps the open ranges in a heap. A self-join could do the
-    same, but in quadratic time once ranges nest deeply.
-    """
+def _disjoint_pieces(index: RangeIndex, labels: Sequence[str]) -> DataFrame:
+    """The parts of each range that no better range of its level hides."""
     bits = f"least(level + {_CELL_BITS}, {MAX_LEVEL})"
     cells = f"sequence(shiftright(start_num, {bits}), shiftright(end_num, {bits}))"
-    clipped = ranges.selectExpr("*", f"explode({cells}) AS _cell").selectExpr(
+    clipped = index.ranges.selectExpr("*", f"explode({cells}) AS _cell").selectExpr(
         "level",
         "_cell",
         f"greatest(start_num, shiftleft(_cell, {bits})) AS start_num",
         f"least(end_num, shiftleft(_cell, {bits}) | (shiftleft(1L, {bits}) - 1)) AS end_num",
         "_priority",
-        *[f"`{name}`" for name in labels],
+        *map(quoted, labels),
     )
+    tasks = min(1 + index.size // _BYTES_PER_TASK, shuffle_partitions(clipped.sparkSession))
+    by_cell = clipped.repartition(tasks, "level", "_cell")
+    ordered = by_cell.sortWithinPartitions("level", "_cell", "start_num", "_priority")
+    return ordered.mapInArrow(_sweeper(), clipped.schema).drop("_cell")
+
+
+def _sweeper() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that cuts sorted ranges into pieces, keeping the open ones in a heap.
+
+    A self-join could do the same, but in quadratic time once ranges nest deeply. The functions
+    are nested so that they travel with the task: executors do not need this package installed.
+    """
 
-    # Nested functions travel with the task, so executors do not need this package installed.
-    def sweep(cell: tuple, ordered: Iterator[tuple]) -> Iterator[tuple]:
+    def sweep(cell: tuple, ranges: Iterator[tuple]) -> Iterator[tuple]:
         open_ranges, position = [], None
-        ending = [(*cell, float("inf"), float("inf"), None)]
-        for order, (_, _, start, end, *answer) in enumerate(chain(ordered, ending)):
+        beyond_all = (*cell, math.inf, math.inf, math.inf)
+        for order, (_, _, start, end, *answer) in enumerate(chain(ranges, [beyond_all])):
             while open_ranges and position < start:
                 _, _, best_end, best = open_ranges[0]
                 if best_end < position:
@@ -130,15 +145,17 @@ def _disjoint_pieces(ranges: DataFrame, labels: Sequence[str]) -> DataFrame:
                     yield (*cell, position, piece_end, *best)
                     position = piece_end + 1
             position = start
-            heapq.heappush(open_ranges, (answer[0], order, end, answer))
+            # A range that the best open one hides to its end, such as a copy, is not kept.
+            if not open_ranges or answer[0] < open_ranges[0][0] or end > open_ranges[0][2]:
+                heapq.heappush(open_ranges, (answer[0], order, end, answer))
 
     def sweep_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        rows = (row for batch in chain([first], batches) for row in zip(*batch.to_pydict().values()))
-        pieces = (p for cell, group in groupby(rows, lambda r: r[:2]) for p in sweep(cell, group))
+        rows = (row for some in chain([first], batches) for row in zip(*some.to_pydict().values()))
+        cells = groupby(rows, key=lambda row: row[:2])
+        pieces = chain.from_iterable(sweep(cell, ranges) for cell, ranges in cells)
         for some in batched(pieces, _PIECES_PER_BATCH):
             yield pa.record_batch(list(zip(*some)), schema=first.schema)
 
-    ordered = clipped.repartition("level", "_cell").sortWithinPartitions(*clipped.columns[:3])
-    return ordered.mapInArrow(sweep_cells, clipped.schema).drop("_cell")
+    return sweep_cells

@@ -17,6 +17,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campustally.functions.columns import quoted
 from campustally.sources.sizes import fits_broadcast, row_bytes
 
 # Buckets at level b are 2**b numbers wide. The level is packed into the low bits of a bucket's
@@ -95,14 +96,14 @@ class RangeIndex:
 
     def matches(self, points: DataFrame, point: str) -> DataFrame:
         """One row per pair of a row of ``points`` and a range that holds its ``point``."""
-        probes = points.withColumn("_probe", F.explode(F.expr(self.buckets_sql(f"`{point}`"))))
+        probes = points.withColumn("_probe", F.explode(F.expr(self.buckets_sql(quoted(point)))))
         return self.probe(probes, point, "inner").select(*points.columns, "_range.*")
 
     def probe(self, probes: DataFrame, point: str, how: str) -> DataFrame:
         """Join each row to the ranges, as struct ``_range``, of its bucket ``_probe``."""
         columns = [name for name in self.ranges.columns if name != "level"]
         filed = self.filed().toDF(*[f"_range_{name}" for name in columns], "_bucket")
-        holds = f"_probe = _bucket AND `{point}` >= _range_start_num AND `{point}` <= _range_end_num"
+        holds = f"_probe = _bucket AND {quoted(point)} BETWEEN _range_start_num AND _range_end_num"
         if self.is_small:
             joined = probes.join(F.broadcast(filed), F.expr(holds), how)
         else:

@@ -44,6 +44,11 @@ def most_counted(counts: DataFrame, group: Sequence[str], item: str, limit: int)
     return top_n(counts, group, [F.desc("n"), item], limit)
 
 
+def grand_total(counts: DataFrame) -> Column:
+    """The sum of all ``counts.n``, as a scalar subquery."""
+    return counts.select(F.sum("n")).scalar()
+
+
 def with_group_total(rows: DataFrame, counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add ``total``, the sum of ``counts.n`` over each row's group.
 

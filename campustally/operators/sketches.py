@@ -51,7 +51,10 @@ def frequent_items(rows: DataFrame, item: str, share: float) -> DataFrame:
     partial = tagged.groupBy("merger").agg(
         F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"), F.count("*").alias("n")
     )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n")
+    # Spark cannot combine zero sketches; with a constant key, no input simply gives no row.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n")
+    )
     top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates}))", "n")
     frequent = top.where(F.col("count") >= F.col("n") * share * (1 - 1e-9))
     return frequent.select(F.col("item").alias(item), F.col("count").alias("estimate"))

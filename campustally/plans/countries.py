@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campustally.operators.joins import dictionary_lookup
-from campustally.operators.ranking import count_by, most_counted, with_group_total
+from campustally.operators.ranking import count_by, grand_total, most_counted, with_group_total
 from campustally.records.bad_lines import SKIP
 from campustally.records.formats import parse_country_records
 from campustally.sources.scratch import materialize
@@ -34,9 +34,9 @@ def with_country_label(
 def unknown_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that the dictionary lacks, with their ``share`` of all records."""
     codes = count_by(read_country_records(spark, data_dir), "code")
-    counts = materialize(codes, "country-codes", records=F.sum("n"))
-    unknown = counts.rows.where(~F.col("code").isin(list(COUNTRY_NAMES)))
-    return unknown.withColumn("share", F.col("n") / F.lit(counts.measured["records"]))
+    counts = materialize(codes, "country-codes").rows
+    unknown = counts.where(~F.col("code").isin(list(COUNTRY_NAMES)))
+    return unknown.withColumn("share", F.col("n") / grand_total(counts))
 
 
 def top_payloads_per_country(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:

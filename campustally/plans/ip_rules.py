@@ -15,6 +15,7 @@ from campustally.records.formats import parse_ip_rules
 from campustally.sources.scratch import materialize
 from campustally.sources.tables import read_table
 
+RULE_COLUMNS = ("line_id", "start_num", "end_num", "province")
 LAST_IPV4_NUMBER = 2**32 - 1
 
 
@@ -29,8 +30,7 @@ def locator(rules: DataFrame, places: Sequence[str] = ("province",)) -> RangeLoo
 
 def rule_overlaps(rules: DataFrame) -> DataFrame:
     """The pairs of ``rules`` that share addresses, and whether they agree on the province."""
-    pairs = overlapping_ranges(rules.select("line_id", "start_num", "end_num", "province"), "line_id")
-    return pairs.selectExpr(
+    return overlapping_ranges(rules.select(*RULE_COLUMNS), "line_id").selectExpr(
         "first.line_id AS first_line_id",
         "second.line_id AS second_line_id",
         "overlap_start",
@@ -41,7 +41,7 @@ def rule_overlaps(rules: DataFrame) -> DataFrame:
 
 def ip_rules_load(spark: SparkSession, data_dir: str, bad_lines: BadLines = SET_ASIDE) -> DataFrame:
     """The rules as a typed table. Repeated, overlapping and reversed ones stay as they are."""
-    return read_rules(spark, data_dir, bad_lines).select("line_id", "start_num", "end_num", "province")
+    return read_rules(spark, data_dir, bad_lines).select(*RULE_COLUMNS)
 
 
 def ip_rule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +63,5 @@ def ip_rule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("start_num")
         .agg(F.sum("n").alias("n"), F.count("*").alias("addresses"))
     )
-    return gaps.join(lost, "start_num", "left").fillna(0).toDF("gap_start", "gap_end", "n", "addresses")
+    report = gaps.join(lost, "start_num", "left").fillna(0, ["n", "addresses"])
+    return report.withColumnsRenamed({"start_num": "gap_start", "end_num": "gap_end"})

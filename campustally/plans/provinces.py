@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from campustally.functions.geomean import geometric_mean
 from campustally.operators.ranges import range_join
-from campustally.operators.ranking import count_by, most_counted, with_group_total
+from campustally.operators.ranking import count_by, grand_total, most_counted, with_group_total
 from campustally.operators.sketches import distinct_estimate
 from campustally.plans.ip_rules import locator, read_rules
 from campustally.records.access_log import parse_requests, requests
@@ -23,7 +23,8 @@ def read_hits(
     spark: SparkSession, data_dir: str, *required: str, optional: tuple[str, ...] = ()
 ) -> DataFrame:
     """The hits that have the ``required`` columns."""
-    return requests(read_table(spark, data_dir, "access_log"), "ip_num", *required, optional=optional)
+    log = read_table(spark, data_dir, "access_log")
+    return requests(log, "ip_num", *required, optional=optional)
 
 
 def with_province(rows: DataFrame, data_dir: str) -> DataFrame:
@@ -62,12 +63,12 @@ def top_teachers_per_province(spark: SparkSession, data_dir: str, limit: int = 3
 def province_subject_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's ``share`` of a province's page hits, and its ``lift`` over all traffic."""
     hits = with_province(read_hits(spark, data_dir, "subject"), data_dir)
-    counts = materialize(count_by(hits, "province", "subject"), "subject-hits", hits=F.sum("n"))
-    shares = with_group_total(counts.rows, counts.rows, ["province"]).selectExpr(
+    counts = materialize(count_by(hits, "province", "subject"), "subject-hits").rows
+    shares = with_group_total(counts, counts, ["province"]).selectExpr(
         "province", "subject", "n", "n / total AS share"
     )
-    overall_share = F.col("total") / F.lit(counts.measured["hits"])
-    lifted = with_group_total(shares, counts.rows, ["subject"])
+    overall_share = F.col("total") / grand_total(counts)
+    lifted = with_group_total(shares, counts, ["subject"])
     return lifted.withColumn("lift", F.col("share") / overall_share).drop("total")
 
 

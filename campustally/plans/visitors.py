@@ -31,9 +31,9 @@ def visitor_home_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visitor_sessions(spark: SparkSession, data_dir: str, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each visitor's runs of hits at most ``gap`` apart, with the province and subject of the first.
+    """Each visitor's runs of hits at most ``gap`` apart. Resent lines count once.
 
-    Resent lines count once.
+    A session's province and subject are those of its first hit.
     """
     hits = read_hits(spark, data_dir, "visitor", "request_time", optional=("subject",))
     details = ("request_time", "line_id", "ip_num", "subject")
@@ -60,6 +60,7 @@ def visitors_linked_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     components = connected_components(uses).where(F.col("node").startswith("1"))
     visitors = components.selectExpr("substr(node, 2) AS visitor", "component")
+    visitors = materialize(visitors, "components").rows
     groups = visitors.groupBy("component").agg(
         F.min("visitor").alias("group_id"), F.count("*").alias("group_size")
     )

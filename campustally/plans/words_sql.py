@@ -8,9 +8,8 @@ WORD_COUNTS = f"SELECT word, count(*) AS n FROM {words('text_lines')} GROUP BY w
 
 DOCUMENT_WORD_COUNTS = rf"""
 WITH document_lines AS (
-    SELECT unnest(string_split_regex(regexp_replace(text, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n')) AS line
-    FROM documents
-    WHERE text <> ''
+    SELECT unnest(string_split_regex(body, '\r\n|\r|\n')) AS line
+    FROM (SELECT regexp_replace(text, '(\r\n|\r|\n)$', '') AS body FROM documents WHERE text <> '')
 )
 SELECT word, count(*) AS n FROM {words("document_lines")} GROUP BY word
 """

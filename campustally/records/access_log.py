@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campustally.functions.addresses import with_address_number
+from campustally.functions.columns import settled
 from campustally.functions.fields import as_integer, empty_as_null, split_fields
 from campustally.functions.times import as_utc_time
 from campustally.functions.urls import subject_of, teacher_of
 from campustally.records.bad_lines import SKIP
-from campustally.records.delimited import settled, with_problem
+from campustally.records.delimited import with_problem
 
 
 def _as_written(text: Column) -> Column:
@@ -44,10 +45,11 @@ def parse_requests(lines: DataFrame, *required: str, optional: tuple[str, ...] =
     fields = split_fields(F.col("line"), "|", max(field for field, _ in wanted.values()) + 1)
     values = {name: read(F.get("_fields", field)) for name, (field, read) in wanted.items()}
     typed = lines.withColumn("_fields", fields).withColumns(values).drop("_fields")
+    typed = settled(typed, list(wanted))
     if "ip_num" in wanted:
         typed = with_address_number(typed, address="ip_num")
     checks = [(name, _PROBLEMS.get(name, f"no {name}")) for name in required]
-    return with_problem(settled(typed, list(wanted)), checks)
+    return with_problem(typed, checks)
 
 
 def requests(lines: DataFrame, *required: str, optional: tuple[str, ...] = ()) -> DataFrame:

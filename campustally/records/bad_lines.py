@@ -5,11 +5,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campustally.functions.columns import settled
 from campustally.operators.ranking import count_by
-from campustally.records.delimited import settled
 from campustally.sources.scratch import materialize, scratch_folder
 
 ACTIONS = ("set_aside", "skip", "fail")
@@ -34,7 +34,10 @@ class BadLines:
             raise ValueError(f"the action must be one of {ACTIONS}, not {self.action!r}")
 
     def screen(self, parsed: DataFrame) -> DataFrame:
-        """The good rows of a parser's output, without ``line`` and ``problem``."""
+        """The good rows of a parser's output, without ``line`` and ``problem``.
+
+        Setting lines aside takes its own pass over the input, which happens now.
+        """
         good = F.col("problem").isNull()
         if self.action == "fail":
             complaint = F.format_string("malformed line (%s): %s", "problem", "line")
@@ -42,25 +45,35 @@ class BadLines:
             # A later filter must not overtake the check and hide a bad line from it.
             return settled(checked.drop("line", "problem"))
         if self.action == "set_aside":
-            self._set_aside(count_by(parsed.where(~good), "problem", "line"))
+            self._set_aside(parsed, copies=F.count("*"))
         return parsed.where(good).drop("line", "problem")
 
+    def store(self, parsed: DataFrame) -> DataFrame:
+        """Like ``screen``, but parse once, into scratch storage. Best for narrow results."""
+        if self.action != "set_aside":
+            return materialize(self.screen(parsed), "parsed").rows
+        return self.screen(materialize(_without_good_lines(parsed), "parsed").rows)
+
     def count(self, parsed: DataFrame, *keys: str) -> DataFrame:
         """Count the good rows by ``keys``, reading the input once even to set lines aside."""
         if self.action != "set_aside":
             return count_by(self.screen(parsed), *keys)
-        good = F.col("problem").isNull()
-        bad_line = F.when(~good, F.col("line")).alias("line")
-        tallies = materialize(count_by(parsed, *keys, "problem", bad_line), "tallies").rows
-        self._set_aside(tallies.where(~good))
-        return tallies.where(good).select(*keys, "n")
-
-    def _set_aside(self, malformed: DataFrame) -> None:
-        folder = self.folder or scratch_folder(malformed.sparkSession, "malformed").path
-        malformed.select("problem", "line", "n").write.parquet(folder, mode="append")
+        tallies = count_by(_without_good_lines(parsed), *keys, "problem", "line")
+        tallies = materialize(tallies, "tallies").rows
+        self._set_aside(tallies, copies=F.sum("n"))
+        return SKIP.screen(tallies)
+
+    def _set_aside(self, parsed: DataFrame, copies: Column) -> None:
+        folder = self.folder or scratch_folder(parsed.sparkSession, "malformed").path
+        malformed = parsed.where("problem IS NOT NULL").groupBy("problem", "line")
+        malformed.agg(copies.alias("n")).write.parquet(folder, mode="append")
         logger.info("Malformed lines are set aside in %s", folder)
 
 
+def _without_good_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("line", F.expr("IF(problem IS NULL, NULL, line)"))
+
+
 SET_ASIDE = BadLines("set_aside")
 SKIP = BadLines("skip")
 FAIL = BadLines("fail")

@@ -1,11 +1,12 @@
-"""Delimited lines under a declared schema, and the pieces that all parsers share."""
+"""Delimited lines under a declared schema."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from campustally.functions.columns import quoted, settled
 from campustally.functions.fields import as_type, split_fields
 
 
@@ -41,21 +42,5 @@ def with_problem(parsed: DataFrame, checks: Sequence[tuple[str, str]]) -> DataFr
     """Add ``problem``: the reason paired with the first checked column that is null."""
     problem = F.when(F.col("line").isNull(), "undecodable line")
     for column, reason in checks:
-        problem = problem.when(_named(column).isNull(), reason)
+        problem = problem.when(F.col(quoted(column)).isNull(), reason)
     return parsed.withColumn("problem", problem)
-
-
-def settled(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The same rows, with ``columns`` (by default all) computed once and moved to the end.
-
-    Spark pushes a filter on a derived column down to the scan by copying the column's expression,
-    so each later condition would parse the line again. It cannot see through a generator, and
-    here the columns pass through one that yields a single row.
-    """
-    columns = rows.columns if columns is None else columns
-    others = [_named(name) for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(F.struct(*map(_named, columns)))))
-
-
-def _named(column: str) -> Column:
-    return F.col("`" + column.replace("`", "``") + "`")

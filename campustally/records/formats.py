@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campustally.functions.columns import settled
 from campustally.functions.fields import as_number, empty_as_null
 from campustally.functions.text import words_of
 from campustally.functions.urls import subject_of, teacher_of
-from campustally.records.delimited import parse_delimited, settled, with_problem
+from campustally.records.delimited import parse_delimited, with_problem
 
 PERSON_SCHEMA = "id string, name string, age int, fv int"
 
@@ -44,5 +45,5 @@ def parse_numbers(lines: DataFrame) -> DataFrame:
 
 
 def word_occurrences(lines: DataFrame, *keep: str) -> DataFrame:
-    """One row per occurrence of a ``word`` in running text, with the ``keep`` columns of its line."""
+    """One row per occurrence of a ``word`` in running text, with its line's ``keep`` columns."""
     return lines.select(*keep, F.explode(words_of(F.col("line"))).alias("word"))

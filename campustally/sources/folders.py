@@ -21,6 +21,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files under the path."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names of the folder's entries, in no order."""
         if not self.exists():

@@ -8,10 +8,9 @@ from __future__ import annotations
 
 import re
 import tempfile
-from dataclasses import dataclass, field
-from typing import Any
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from campustally.sources.folders import OwnFolder
@@ -45,24 +44,32 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@dataclass(frozen=True)
 class Materialized:
-    """Rows that were computed once and written out, with what was measured on the way."""
+    """Rows that were computed once and written out. They are measured when first asked."""
 
-    rows: DataFrame
-    count: int
-    size: int
-    measured: dict[str, Any]
-    _folder: OwnFolder = field(repr=False)
+    def __init__(self, rows: DataFrame, folder: OwnFolder):
+        self.rows = rows
+        self._folder = folder
+
+    @cached_property
+    def _extent(self) -> Row:
+        return self.rows.agg(F.count("*"), F.sum(row_bytes(self.rows.schema))).collect()[0]
+
+    @property
+    def count(self) -> int:
+        return self._extent[0]
+
+    @property
+    def is_small(self) -> bool:
+        return fits_broadcast(self.rows.sparkSession, self._extent[1] or 0)
 
     def for_join(self, rows: DataFrame | None = None) -> DataFrame:
-        """The table, or ``rows`` selected from it, as the lookup side of a join.
+        """The table, or ``rows`` that are no larger, as the lookup side of a join.
 
         It is broadcast if its measured size allows. Otherwise the join sorts and merges two
         plain shuffles, which is the shape in which adaptive execution splits hot keys.
         """
-        rows = self.rows if rows is None else rows
-        return rows.hint("broadcast" if fits_broadcast(rows.sparkSession, self.size) else "merge")
+        return (self.rows if rows is None else rows).hint("broadcast" if self.is_small else "merge")
 
     def discard(self) -> None:
         """Free the storage now rather than at exit. The rows can no longer be read."""
@@ -75,23 +82,10 @@ class Materialized:
         self.discard()
 
 
-def materialize(rows: DataFrame, purpose: str, **measures: Column) -> Materialized:
-    """Compute ``rows`` now and keep them until the application ends.
-
-    ``measures`` are aggregates over all rows that are taken in the same pass.
-    """
+def materialize(rows: DataFrame, purpose: str) -> Materialized:
+    """Compute ``rows`` now and keep them until the application ends."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    observation = Observation()
-    observed = rows.observe(
-        observation,
-        F.count("*").alias("_count"),
-        F.sum(row_bytes(rows.schema)).alias("_size"),
-        *[measure.alias(name) for name, measure in measures.items()],
-    )
-    observed.write.parquet(folder.path)
+    rows.write.parquet(folder.path)
     folder.remove_at_exit()
-    measured = observation.get
-    stored = spark.read.schema(rows.schema).parquet(folder.path)
-    count, size = measured.pop("_count"), measured.pop("_size") or 0
-    return Materialized(stored, count, size, measured, folder)
+    return Materialized(spark.read.schema(rows.schema).parquet(folder.path), folder)

@@ -4,6 +4,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from campustally.functions.columns import quoted
+
 BROADCAST_LIMIT = "spark.campustally.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
@@ -15,9 +17,14 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's width for shuffles, to name where Spark must not merge small partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def row_bytes(schema: StructType) -> Column:
     """The uncompressed size of a row. File sizes can understate it a hundredfold."""
-    sizes = (_value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in schema)
+    sizes = (_value_bytes(F.col(quoted(field.name)), field.dataType) for field in schema)
     return sum(sizes, F.lit(_SLOT_BYTES).cast("long"))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from campustally.sources.folders import Folder, OwnFolder
 
-_MAX_WRITES_PER_PARTITION = 16
+_WRITES_BEFORE_FOLDING = 16
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -71,7 +71,7 @@ class StoredTable:
 
     def append(self, position: int, rows: DataFrame) -> None:
         """Add ``rows``. Partitions that have gathered many small writes are rewritten as one."""
-        crowded = {p for p, writes in self._writes.items() if len(writes) >= _MAX_WRITES_PER_PARTITION}
+        crowded = {p for p, names in self._writes.items() if len(names) >= _WRITES_BEFORE_FOLDING}
         added = rows.select(*self.schema.names)
         if crowded:
             added = added.union(self._read(crowded))
@@ -84,7 +84,7 @@ class StoredTable:
         return {f"{self.day_column}={day or _NULL_PARTITION}" for day in days} & set(self._writes)
 
     def _read(self, partitions: set[str]) -> DataFrame:
-        paths = [f"{self._data}/{write}/{p}" for p in sorted(partitions) for write in self._writes[p]]
+        paths = [f"{self._data}/{name}/{p}" for p in sorted(partitions) for name in self._writes[p]]
         if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(1).select(*nulls).limit(0)
@@ -113,7 +113,8 @@ class StoredTable:
         if self.day_column is None:
             rows.write.parquet(folder.path)
             return [""]
-        rows.hint("rebalance", self.day_column).write.parquet(folder.path, partitionBy=self.day_column)
+        by_day = rows.hint("rebalance", self.day_column)
+        by_day.write.parquet(folder.path, partitionBy=self.day_column)
         return [name for name in folder.names() if name.startswith(f"{self.day_column}=")]
 
     def _remove_own_writes_except(self, needed: set[str]) -> None:

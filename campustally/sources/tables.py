@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from campustally.sources.folders import Folder
+
+_LARGEST_ROW_GROUP = 256 * 1024 * 1024
+
 SCHEMAS = {
     "access_log": "line_id bigint, collector string, received_at timestamp_ltz, line string",
     "ip_rules": "line_id bigint, line string",
@@ -36,6 +40,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, for rows that take long to process.
+
+    A small table may be a single Parquet row group, which one task would work through alone, so
+    its rows are dealt out to all cores. A large table is left as it is.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    few_files = len(rows.inputFiles()) < cores
+    if few_files and Folder(spark, table_path(data_dir, name)).size() <= _LARGEST_ROW_GROUP:
+        return rows.repartition(cores)
+    return rows
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """In-memory ``rows`` as a DataFrame. Going through Arrow avoids starting Python workers."""
     struct = StructType.fromDDL(schema)

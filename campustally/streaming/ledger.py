@@ -31,14 +31,13 @@ def first_arrivals_to(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if ledger.holds(batch_id):
             return
-        extent = {
-            "days": F.collect_set(F.struct(ledger.day_column)),
-            "lowest": F.min("line_id"),
-            "highest": F.max("line_id"),
-        }
-        with materialize(batch.distinct(), "batch", **extent) as arrived:
-            days = [day for (day,) in arrived.measured["days"]]
-            in_range = F.col("line_id").between(arrived.measured["lowest"], arrived.measured["highest"])
+        with materialize(batch.distinct(), "batch") as arrived:
+            by_day = arrived.rows.groupBy(ledger.day_column)
+            spans = by_day.agg(F.min("line_id"), F.max("line_id")).collect()
+            if not spans:
+                return
+            days, lowest, highest = map(list, zip(*spans))
+            in_range = F.col("line_id").between(min(lowest), max(highest))
             taken = ledger.read(days).where(in_range).select("line_id")
             new = arrived.rows.join(taken.hint("merge"), "line_id", "anti")
             if before_entry:

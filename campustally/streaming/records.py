@@ -20,8 +20,8 @@ def _malformed_to(parsed: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def visit_table(spark: SparkSession, folder: str) -> StoredTable:
-    schema = "line_id bigint, logged_at timestamp_ltz, subject string, teacher string, logged_on date"
-    return StoredTable(spark, f"{folder}/visits", schema, "logged_on")
+    schema = "line_id bigint, logged_at timestamp_ltz, subject string, teacher string, day date"
+    return StoredTable(spark, f"{folder}/visits", schema, "day")
 
 
 def stream_visits_once(
@@ -31,9 +31,10 @@ def stream_visits_once(
     folder = folder or scratch_folder(spark, "visit-stream").path
     table = visit_table(spark, folder)
     parsed = parse_visits(stream_table(spark, data_dir, "visit_log", pace))
-    visits = SKIP.screen(parsed).withColumn("logged_on", utc_date(F.col("logged_at")))
-    run(spark, folder, pace, visits=first_arrivals_to(visits, table), malformed=_malformed_to(parsed, folder))
-    return table.read().drop("logged_on")
+    visits = SKIP.screen(parsed).withColumn("day", utc_date(F.col("logged_at")))
+    writer = first_arrivals_to(visits, table)
+    run(spark, folder, pace, visits=writer, malformed=_malformed_to(parsed, folder))
+    return table.read().drop("day")
 
 
 def stream_country_labels(

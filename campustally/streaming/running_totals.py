@@ -28,7 +28,8 @@ def latest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
 
 
 def word_count_table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/counts", "word string, n bigint", combine=latest_per("word"))
+    schema = "word string, n bigint"
+    return StoredTable(spark, f"{folder}/counts", schema, combine=latest_per("word"))
 
 
 def stream_word_count(
@@ -79,8 +80,8 @@ def stream_top_teachers(
     table = leaderboard_table(spark, folder)
 
     def refresh(batch_id: int, changed: DataFrame) -> None:
-        contenders = latest_per("subject", "teacher")(changed.unionByName(table.read().drop("rank")))
-        table.replace(batch_id, rank_teachers(contenders, limit))
+        contenders = changed.unionByName(table.read().drop("rank"))
+        table.replace(batch_id, rank_teachers(latest_per("subject", "teacher")(contenders), limit))
 
     visits = SKIP.screen(parse_visits(stream_table(spark, data_dir, "visit_log", pace)))
     counts = count_by(visits, "subject", "teacher")

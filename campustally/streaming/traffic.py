@@ -6,7 +6,7 @@ Results are divided by day, and a batch rewrites only the days that its lines ca
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campustally.functions.times import period_number, period_start, utc_date
@@ -77,8 +77,12 @@ def find_bursts(hits: DataFrame, minutes: int, threshold: int) -> DataFrame:
     by_minute = hits.groupBy("ip_num", minute).agg(
         F.count("*").alias("n"), F.bool_or("is_new").alias("is_new")
     )
+    # A full window has a minute with its fair part of the hits, which rules out most addresses.
+    # The window function sees one row per minute, however busy an address is.
+    peak = F.max("n").over(Window.partitionBy("ip_num"))
+    busy = by_minute.withColumn("peak", peak).where(F.col("peak") * minutes >= threshold)
     starts = F.explode(F.sequence(F.col("minute") - (minutes - 1), "minute"))
-    windows = by_minute.withColumn("start", starts).groupBy("ip_num", "start")
+    windows = busy.withColumn("start", starts).groupBy("ip_num", "start")
     counted = windows.agg(F.sum("n").alias("n"), F.bool_or("is_new").alias("is_new"))
     flagged = counted.where(F.col("is_new") & (F.col("n") >= threshold))
     return flagged.selectExpr("ip_num", "timestamp_seconds(start * 60) AS window_start", "n")
