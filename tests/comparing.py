@@ -20,13 +20,18 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(sql: str, data_dir: str | Path) -> list[tuple]:
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with instants as naive UTC times."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*([_plain(value) for value in column.to_pylist()] for column in table.columns)))
 
 
-def assert_same_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """Rows must match in any order; floats to nine digits."""
     found, wanted = sorted(rows_of(actual), key=_order), sorted(expected, key=_order)
     for got, want in zip(found, wanted):
