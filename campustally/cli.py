@@ -74,6 +74,7 @@ JOBS = (
     visits.weekly_teacher_ranks,
     ip_rules.ip_rules_load,
     ip_rules.ip_rule_overlaps,
+    ip_rules.ip_rule_conflicts,
     ip_rules.ip_rules_flatten,
     ip_rules.ip_rule_gaps,
     provinces.access_address_numbers,
@@ -104,6 +105,7 @@ JOBS = (
     scores.country_subject_scores,
     scores.teacher_visits_and_scores,
     quality.input_reject_report,
+    quality.malformed_line_reasons,
     quality.access_log_delivery_report,
     running_totals.stream_word_count,
     running_totals.stream_top_teachers,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from campustally.functions.addresses import register_ip_to_long
 from campustally.operators.ranges import RangeIndex
-from campustally.plans.ip_rules import locator, rule_overlaps
+from campustally.plans.ip_rules import locator, rule_conflicts
 from campustally.records.access_log import parse_requests
 from campustally.records.bad_lines import SET_ASIDE, BadLines
 from campustally.records.formats import parse_ip_rules
@@ -55,7 +55,7 @@ def count_province_hits(
     """
     rules = read_rule_file(spark, rules_path, bad_lines)
     if overlaps_path:
-        write_parquet(rule_overlaps(rules), overlaps_path, mode)
+        write_parquet(rule_conflicts(rules), overlaps_path, mode)
         logger.info("Overlapping address rules are reported in %s", overlaps_path)
     parsed = parse_requests(read_lines(spark, log_path), "ip_num")
     return bad_lines.count(locator(rules).label(parsed, "ip_num"), "province")

@@ -9,7 +9,7 @@ from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campustally.functions.times import period_number
@@ -18,6 +18,7 @@ from campustally.sources.scratch import materialize
 
 DECLARED_CRAWLER = r"(?i)bot\b|crawl|spider"
 
+_HITS_FOR_FULL_WEIGHT = 100
 _FEATURES = (
     "ln(n)",
     "ln(peak_per_minute)",
@@ -60,26 +61,31 @@ def client_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawler_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's behaviour, a ``score`` from 0 to 1, and whether it ``is_crawler``."""
-    clients = materialize(client_behaviour(spark, data_dir), "clients")
-    known = clients.rows.where("declared").count()
-    if known in (0, clients.count):
-        scored = clients.rows.withColumn("score", F.col("declared").cast("double"))
-    else:
-        # Crawlers are rare, so the two classes are given equal weight.
-        weight = F.when(F.col("declared"), (clients.count - known) / known).otherwise(1.0)
-        examples = clients.rows.withColumns(
-            {
-                "features": array_to_vector(F.array(*map(F.expr, _FEATURES))),
-                "label": F.col("declared").cast("double"),
-                "weight": weight,
-            }
-        )
-        model = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-3).fit(examples)
-        terms = (F.expr(feature) * float(c) for feature, c in zip(_FEATURES, model.coefficients))
-        scored = clients.rows.withColumn("score", 1 / (1 + F.exp(-sum(terms, model.intercept))))
+    clients = materialize(client_behaviour(spark, data_dir), "clients").rows
+    scored = clients.withColumn("score", _learn_score(clients))
     return scored.withColumn("is_crawler", F.col("declared") | (F.col("score") > 0.5))
 
 
+def _learn_score(clients: DataFrame) -> Column:
+    """An expression for how much a client behaves like the declared crawlers."""
+    declared = F.col("declared")
+    # A crawler that was seen once or twice shows no pace, so it should teach little.
+    evidence = F.least("n", F.lit(_HITS_FOR_FULL_WEIGHT))
+    crawlers, others = clients.agg(F.sum(F.when(declared, evidence)), F.count_if(~declared)).first()
+    if not crawlers or not others:
+        return declared.cast("double")
+    features = [F.expr(feature) for feature in _FEATURES]
+    examples = clients.select(
+        array_to_vector(F.array(*features)).alias("features"),
+        declared.cast("double").alias("label"),
+        # Crawlers are rare, so the two classes are given equal weight.
+        F.when(declared, evidence * (others / crawlers)).otherwise(1.0).alias("weight"),
+    )
+    model = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-3).fit(examples)
+    terms = (feature * float(factor) for feature, factor in zip(features, model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
+
+
 def province_crawler_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's hits by people and by crawlers, to show how far crawlers inflate it."""
     clients = with_province(crawler_detection(spark, data_dir), data_dir)

@@ -18,18 +18,22 @@ _MAX_DIMENSIONS = 100_000
 
 
 def visitor_segments(
-    spark: SparkSession, data_dir: str, segments: int = 6, seed: int = 0
+    spark: SparkSession, data_dir: str, segments: int = 6, attempts: int = 2, seed: int = 0
 ) -> DataFrame:
-    """Each visitor's page requests ``n`` and ``segment``, by k-means on their subject shares."""
+    """Each visitor's page requests ``n`` and ``segment``, by k-means on their subject shares.
+
+    K-means can settle in a poor split, so the tightest of several ``attempts`` is kept.
+    """
     log = requests(read_table(spark, data_dir, "access_log"), "visitor", "subject")
     profiles = materialize(subject_profiles(log), "profiles").rows
     segments = profiles.select("features").distinct().limit(segments).count()
     if segments < 2:
         return profiles.select("visitor", "n", F.lit(0).alias("segment"))
     # With a seeding step per segment, even a few distinct profiles yield enough distinct seeds.
-    k_means = KMeans(k=segments, initSteps=segments, maxIter=50, tol=1e-3, seed=seed)
-    assigned = k_means.fit(profiles).transform(profiles)
-    return assigned.selectExpr("visitor", "n", "prediction AS segment")
+    k_means = KMeans(k=segments, initSteps=segments, maxIter=50, tol=2e-3)
+    fits = (k_means.setSeed(seed + attempt).fit(profiles) for attempt in range(attempts))
+    tightest = min(fits, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(profiles).selectExpr("visitor", "n", "prediction AS segment")
 
 
 def subject_profiles(log: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from campustally.operators.ordering import with_place
 from campustally.operators.ranking import count_by
 from campustally.records.formats import word_occurrences
 from campustally.sources.scratch import Materialized, materialize
+from campustally.sources.sizes import shuffle_partitions
 from campustally.sources.tables import local_table, read_table
 
 _PUNCTUATION = ".,;:!?\"'()[]"
@@ -41,8 +42,10 @@ class TopicModel:
         counts = materialize(counts, "term-counts").rows
         terms = _telling_terms(counts)
         bag = collect_sparse_vector("index", "n", terms.count).alias("features")
-        by_file = counts.join(terms.for_join(), "term").groupBy("file_name")
-        bags = materialize(by_file.agg(bag), "bags")
+        # Bags are small but slow to fit, so Spark must not merge their partitions.
+        tasks = shuffle_partitions(lines.sparkSession)
+        by_file = counts.join(terms.for_join(), "term").repartition(tasks, "file_name")
+        bags = materialize(by_file.groupBy("file_name").agg(bag), "bags")
         if bags.count == 0:
             return cls(terms.rows, bags.rows, None)
         share = min(1.0, max(_FILES_PER_ITERATION / bags.count, 1 / iterations))
@@ -78,7 +81,7 @@ def _telling_terms(counts: DataFrame) -> Materialized:
 
 
 def file_topics(
-    spark: SparkSession, data_dir: str, topics: int = 12, iterations: int = 20, seed: int = 0
+    spark: SparkSession, data_dir: str, topics: int = 12, iterations: int = 10, seed: int = 0
 ) -> DataFrame:
     """Each file's ``mix`` of topics, which sums to 1, and its ``main_topic``.
 
@@ -98,7 +101,7 @@ def topic_terms(
     spark: SparkSession,
     data_dir: str,
     topics: int = 12,
-    iterations: int = 20,
+    iterations: int = 10,
     seed: int = 0,
     limit: int = 10,
 ) -> DataFrame:

@@ -1,11 +1,13 @@
 """What a table of closed integer ranges covers: its overlaps, its runs and its gaps."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campustally.operators.ordering import with_place
 from campustally.operators.range_lookup import RangeLookup
-from campustally.operators.ranges import range_join
+from campustally.operators.ranges import RangeIndex, bucket_sql, range_join
 
 _MIN_LONG = -(2**63)
 _MAX_LONG = 2**63 - 1
@@ -32,6 +34,24 @@ def overlapping_ranges(ranges: DataFrame, key: str) -> DataFrame:
     )
 
 
+def ranges_starting_inside(ranges: DataFrame, key: str) -> DataFrame:
+    """The ranges that start inside another, each with one such ``outer`` range as a struct.
+
+    Every range that overlaps any other is named here, yet there is at most a row per range, where
+    a thousand copies of one range would make half a million pairs. Of ranges that start together,
+    the one with the lower integer ``key`` is outer; ``outer`` is the one that reaches farthest.
+    """
+    index = RangeIndex.of(ranges)
+    level = max(index.levels)
+    filed = replace(index, ranges=index.ranges.withColumn("level", F.lit(level))).filed()
+    in_order = Window.partitionBy("bucket").orderBy("start_num", key)
+    reach = F.struct("end_num", F.bitwise_not(key), F.struct(*ranges.columns).alias("range"))
+    farthest = F.max(reach).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    with_outer = filed.withColumn("outer", farthest["range"])
+    at_start = f"bucket = {bucket_sql('start_num', level)}"
+    return with_outer.where(f"{at_start} AND `outer`.end_num >= start_num").drop("bucket")
+
+
 def flatten_ranges(ranges: DataFrame, priority: str, label: str) -> DataFrame:
     """The fewest disjoint ranges that give every number the same non-null ``label``.
 

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campustally.operators.range_lookup import RangeLookup
-from campustally.operators.range_sets import flatten_ranges, overlapping_ranges, range_gaps
+from campustally.operators.range_sets import (
+    flatten_ranges,
+    overlapping_ranges,
+    range_gaps,
+    ranges_starting_inside,
+)
 from campustally.operators.ranges import range_join
 from campustally.operators.ranking import count_by
 from campustally.records.access_log import requests
@@ -28,14 +33,14 @@ def locator(rules: DataFrame, places: Sequence[str] = ("province",)) -> RangeLoo
     return RangeLookup.of(rules, "line_id", places)
 
 
-def rule_overlaps(rules: DataFrame) -> DataFrame:
-    """The pairs of ``rules`` that share addresses, and whether they agree on the province."""
-    return overlapping_ranges(rules.select(*RULE_COLUMNS), "line_id").selectExpr(
-        "first.line_id AS first_line_id",
-        "second.line_id AS second_line_id",
-        "overlap_start",
-        "overlap_end",
-        "first.province = second.province AS same_province",
+def rule_conflicts(rules: DataFrame) -> DataFrame:
+    """The ``rules`` that start inside another one, and whether the two agree on the province."""
+    return ranges_starting_inside(rules.select(*RULE_COLUMNS), "line_id").select(
+        "line_id",
+        F.col("outer.line_id").alias("outer_line_id"),
+        F.col("start_num").alias("overlap_start"),
+        F.least("end_num", "outer.end_num").alias("overlap_end"),
+        (F.col("province") == F.col("outer.province")).alias("same_province"),
     )
 
 
@@ -45,8 +50,20 @@ def ip_rules_load(spark: SparkSession, data_dir: str, bad_lines: BadLines = SET_
 
 
 def ip_rule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All overlapping rules: the places where a one-answer lookup has to choose."""
-    return rule_overlaps(read_rules(spark, data_dir))
+    """All pairs of rules that share addresses, and whether they agree on the province."""
+    rules = read_rules(spark, data_dir).select(*RULE_COLUMNS)
+    return overlapping_ranges(rules, "line_id").selectExpr(
+        "first.line_id AS first_line_id",
+        "second.line_id AS second_line_id",
+        "overlap_start",
+        "overlap_end",
+        "first.province = second.province AS same_province",
+    )
+
+
+def ip_rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A work list that names every overlapping rule in at most one row per rule."""
+    return rule_conflicts(read_rules(spark, data_dir))
 
 
 def ip_rules_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

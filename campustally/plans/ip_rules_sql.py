@@ -4,17 +4,28 @@ from campustally.records.records_sql import HITS, RULES
 
 TYPED_RULES = f"WITH {RULES} SELECT line_id, start_num, end_num, province FROM rules"
 
-RULE_OVERLAPS = f"""
-WITH {RULES}, proper AS (SELECT * FROM rules WHERE start_num <= end_num)
-SELECT first_line_id, second_line_id, overlap_start, overlap_end, same_province
-FROM (
-    SELECT a.line_id AS first_line_id, b.line_id AS second_line_id,
-        greatest(a.start_num, b.start_num) AS overlap_start,
+_MEETINGS = f"""{RULES},
+proper AS (SELECT * FROM rules WHERE start_num <= end_num),
+meetings AS MATERIALIZED (
+    SELECT a, b, greatest(a.start_num, b.start_num) AS overlap_start,
         least(a.end_num, b.end_num) AS overlap_end, a.province = b.province AS same_province
     FROM proper a JOIN proper b ON a.start_num <= b.end_num AND b.start_num <= a.end_num
     OFFSET 0
-)
-WHERE first_line_id < second_line_id
+)"""
+
+RULE_OVERLAPS = f"""
+WITH {_MEETINGS}
+SELECT a.line_id AS first_line_id, b.line_id AS second_line_id, * EXCLUDE (a, b)
+FROM meetings
+WHERE a.line_id < b.line_id
+"""
+
+RULE_CONFLICTS = f"""
+WITH {_MEETINGS}
+SELECT a.line_id, b.line_id AS outer_line_id, * EXCLUDE (a, b)
+FROM meetings
+WHERE (b.start_num, b.line_id) < (a.start_num, a.line_id)
+QUALIFY row_number() OVER (PARTITION BY a.line_id ORDER BY b.end_num DESC, b.line_id) = 1
 """
 
 # The stretches between neighbouring rule ends; no rule starts or ends inside one.

@@ -36,6 +36,18 @@ def input_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, reports)
 
 
+def malformed_line_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each raw input and ``problem``, the lines that have it and the first as an example."""
+    reports = [
+        parse(read_table(spark, data_dir, name))
+        .where("problem IS NOT NULL")
+        .groupBy(F.lit(name).alias("table_name"), "problem")
+        .agg(F.count("*").alias("n"), F.min_by("line", "line_id").alias("example"))
+        for name, parse in _PARSERS.items()
+    ]
+    return reduce(DataFrame.union, reports)
+
+
 def access_log_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resent, untimed, late and early lines per collector and UTC day of arrival.
 

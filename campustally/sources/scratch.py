@@ -71,6 +71,12 @@ class Materialized:
         """
         return (self.rows if rows is None else rows).hint("broadcast" if self.is_small else "merge")
 
+    def prefilter(self, rows: DataFrame, key: str) -> DataFrame:
+        """``rows`` without those whose ``key`` this table lacks, if that needs no shuffle."""
+        if not self.is_small:
+            return rows
+        return rows.join(F.broadcast(self.rows.select(key)), key, "semi")
+
     def discard(self) -> None:
         """Free the storage now rather than at exit. The rows can no longer be read."""
         self._folder.remove()

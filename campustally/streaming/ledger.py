@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from campustally.sources.scratch import materialize
+from campustally.sources.scratch import Materialized, materialize
 from campustally.sources.stored import StoredTable
 
-OnFirstArrivals = Callable[[int, DataFrame, list[date | None]], None]
+OnFirstArrivals = Callable[[int, Materialized, list[date | None]], None]
 
 
 def first_arrivals_to(
@@ -28,6 +28,11 @@ def first_arrivals_to(
     between the two, it is called again with the same arguments, and must then do nothing twice.
     """
 
+    def enter(batch_id: int, new: Materialized, days: list[date | None]) -> None:
+        if before_entry:
+            before_entry(batch_id, new, days)
+        ledger.append(batch_id, new.rows)
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if ledger.holds(batch_id):
             return
@@ -37,11 +42,13 @@ def first_arrivals_to(
             if not spans:
                 return
             days, lowest, highest = map(list, zip(*spans))
-            in_range = F.col("line_id").between(min(lowest), max(highest))
-            taken = ledger.read(days).where(in_range).select("line_id")
-            new = arrived.rows.join(taken.hint("merge"), "line_id", "anti")
-            if before_entry:
-                before_entry(batch_id, new, days)
-            ledger.append(batch_id, new)
+            # Ids follow arrival, so the range lets the scan skip most of the stored row groups.
+            taken = ledger.read(days).where(F.col("line_id").between(min(lowest), max(highest)))
+            if taken.isEmpty():
+                enter(batch_id, arrived, days)
+                return
+            repeats = arrived.prefilter(taken, "line_id").hint("merge")
+            with materialize(arrived.rows.join(repeats, "line_id", "anti"), "batch") as new:
+                enter(batch_id, new, days)
 
     return rows.select(*ledger.schema.names).writeStream.foreachBatch(on_batch)

@@ -41,8 +41,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> D
     if Folder(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
+    # By default Spark would pass over a file that is dated a week before the newest one.
+    reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=pace.files_per_batch)
+    return reader.schema(SCHEMAS[name]).parquet(path)
 
 
 def run(spark: SparkSession, folder: str, pace: Pace, **writers: DataStreamWriter) -> None:

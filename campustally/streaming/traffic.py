@@ -16,7 +16,7 @@ from campustally.operators.sessions import event_spans, merge_spans
 from campustally.plans.ip_rules import locator, read_rules
 from campustally.plans.visitors import SESSION_GAP
 from campustally.records.access_log import requests
-from campustally.sources.scratch import scratch_folder
+from campustally.sources.scratch import Materialized, scratch_folder
 from campustally.sources.stored import StoredTable
 from campustally.streaming.ledger import first_arrivals_to
 from campustally.streaming.runner import CATCH_UP, Pace, run, stream_table
@@ -56,9 +56,9 @@ def stream_province_hourly_hits(
     provinces = locator(read_rules(spark, data_dir)).stored()
     hour = period_start(F.col("request_time"), timedelta(hours=1)).alias("hour_start")
 
-    def add_hits(batch_id: int, new: DataFrame, days: list[date]) -> None:
+    def add_hits(batch_id: int, new: Materialized, days: list[date]) -> None:
         if not table.holds(batch_id):
-            counts = count_by(provinces.label(new, "ip_num"), "request_date", hour, "province")
+            counts = count_by(provinces.label(new.rows, "ip_num"), "request_date", hour, "province")
             add_daily_counts(table, batch_id, counts, days)
 
     run(spark, folder, pace, hourly_hits=first_arrivals_to(hits, ledger, add_hits))
@@ -71,8 +71,9 @@ def burst_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/bursts", schema, "started_on", latest)
 
 
-def find_bursts(hits: DataFrame, minutes: int, threshold: int) -> DataFrame:
-    """The windows that hold ``threshold`` hits of one address, at least one marked ``is_new``."""
+def find_bursts(new: DataFrame, earlier: DataFrame, minutes: int, threshold: int) -> DataFrame:
+    """The windows that hold ``threshold`` hits of one address, at least one of them ``new``."""
+    hits = new.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
     minute = period_number(F.col("request_time"), timedelta(minutes=1)).alias("minute")
     by_minute = hits.groupBy("ip_num", minute).agg(
         F.count("*").alias("n"), F.bool_or("is_new").alias("is_new")
@@ -106,11 +107,10 @@ def stream_address_bursts(
     table = burst_table(spark, folder)
     hits, ledger = _timed_requests(spark, data_dir, folder, pace, "ip_num")
 
-    def flag(batch_id: int, new: DataFrame, days: list[date]) -> None:
+    def flag(batch_id: int, new: Materialized, days: list[date]) -> None:
         if not table.holds(batch_id):
-            earlier = ledger.read(_with_neighbours(days)).withColumn("is_new", F.lit(False))
-            nearby = new.withColumn("is_new", F.lit(True)).unionByName(earlier)
-            bursts = find_bursts(nearby, minutes, threshold)
+            earlier = new.prefilter(ledger.read(_with_neighbours(days)), "ip_num")
+            bursts = find_bursts(new.rows, earlier, minutes, threshold)
             table.append(batch_id, bursts.withColumn("started_on", utc_date(F.col("window_start"))))
 
     run(spark, folder, pace, bursts=first_arrivals_to(hits, ledger, flag))
@@ -133,11 +133,11 @@ def stream_visitor_sessions(
     seconds = F.unix_seconds("ended_at") - F.unix_seconds("started_at")
     day = F.when(seconds <= _SHORT_SESSION.total_seconds(), utc_date(F.col("started_at")))
 
-    def extend(batch_id: int, new: DataFrame, days: list[date]) -> None:
+    def extend(batch_id: int, new: Materialized, days: list[date]) -> None:
         if not table.holds(batch_id):
             within_reach = {None, *_with_neighbours(days)}
             stored = table.read(within_reach).drop("day")
-            spans = event_spans(new, "request_time").select(*stored.columns).union(stored)
+            spans = event_spans(new.rows, "request_time").select(*stored.columns).union(stored)
             sessions = merge_spans(spans, "visitor", SESSION_GAP)
             table.replace(batch_id, sessions.withColumn("day", day), within_reach)
 

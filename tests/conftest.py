@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from campustally.sources.folders import Folder
+from campustally.sources.jdbc import Database
 from campustally.sources.sizes import BROADCAST_LIMIT
 from campustally.sources.tables import SCHEMAS
 from tests.awkward import AWKWARD_TABLES
@@ -58,6 +60,12 @@ def without_broadcasts(configure) -> None:
     configure({BROADCAST_LIMIT: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def database() -> Database:
+    """A new, empty database inside Spark's own process."""
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=4)
+
+
 @pytest.fixture
 def crash(monkeypatch) -> Callable:
     """A context whose job must die with the files of its n-th commit written but not published."""

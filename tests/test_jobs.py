@@ -1,7 +1,6 @@
 """The batch jobs from input files to delivered results. All lines are made up for the tests."""
 
 import json
-import uuid
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +9,6 @@ from campustally.jobs import provinces, simple_records, teachers, warehouse, wor
 from campustally.plans.persons import load_persons
 from campustally.plans.visits import visit_reports_from_shared_counts
 from campustally.records.bad_lines import FAIL, BadLines
-from campustally.sources.jdbc import Database
 from campustally.sources.tables import read_table
 from tests.building import access_rows, log_line, rule, url, write_tables, write_text_files
 from tests.comparing import assert_same_rows, rows_of
@@ -41,11 +39,6 @@ def log_and_rules(tmp_path):
     return log, write_text_files(tmp_path / "rules", RULES[:2], RULES[2:])
 
 
-@pytest.fixture
-def database():
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-
-
 def lines_in(folder):
     return [line for file in folder.glob("part-*") for line in file.read_text().splitlines()]
 
@@ -103,10 +96,7 @@ def test_first_rule_in_the_file_wins_and_overlaps_are_reported(spark, log_and_ru
     overlaps, aside = str(tmp_path / "overlaps"), BadLines(folder=str(tmp_path / "aside"))
     hits = provinces.count_province_hits(spark, *log_and_rules, overlaps, aside)
     assert_same_rows(hits, [("A", 1), ('"内"', 2), ("", 1), (None, 1)])
-    assert_same_rows(
-        spark.read.parquet(overlaps),
-        [(1, 4, 15, 16, False), (1, 5, 15, 16, False), (4, 5, 10, 19, True)],
-    )
+    assert_same_rows(spark.read.parquet(overlaps), [(1, 4, 15, 16, False), (5, 4, 10, 19, True)])
     malformed = spark.read.parquet(aside.folder).select("line")
     assert_same_rows(malformed, [("broken",), (log_line(ip="::1"),)])
 

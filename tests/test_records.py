@@ -1,10 +1,13 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from campustally.plans.quality import malformed_line_reasons
 from campustally.records.bad_lines import FAIL, SKIP, BadLines
 from campustally.records.delimited import parse_delimited
 from campustally.records.formats import parse_persons
+from campustally.sources.tables import SCHEMAS
 from campustally.sources.text import lines_from
+from tests.building import NOON, numbered, write_tables
 from tests.comparing import assert_same_rows
 
 # Made-up persons, three of them malformed on purpose.
@@ -34,6 +37,18 @@ def test_counting_sets_the_same_lines_aside(spark, parsed, tmp_path):
     assert_same_rows(SKIP.count(parsed, "age"), [(30, 2)])
 
 
+def test_reasons_are_counted_with_an_example(spark, tmp_path):
+    tables = dict.fromkeys(SCHEMAS, []) | {"person_lines": numbered([*LINES, "5 ed"], NOON)}
+    assert_same_rows(
+        malformed_line_reasons(spark, write_tables(tmp_path, **tables)),
+        [
+            ("person_lines", "no int in field 2 (age)", 3, "3 cy x 5"),
+            ("person_lines", "no int in field 3 (fv)", 1, "4 di 30"),
+            ("person_lines", "undecodable line", 1, None),
+        ],
+    )
+
+
 def test_failing_quotes_the_line_even_if_a_filter_would_drop_it(spark):
     persons = FAIL.screen(parse_persons(lines_from(spark, LINES[:3])))
     with pytest.raises(PySparkException, match=r"malformed line \(no int in field 2.*3 cy x 5"):

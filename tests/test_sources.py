@@ -1,4 +1,3 @@
-import uuid
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -52,8 +51,19 @@ def test_broadcast_is_judged_by_uncompressed_size(spark, configure):
     assert materialize(spark.range(1000), "test").is_small
 
 
-def test_database_read_is_whole_and_balanced_despite_gaps_in_the_key(spark):
-    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=4)
+def test_rows_that_a_retried_task_sent_twice_do_not_stay(spark, database, monkeypatch):
+    send = Database._send
+
+    def send_appends_twice(self, rows, table, mode):
+        for _ in range(2 if mode == "append" else 1):
+            send(self, rows, table, mode)
+
+    monkeypatch.setattr(Database, "_send", send_appends_twice)
+    database.write(spark.range(3), "once")
+    assert_same_rows(database.read(spark, "once"), [(0,), (1,), (2,)])
+
+
+def test_database_read_is_whole_and_balanced_despite_gaps_in_the_key(spark, database):
     keys = [-(2**63), None, *range(12_000), *range(2**40, 2**40 + 300), 2**63 - 1]
     rows = local_table(spark, [(key,) for key in keys], "id bigint")
     database.write(rows, "spread")

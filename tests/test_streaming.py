@@ -1,5 +1,6 @@
 """Streams must not depend on arrival order, batch boundaries or interruptions."""
 
+import os
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -86,6 +87,14 @@ def test_an_overtaken_teacher_leaves_the_board(spark, tmp_path):
     assert_same_rows(board, [("java", 1, "b", 3)])
 
 
+def test_a_file_with_an_old_date_is_still_read(spark, tmp_path):
+    data_dir, folder = write_tables(tmp_path, country_lines=[(1, "cn,a")]), str(tmp_path / "s")
+    records.stream_country_labels(spark, data_dir, folder)
+    write_tables(tmp_path, country_lines=[(2, "us,b")])
+    os.utime(max((tmp_path / "country_lines.parquet").iterdir()), (1e9, 1e9))
+    assert records.stream_country_labels(spark, data_dir, folder).count() == 2
+
+
 def test_malformed_lines_of_a_stream_are_set_aside(spark, tmp_path):
     data_dir = write_tables(tmp_path, country_lines=numbered(["cn,a", "cn,", None]))
     records.stream_country_labels(spark, data_dir, str(tmp_path / "stream"))
