@@ -35,6 +35,7 @@ from campustally.plans import (
 from campustally.records.bad_lines import ACTIONS, BadLines
 from campustally.sources.jdbc import Database
 from campustally.sources.sinks import refuse_existing, write_parquet
+from campustally.sources.views import query
 from campustally.streaming import records, running_totals, traffic
 from campustally.streaming.runner import Pace
 
@@ -128,13 +129,15 @@ JOBS = (
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
-    job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
+    job, sql, save, show = (arguments.pop(name) for name in ("job", "sql", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("campustally").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"campustally {job.__name__}").getOrCreate()
     if save:
         refuse_existing(spark, save, arguments.get("mode"))
     result = job(spark, **_job_arguments(arguments))
+    if sql:
+        result = query(spark, sql, result=result)
     if save:
         write_parquet(result, save, arguments.get("mode"))
     else:
@@ -176,6 +179,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
             add(flag, type=_instant, default=default, metavar="ISO_TIME")
         else:
             add(flag, type=str if default is None else type(default), default=default)
+    add("--sql", help="a query to run afterwards, in which the job's rows are the view 'result'")
     add("--save", metavar="PATH", help="write the result as Parquet instead of showing it")
     add("--show", type=int, default=20, metavar="ROWS", help="how many rows to show")
     command.set_defaults(job=job)

@@ -2,7 +2,17 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, LongType, StringType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    LongType,
+    StringType,
+    TimestampType,
+)
+
+from campustally.functions.times import as_utc_time
 
 INTEGER_PATTERN = r"^[+-]?[0-9]++\z"
 NUMBER_PATTERN = r"^ *+[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
@@ -51,4 +61,6 @@ def as_type(text: Column, data_type: DataType) -> Column:
         return as_integer(text, data_type)
     if isinstance(data_type, (DoubleType, FloatType)):
         return as_number(text, data_type)
+    if isinstance(data_type, TimestampType):
+        return as_utc_time(text)
     return text.try_cast(data_type)

@@ -10,6 +10,7 @@ from campustally.plans.ip_rules import locator, rule_conflicts
 from campustally.records.access_log import parse_requests
 from campustally.records.bad_lines import SET_ASIDE, BadLines
 from campustally.records.formats import parse_ip_rules
+from campustally.sources.scratch import scratch_folder
 from campustally.sources.sinks import refuse_existing, write_json, write_parquet
 from campustally.sources.text import read_lines, read_numbered_lines
 from campustally.sources.views import query
@@ -17,7 +18,7 @@ from campustally.sources.views import query
 logger = logging.getLogger(__name__)
 
 
-def read_rule_file(spark: SparkSession, path: str, bad_lines: BadLines) -> DataFrame:
+def read_rule_file(spark: SparkSession, path: str, bad_lines: BadLines = SET_ASIDE) -> DataFrame:
     """The rules in text files or, if ``path`` ends in ``.parquet``, a table of numbered lines."""
     is_table = path.rstrip("/").endswith(".parquet")
     lines = spark.read.parquet(path) if is_table else read_numbered_lines(spark, path)
@@ -51,12 +52,12 @@ def count_province_hits(
     """Count the hits of every province, with null for addresses that no rule holds.
 
     Rules may come in any order. Where they overlap, the earliest in the file decides, and the
-    overlapping rules are reported as Parquet at ``overlaps_path`` if one is given.
+    overlapping rules are reported as Parquet at ``overlaps_path``, by default in scratch storage.
     """
     rules = read_rule_file(spark, rules_path, bad_lines)
-    if overlaps_path:
-        write_parquet(rule_conflicts(rules), overlaps_path, mode)
-        logger.info("Overlapping address rules are reported in %s", overlaps_path)
+    overlaps_path = overlaps_path or scratch_folder(spark, "rule-overlaps").path
+    if not write_parquet(rule_conflicts(rules), overlaps_path, mode).isEmpty():
+        logger.warning("Some address rules overlap; they are listed in %s", overlaps_path)
     parsed = parse_requests(read_lines(spark, log_path), "ip_num")
     return bad_lines.count(locator(rules).label(parsed, "ip_num"), "province")
 

@@ -6,11 +6,12 @@ most. Node tables are broadcast only while their measured size allows it.
 """
 
 from functools import reduce
-from itertools import count, pairwise
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campustally.operators.ranking import count_by
 from campustally.sources.scratch import Materialized, materialize
 from campustally.sources.sizes import fits_broadcast
 
@@ -18,6 +19,8 @@ _SCORE_BYTES = 24
 _STEPS_PER_WRITE = 5
 _DEAD_ENDS = -1
 _LEVELS_PER_PRUNING = 8
+_PATHS_PER_EDGE = 16
+_MIN_PATH_BUDGET = 1_000_000
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -72,27 +75,52 @@ def _flows(weighted: DataFrame, nodes: Materialized) -> DataFrame:
 def shortest_depths(edges: DataFrame, is_start: Column) -> DataFrame:
     """Each ``node``'s fewest edges from any node for which ``is_start`` holds, or null.
 
-    This is a breadth-first search, one level per iteration, until a level comes out empty.
+    This is a breadth-first search. It starts at one level per iteration; in a graph that proves
+    deep, such as a long chain of pages, it goes on in strides over precomputed short paths.
     """
-    links = materialize(edges.select("source", "target").distinct(), "edges")
+    links = materialize(edges.selectExpr("source", "target", "1 AS steps").distinct(), "edges")
     nodes = links.rows.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    frontier = materialize(nodes.where(is_start).withColumn("depth", F.lit(0)), "level")
-    open_links, pruned, recent, settled = links.rows, None, [frontier], []
-    for depth in count(1):
-        if frontier.count == 0:
+    newest = materialize(nodes.where(is_start).withColumn("depth", F.lit(0)), "level")
+    paths, stride, depth, recent, older = links.rows, 1, 0, [newest], []
+    while newest.count:
+        if len(recent) > _LEVELS_PER_PRUNING:
+            # Without the paths into them, these levels need never be compared with again.
+            older.append(materialize(_union(recent[:-1]), "levels"))
+            rest = paths.join(older[-1].for_join(), F.col("target") == F.col("node"), "anti")
+            budget = max(_PATHS_PER_EDGE * links.count, _MIN_PATH_BUDGET)
+            paths, stride = _lengthen(materialize(rest, "paths"), stride, 4 * depth, budget)
+            recent = [newest]
+        frontier = newest.for_join(newest.rows.where(F.col("depth") == depth))
+        arrivals = (
+            paths.join(frontier, F.col("source") == F.col("node"), "semi")
+            .groupBy(F.col("target").alias("node"))
+            .agg((F.min("steps") + depth).alias("depth"))
+        )
+        newest = materialize(arrivals.join(_union(recent).hint("merge"), "node", "anti"), "level")
+        recent.append(newest)
+        depth += stride
+    return nodes.join(_union(older + recent).hint("merge"), "node", "left")
+
+
+def _lengthen(paths: Materialized, stride: int, wanted: int, budget: int) -> tuple[DataFrame, int]:
+    """Extend all shortest paths of up to ``stride`` steps towards ``wanted``, by doubling.
+
+    The size of each join is counted first, and none of more than ``budget`` rows is run.
+    """
+    while stride < wanted:
+        longest = paths.rows.where(F.col("steps") == stride).selectExpr("source", "target AS via")
+        onward = paths.rows.withColumnRenamed("source", "via")
+        degrees = longest.groupBy("via").count().join(count_by(onward, "via"), "via")
+        (joined_rows,) = degrees.selectExpr("sum(double(count) * n)").first()
+        if not joined_rows or joined_rows > budget:
             break
-        onward = open_links.join(frontier.for_join(), F.col("source") == F.col("node"), "semi")
-        arrivals = onward.select(F.col("target").alias("node")).distinct()
-        new = arrivals.join(_union(recent).hint("merge"), "node", "anti")
-        frontier = materialize(new.withColumn("depth", F.lit(depth)), "level")
-        if len(recent) == _LEVELS_PER_PRUNING:
-            # Without the edges into them, these levels need never be compared with again.
-            settled.append(materialize(_union(recent), "levels"))
-            rest = open_links.join(settled[-1].for_join(), F.col("target") == F.col("node"), "anti")
-            pruned = _superseding(pruned, materialize(rest, "edges"))
-            open_links, recent = pruned.rows, []
-        recent.append(frontier)
-    return nodes.join(_union(settled + recent).hint("merge"), "node", "left")
+        longer = longest.join(paths.for_join(onward), "via").selectExpr(
+            "source", "target", f"steps + {stride}"
+        )
+        both = paths.rows.union(longer).groupBy("source", "target")
+        paths = _superseding(paths, materialize(both.agg(F.min("steps").alias("steps")), "paths"))
+        stride *= 2
+    return paths.rows, stride
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

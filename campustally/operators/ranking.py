@@ -25,7 +25,7 @@ def top_n(
     """
     if limit < 1:
         raise ValueError(f"the limit must be at least 1, not {limit}")
-    others = [name for name in rows.columns if name not in group]
+    others = [name for name in rows.columns if name not in (*group, "rank")]
     if limit > int(rows.sparkSession.conf.get(_GROUP_LIMIT_THRESHOLD)):
         by_task = rows.withColumn("_task", F.spark_partition_id())
         rows = _first_rows(by_task, [*group, "_task"], order, limit)

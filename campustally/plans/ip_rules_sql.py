@@ -4,9 +4,10 @@ from campustally.records.records_sql import HITS, RULES
 
 TYPED_RULES = f"WITH {RULES} SELECT line_id, start_num, end_num, province FROM rules"
 
+# OFFSET keeps later conditions out of the join, which they would slow down tenfold.
 _MEETINGS = f"""{RULES},
 proper AS (SELECT * FROM rules WHERE start_num <= end_num),
-meetings AS MATERIALIZED (
+meetings AS (
     SELECT a, b, greatest(a.start_num, b.start_num) AS overlap_start,
         least(a.end_num, b.end_num) AS overlap_end, a.province = b.province AS same_province
     FROM proper a JOIN proper b ON a.start_num <= b.end_num AND b.start_num <= a.end_num

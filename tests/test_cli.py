@@ -19,11 +19,11 @@ def test_a_job_runs_from_the_command_line(spark, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/aside").count() == 1
 
 
-def test_a_result_can_be_saved(spark, tmp_path):
+def test_a_result_can_be_queried_and_saved(spark, tmp_path):
     records = write_text_files(tmp_path / "in", ["de,x", "fr,y"])
     options = f"--input-path {records} --names de=Germany --default ? --save {tmp_path}/out"
-    cli.main(["label_countries", *options.split()])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), [("Germany", "x"), ("?", "y")])
+    cli.main(["label_countries", *options.split(), "--sql", "SELECT upper(label) c FROM result"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), [("GERMANY",), ("?",)])
 
 
 def test_every_command_passes_its_job_the_defaults(spark, monkeypatch):

@@ -70,6 +70,7 @@ def test_numbers_are_finite_decimals_in_dataframes_and_sql(spark):
 
 
 def test_page_urls_give_subject_and_teacher_as_written(spark):
+    # The user name and password are made up for the test.
     pages = {
         "http://Java.example.com:80/a/b%20c/?x=1#f": ["Java", "a/b%20c/"],
         "\t ftp://me:pw@big_data.example.com/x y ": ["big_data", "x y"],

@@ -32,11 +32,18 @@ def test_page_rank_with_repeated_edges_dead_ends_and_orphans(spark, request, bro
 
 
 def test_depths_follow_long_chains_cycles_and_shortcuts(spark):
-    chain = list(pairwise(range(25)))
-    edges = [*chain, (2, 5), (20, 1), (21, 12), (40, 41), (41, 40), (41, 3)]
+    chance = random.Random(8)
+    hops = [(node, node + chance.randint(-9, 6)) for node in chance.sample(range(9, 600), 150)]
+    edges = [*pairwise(range(600)), *hops, (700, 701), (701, 700), (701, 300)]
+    expected, queue = {0: 0}, [0]
+    for node in queue:
+        for source, target in edges:
+            if source == node and target not in expected:
+                expected[target] = expected[node] + 1
+                queue.append(target)
     depths = shortest_depths(edge_table(spark, edges), F.col("node") == 0)
-    expected = [(node, node if node < 5 else node - 2) for node in range(25)]
-    assert_same_rows(depths, [*expected, (40, None), (41, None)])
+    assert max(expected.values()) > 400
+    assert_same_rows(depths, [*expected.items(), (700, None), (701, None)])
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):

@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -71,6 +73,11 @@ def test_declared_schema_takes_fields_by_position(spark):
     assert_same_rows(SKIP.screen(parsed), [(True, 2.5, 9), (True, 2.5, None)])
 
 
+def test_declared_times_are_utc(spark):
+    parsed = parse_delimited(lines_from(spark, ["2025-03-09 02:30:00"]), ",", "seen timestamp")
+    assert_same_rows(SKIP.screen(parsed), [(datetime(2025, 3, 9, 2, 30),)])
+
+
 def test_declared_schema_may_not_hide_the_line(spark):
     with pytest.raises(ValueError, match="reserved"):
         parse_delimited(lines_from(spark, []), ",", "id int, Line string")
