@@ -126,6 +126,14 @@ JOBS = (
     topics.topic_terms,
 )
 
+_SHOW_DEFAULT = "default: %(default)s"
+_HELP = {
+    "data_dir": "the folder that holds the raw tables",
+    "folder": "where the job keeps its table and progress; give the same one to go on",
+    "mode": "what to do if the target exists: overwrite, append or ignore; default: refuse",
+    "rules_path": "text files of address rules, or their table if the path ends in .parquet",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
@@ -159,32 +167,36 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
         flag, default = "--" + name.replace("_", "-"), parameter.default
         if name == "bad_lines":
-            add(flag, choices=ACTIONS, default=default.action)
+            add(flag, choices=ACTIONS, default=default.action, help=_SHOW_DEFAULT)
             add("--malformed-path", help="where to set malformed lines aside")
         elif name == "database":
             add(flag, required=True, metavar="JDBC_URL")
             add("--database-options", type=_options_file, default={}, metavar="KEY_VALUE_FILE")
         elif name == "pace":
             add("--every", help="keep running, with a batch per interval such as '1 minute'")
-            add("--files-per-batch", type=int, default=default.files_per_batch)
+            add("--files-per-batch", type=int, default=default.files_per_batch, help=_SHOW_DEFAULT)
         elif name == "names":
             add(flag, nargs="+", type=_pair, default=default.items(), metavar="CODE=NAME")
-        elif default is parameter.empty:
-            add(flag, required=True)
-        elif isinstance(default, tuple):
-            add(flag, nargs="+", default=default)
-        elif isinstance(default, timedelta):
-            add(flag, type=_minutes, default=default, metavar="MINUTES")
-        elif isinstance(default, datetime):
-            add(flag, type=_instant, default=default, metavar="ISO_TIME")
+        elif default is parameter.empty or default is None:
+            add(flag, required=default is not None, help=_HELP.get(name))
         else:
-            add(flag, type=str if default is None else type(default), default=default)
+            add(flag, default=default, help=_SHOW_DEFAULT, **_parsing_like(default))
     add("--sql", help="a query to run afterwards, in which the job's rows are the view 'result'")
     add("--save", metavar="PATH", help="write the result as Parquet instead of showing it")
     add("--show", type=int, default=20, metavar="ROWS", help="how many rows to show")
     command.set_defaults(job=job)
 
 
+def _parsing_like(default: object) -> dict:
+    if isinstance(default, tuple):
+        return {"nargs": "+"}
+    if isinstance(default, timedelta):
+        return {"type": _minutes, "metavar": "MINUTES"}
+    if isinstance(default, datetime):
+        return {"type": _instant, "metavar": "ISO_TIME"}
+    return {"type": type(default)}
+
+
 def _job_arguments(options: dict) -> dict:
     options = dict(options)
     if "bad_lines" in options:

@@ -1,16 +1,17 @@
 """Tables that are kept current by merging in what has newly arrived.
 
 Run a job again with the same ``folder`` to add what has arrived since. Without a folder it builds
-its table from the start, in scratch storage.
+its table from the start, in scratch storage. Where arrival times come from clocks that may lag,
+set ``hold_back`` to the longest lag: the newest rows then wait for the next run.
 """
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campustally.functions.times import utc_date
+from campustally.functions.times import micros, utc_date
 from campustally.jobs.loads import Arrivals, catch_up
 from campustally.operators.range_lookup import RangeLookup
 from campustally.operators.ranking import count_by
@@ -43,11 +44,15 @@ def merge_word_counts(table: StoredTable, position: int, lines: DataFrame) -> No
 
 
 def word_count_incremental_merge(
-    spark: SparkSession, data_dir: str, folder: str | None = None, loads: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    loads: int = 3,
+    hold_back: timedelta = timedelta(0),
 ) -> DataFrame:
     """Keep each word's count and first and last arrival, without reading old text again."""
     table = word_count_table(spark, folder or scratch_folder(spark, "word-counts").path)
-    arrivals = Arrivals(read_table(spark, data_dir, "text_lines"), "received_at")
+    arrivals = Arrivals(read_table(spark, data_dir, "text_lines"), "received_at", micros(hold_back))
     return catch_up(table, arrivals, loads, merge_word_counts)
 
 
@@ -79,11 +84,15 @@ def merge_daily_hits(
 
 
 def province_daily_refresh(
-    spark: SparkSession, data_dir: str, folder: str | None = None, loads: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    loads: int = 3,
+    hold_back: timedelta = timedelta(0),
 ) -> DataFrame:
     """Keep the hits per UTC day and province, correcting earlier days for late lines."""
     table = daily_hits_table(spark, folder or scratch_folder(spark, "daily-hits").path)
-    arrivals = Arrivals(read_table(spark, data_dir, "access_log"), "received_at")
+    arrivals = Arrivals(read_table(spark, data_dir, "access_log"), "received_at", micros(hold_back))
     provinces = locator(read_rules(spark, data_dir)).stored()
     return catch_up(table, arrivals, loads, partial(merge_daily_hits, provinces=provinces))
 

@@ -22,11 +22,13 @@ class Arrivals:
     """An input whose integer or timestamp ``column`` tells the order of arrival.
 
     Positions are values of that column, timestamps in microseconds. A row that turns up behind a
-    position that was already loaded is never read, so load only as far as the input is complete.
+    position that was already loaded is never read. If that can happen, as with a slow clock, let
+    ``hold_back`` leave that many of the newest positions for a later run.
     """
 
     rows: DataFrame
     column: str
+    hold_back: int = 0
 
     def between(self, after: int | None, through: int | None) -> DataFrame:
         rows = self.rows
@@ -44,7 +46,10 @@ class Arrivals:
         shares = [(load + 1) / loads for load in range(loads)]
         quantiles = F.percentile_approx(position, shares, 100 * loads)
         inner, last = self.between(after, None).agg(quantiles, F.max(position)).first()
-        return [] if last is None else sorted({*(cut for cut in inner[:-1] if cut < last), last})
+        if last is None:
+            return []
+        last -= self.hold_back
+        return sorted({min(cut, last) for cut in (*inner[:-1], last)})
 
     @property
     def _is_time(self) -> bool:

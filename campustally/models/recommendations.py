@@ -23,6 +23,7 @@ from campustally.sources.tables import read_table
 _PRIOR_REQUESTS = 1.0
 # The name of the ranking of all pages. No subject holds a slash.
 _ALL_PAGES = "/"
+# How many places at the top of a ranking are tracked per visitor.
 _HEAD = 64
 
 

@@ -42,6 +42,7 @@ def ranges_starting_inside(ranges: DataFrame, key: str) -> DataFrame:
     the one with the lower integer ``key`` is outer; ``outer`` is the one that reaches farthest.
     """
     index = RangeIndex.of(ranges)
+    # At the coarsest level every range touches few buckets, and any two that overlap share one.
     level = max(index.levels)
     filed = replace(index, ranges=index.ranges.withColumn("level", F.lit(level))).filed()
     in_order = Window.partitionBy("bucket").orderBy("start_num", key)

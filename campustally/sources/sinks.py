@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campustally.sources.folders import Folder
-from campustally.sources.sizes import shuffle_partitions
 
 _REFUSING_MODES = (None, "error", "errorifexists")
 _PLAIN_NAME = r"^[a-z0-9][a-z0-9_-]{0,63}\z"
@@ -37,7 +36,7 @@ def write_text_by_key(
     given a digest, so that no two keys share a folder on any file system.
     """
     named = rows.select(_folder_name(F.col(key)).alias(key), order, line.alias("_line"))
-    grouped = named.repartition(shuffle_partitions(rows.sparkSession), key)
+    grouped = named.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
     ordered = grouped.sortWithinPartitions(key, order).drop(order)
     ordered.write.mode(mode).partitionBy(key).text(path)
 

@@ -1,6 +1,6 @@
 """Stored tables must not depend on how loads are cut, repeated or interrupted."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -39,6 +39,15 @@ def test_a_load_applied_again_changes_nothing(spark, tmp_path):
     assert_same_rows(table.read().select("word", "n"), [("a", 2)])
 
 
+def test_holding_back_leaves_room_for_a_slow_clock(spark, tmp_path):
+    folder, lag = str(tmp_path / "counts"), timedelta(minutes=10)
+    for times in (["11:00", "12:00"], ["11:55", "13:00"]):
+        rows = [(int(time.replace(":", "")), "f", at(f"2025-03-03 {time}"), time) for time in times]
+        data_dir = write_tables(tmp_path, text_lines=rows)
+        counts = incremental.word_count_incremental_merge(spark, data_dir, folder, 1, lag)
+    assert_same_rows(counts.select("word"), [("11:00",), ("11:55",), ("12:00",)])
+
+
 def test_a_late_hit_rewrites_only_its_own_day(spark, tmp_path):
     def hit(line_id, requested, received):
         return line_id, "edge", at(f"2025-03-{received}"), log_line(f"2025-03-{requested} 00:00:00")
