@@ -36,7 +36,7 @@ from campustally.records.bad_lines import ACTIONS, BadLines
 from campustally.sources.jdbc import Database
 from campustally.sources.sinks import refuse_existing, write_parquet
 from campustally.sources.views import query
-from campustally.streaming import records, running_totals, traffic
+from campustally.streaming import appends, running_totals, traffic
 from campustally.streaming.runner import Pace
 
 JOBS = (
@@ -111,8 +111,8 @@ JOBS = (
     running_totals.stream_word_count,
     running_totals.stream_top_teachers,
     running_totals.stream_geometric_mean,
-    records.stream_visits_once,
-    records.stream_country_labels,
+    appends.stream_visits_once,
+    appends.stream_country_labels,
     traffic.stream_province_hourly_hits,
     traffic.stream_address_bursts,
     traffic.stream_visitor_sessions,

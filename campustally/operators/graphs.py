@@ -1,7 +1,7 @@
-"""Iterative algorithms on a table of edges from ``source`` to ``target``.
+"""Distances and connected groups in a table of edges from ``source`` to ``target``.
 
 Each iteration is a join and an aggregation that is combined before the shuffle. Progress is
-written to shared scratch storage, so plans stay short and a lost executor costs a few steps at
+written to shared scratch storage, so plans stay short and a lost executor costs one step at
 most. Node tables are broadcast only while their measured size allows it.
 """
 
@@ -13,65 +13,12 @@ from pyspark.sql import functions as F
 
 from campustally.operators.ranking import count_by
 from campustally.sources.scratch import Materialized, materialize
-from campustally.sources.sizes import fits_broadcast
 
-_SCORE_BYTES = 24
-_STEPS_PER_WRITE = 5
-_DEAD_ENDS = -1
 _LEVELS_PER_PRUNING = 8
 _PATHS_PER_EDGE = 16
 _MIN_PATH_BUDGET = 1_000_000
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Each ``node``'s ``score`` after a fixed number of iterations; scores sum to 1.
-
-    Scores start equal and flow equally along a node's edges, repeated edges counting each time.
-    A node without outgoing edges spreads its score over all nodes.
-    """
-    weighted = materialize(edges.groupBy("source", "target").count(), "edges")
-    ends = weighted.rows.selectExpr("stack(2, source, count, target, 0L) AS (node, count)")
-    nodes = ends.groupBy("node").agg(F.sum("count").alias("out"))
-    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
-    size, dead_ends = max(nodes.count, 1), nodes.rows.where("out = 0").count()
-
-    def even_share(node_id: str) -> Column:
-        return F.when(F.col(node_id) == _DEAD_ENDS, dead_ends / size).otherwise(1 / size)
-
-    ids = nodes.rows.select("id").union(edges.sparkSession.range(_DEAD_ENDS, 0, numPartitions=1))
-    spread = ids.select(F.lit(_DEAD_ENDS), "id", even_share("id"))
-    flows = materialize(_flows(weighted.rows, nodes).union(spread), "flows")
-    weighted.discard()
-
-    is_small = fits_broadcast(edges.sparkSession, nodes.count * _SCORE_BYTES)
-    received = F.sum(F.col("share") * F.col("score"))
-    new_score = ((1 - damping) * even_share("to_id") + damping * received).alias("score")
-    scores, written = ids.withColumn("score", even_share("id")), None
-    for step in range(1, iterations + 1):
-        flowing = flows.rows.join(scores.hint("broadcast" if is_small else "merge"), "id")
-        scores = flowing.groupBy("to_id").agg(new_score).toDF("id", "score")
-        # Large scores are written every time, as only then can the join split a hub's edges.
-        if step % _STEPS_PER_WRITE == 0 or not is_small:
-            written = _superseding(written, materialize(scores, "scores"))
-            scores = written.rows
-    return scores.join(nodes.for_join(), "id").select("node", "score")
-
-
-def _flows(weighted: DataFrame, nodes: Materialized) -> DataFrame:
-    """The ``share`` of node ``id``'s score that goes to ``to_id``.
-
-    Whatever reaches a dead end is also sent to one extra node, whose score is therefore that of
-    all dead ends together. Spreading it is then one more set of edges, and an iteration needs no
-    global sum.
-    """
-    sources = nodes.rows.selectExpr("node AS source", "out", "id")
-    targets = nodes.rows.selectExpr("node AS target", "out AS onward", "id AS to_id")
-    joined = weighted.join(nodes.for_join(sources), "source")
-    joined = joined.join(nodes.for_join(targets), "target")
-    receivers = f"explode(IF(onward = 0, array(to_id, {_DEAD_ENDS}), array(to_id))) AS to_id"
-    return joined.selectExpr("id", receivers, "count / out AS share")
-
-
 def shortest_depths(edges: DataFrame, is_start: Column) -> DataFrame:
     """Each ``node``'s fewest edges from any node for which ``is_start`` holds, or null.
 
@@ -118,7 +65,7 @@ def _lengthen(paths: Materialized, stride: int, wanted: int, budget: int) -> tup
             "source", "target", f"steps + {stride}"
         )
         both = paths.rows.union(longer).groupBy("source", "target")
-        paths = _superseding(paths, materialize(both.agg(F.min("steps").alias("steps")), "paths"))
+        paths = paths.replaced_by(both.agg(F.min("steps").alias("steps")))
         stride *= 2
     return paths.rows, stride
 
@@ -137,8 +84,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(materialize(_first_neighbours(graph.rows, len(merges) // 2), "merges"))
         merged = merges[-1].for_join()
         contracted = _follow(_follow(graph.rows, "source", merged), "target", merged)
-        remaining = _undirected(contracted.where("source <> target"))
-        graph = _superseding(graph, materialize(remaining, "edges"))
+        graph = graph.replaced_by(_undirected(contracted.where("source <> target")))
     # Later steps have fewer nodes, so composing from the last one back touches the fewest rows.
     components = merges[-1].rows
     for later, earlier in pairwise(reversed(merges)):
@@ -171,9 +117,3 @@ def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 
 def _union(tables: list[Materialized]) -> DataFrame:
     return reduce(DataFrame.union, (table.rows for table in tables))
-
-
-def _superseding(old: Materialized | None, new: Materialized) -> Materialized:
-    if old is not None:
-        old.discard()
-    return new

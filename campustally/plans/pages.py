@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campustally.operators.companions import top_companions
-from campustally.operators.graphs import page_rank, shortest_depths
+from campustally.operators.graphs import shortest_depths
 from campustally.operators.ordering import with_place
+from campustally.operators.page_rank import page_rank
 from campustally.records.access_log import requests
 from campustally.sources.scratch import materialize
 from campustally.sources.tables import read_table

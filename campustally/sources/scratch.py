@@ -77,6 +77,11 @@ class Materialized:
             return rows
         return rows.join(F.broadcast(self.rows.select(key)), key, "semi")
 
+    def replaced_by(self, rows: DataFrame) -> Materialized:
+        """Materialize ``rows``, which may read this table, and then discard this table."""
+        with self:
+            return materialize(rows, "iteration")
+
     def discard(self) -> None:
         """Free the storage now rather than at exit. The rows can no longer be read."""
         self._folder.remove()

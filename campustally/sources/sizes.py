@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from campustally.functions.columns import quoted
 
 BROADCAST_LIMIT = "spark.campustally.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 _SLOT_BYTES = 8
 

@@ -117,6 +117,10 @@ _TEXT = ["a  b ", " a", "", "   ", "a\tb a b a　", '(x,1) "q" \\ ,) A', " ".jo
 _PERSONS = [
     "7 ann 30 5 extra",
     "7 bea 30 5",
+    "7 old 31 4",
+    "7 mid 31 5",
+    "7 abe 31 5",
+    "7 zed 31 5",
     "007 cy +30 2147483647",
     "x1  -4 -2147483648  ",
     " dee 30 5",

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from campustally.operators.companions import top_companions
-from campustally.operators.graphs import connected_components, page_rank, shortest_depths
+from campustally.operators.graphs import connected_components, shortest_depths
+from campustally.operators.page_rank import page_rank
 from campustally.sources.tables import local_table
 from tests.comparing import assert_same_rows, rows_of
 
@@ -17,10 +18,11 @@ def edge_table(spark, edges):
     return local_table(spark, edges, "source int, target int")
 
 
-@pytest.mark.parametrize("broadcasting", [True, False])
-def test_page_rank_with_repeated_edges_dead_ends_and_orphans(spark, request, broadcasting):
-    if not broadcasting:
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_page_rank_with_repeats_dead_ends_and_orphans(spark, request, monkeypatch, as_if_large):
+    if as_if_large:
         request.getfixturevalue("without_broadcasts")
+        monkeypatch.setattr("campustally.operators.page_rank._EDGES_PER_PART", 1)
     edges = [(0, 1), (0, 1), (0, 2), (1, 2), (2, 0), (2, 3), (4, 3), (4, 5)]
     degrees, scores = Counter(source for source, _ in edges), [1 / 6] * 6
     for _ in range(7):

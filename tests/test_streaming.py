@@ -9,7 +9,7 @@ import pytest
 
 from campustally.plans import countries_sql, measurements_sql, visits_sql, words_sql
 from campustally.sources.tables import table_path
-from campustally.streaming import records, records_sql, running_totals, traffic, traffic_sql
+from campustally.streaming import appends, appends_sql, running_totals, traffic, traffic_sql
 from campustally.streaming.runner import Pace
 from tests.building import NOON, access_rows, add_file, log_line, numbered, url, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -20,8 +20,8 @@ STREAMS = {
     running_totals.stream_word_count: ("text_lines", words_sql.WORD_COUNTS),
     running_totals.stream_top_teachers: ("visit_log", visits_sql.TOP_TEACHERS),
     running_totals.stream_geometric_mean: ("number_lines", measurements_sql.MEANS_BY_FILE),
-    records.stream_visits_once: ("visit_log", records_sql.DISTINCT_VISITS),
-    records.stream_country_labels: ("country_lines", countries_sql.LABELLED_RECORDS),
+    appends.stream_visits_once: ("visit_log", appends_sql.DISTINCT_VISITS),
+    appends.stream_country_labels: ("country_lines", countries_sql.LABELLED_RECORDS),
     traffic.stream_province_hourly_hits: ("access_log", traffic_sql.HOURLY_PROVINCE_HITS),
     traffic.stream_address_bursts: ("access_log", traffic_sql.ADDRESS_BURSTS),
     traffic.stream_visitor_sessions: ("access_log", traffic_sql.VISITOR_SESSIONS),
@@ -89,14 +89,14 @@ def test_an_overtaken_teacher_leaves_the_board(spark, tmp_path):
 
 def test_a_file_with_an_old_date_is_still_read(spark, tmp_path):
     data_dir, folder = write_tables(tmp_path, country_lines=[(1, "cn,a")]), str(tmp_path / "s")
-    records.stream_country_labels(spark, data_dir, folder)
+    appends.stream_country_labels(spark, data_dir, folder)
     write_tables(tmp_path, country_lines=[(2, "us,b")])
     os.utime(max((tmp_path / "country_lines.parquet").iterdir()), (1e9, 1e9))
-    assert records.stream_country_labels(spark, data_dir, folder).count() == 2
+    assert appends.stream_country_labels(spark, data_dir, folder).count() == 2
 
 
 def test_malformed_lines_of_a_stream_are_set_aside(spark, tmp_path):
     data_dir = write_tables(tmp_path, country_lines=numbered(["cn,a", "cn,", None]))
-    records.stream_country_labels(spark, data_dir, str(tmp_path / "stream"))
+    appends.stream_country_labels(spark, data_dir, str(tmp_path / "stream"))
     malformed = spark.read.parquet(str(tmp_path / "stream" / "malformed"))
     assert_same_rows(malformed.select("line_id", "line"), [(2, "cn,"), (3, None)])
