@@ -81,6 +81,7 @@ JOBS = (
     provinces.access_address_numbers,
     provinces.ip_range_matches,
     provinces.ip_range_lookup,
+    provinces.province_count,
     provinces.top_teachers_per_province,
     provinces.province_subject_shares,
     provinces.province_city_totals,

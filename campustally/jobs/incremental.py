@@ -5,7 +5,7 @@ its table from the start, in scratch storage. Where arrival times come from cloc
 set ``hold_back`` to the longest lag: the newest rows then wait for the next run.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from campustally.records.access_log import requests
 from campustally.records.bad_lines import SET_ASIDE, BadLines
 from campustally.records.formats import PERSON_SCHEMA, parse_persons, word_occurrences
 from campustally.sources.scratch import materialize, scratch_folder
-from campustally.sources.stored import StoredTable
+from campustally.sources.stored import StoredTable, net_counts
 from campustally.sources.tables import read_table
 
 
@@ -61,26 +61,17 @@ def daily_hits_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, folder, schema, "request_date")
 
 
-def add_daily_counts(
-    table: StoredTable, position: int, counts: DataFrame, days: list[date]
-) -> None:
-    """Add ``counts.n``, all from ``days``, to the table's rows. Other days stay untouched."""
-    keys = [name for name in table.schema.names if name != "n"]
-    merged = counts.unionByName(table.read(days)).groupBy(*keys).agg(F.sum("n").alias("n"))
-    table.replace(position, merged, days)
-
-
 def merge_daily_hits(
     table: StoredTable, position: int, lines: DataFrame, provinces: RangeLookup
 ) -> None:
-    """Add the hits among newly arrived ``lines`` to the days of their requests."""
+    """Add the hits among newly arrived ``lines`` to their days, and touch no other day."""
     day = utc_date(F.col("request_time")).alias("request_date")
     # A resent line repeats its arrival time too, so all its copies come in the same load.
     hits = requests(lines, "ip_num", "request_time").select("line_id", day, "ip_num").distinct()
     counts = count_by(provinces.label(hits, "ip_num"), "request_date", "province")
     with materialize(counts, "new-counts") as new:
         (days,) = new.rows.agg(F.collect_set("request_date")).first()
-        add_daily_counts(table, position, new.rows, days)
+        table.replace(position, net_counts(new.rows.unionByName(table.read(days))), days)
 
 
 def province_daily_refresh(

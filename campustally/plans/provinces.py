@@ -53,6 +53,11 @@ def ip_range_lookup(spark: SparkSession, data_dir: str, on_miss: str = "keep") -
     return locator(read_rules(spark, data_dir)).label(hits, "ip_num", on_miss)
 
 
+def province_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of hits from every province."""
+    return count_by(with_province(read_hits(spark, data_dir), data_dir), "province")
+
+
 def top_teachers_per_province(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
     """The most requested teachers of every subject in every province."""
     hits = with_province(read_hits(spark, data_dir, "subject", "teacher"), data_dir)

@@ -12,6 +12,8 @@ FROM hits JOIN rules ON ip_num BETWEEN start_num AND end_num
 
 HIT_PROVINCES = f"WITH {LOCATED_HITS} SELECT line_id, ip_num, province FROM located"
 
+PROVINCE_HITS = f"SELECT province, count(*) AS n FROM ({HIT_PROVINCES}) GROUP BY province"
+
 TOP_TEACHERS_PER_PROVINCE = f"""
 WITH {LOCATED_HITS}
 SELECT province, subject,

@@ -26,6 +26,25 @@ from campustally.sources.folders import Folder, OwnFolder
 _WRITES_BEFORE_FOLDING = 16
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+Combine = Callable[[DataFrame], DataFrame]
+
+
+def latest_per(*keys: str) -> Combine:
+    """Keep the newest row of each key. Counts only grow, so the highest ``n`` tells which."""
+
+    def latest(rows: DataFrame) -> DataFrame:
+        others = [name for name in rows.columns if name not in (*keys, "n")]
+        values = [F.max_by(name, "n").alias(name) for name in others]
+        return rows.groupBy(*keys).agg(F.max("n").alias("n"), *values)
+
+    return latest
+
+
+def net_counts(rows: DataFrame) -> DataFrame:
+    """Add up ``n`` over otherwise equal rows. A row is withdrawn by its copy with ``-n``."""
+    keys = [name for name in rows.columns if name != "n"]
+    return rows.groupBy(*keys).agg(F.sum("n").alias("n")).where("n <> 0")
+
 
 class StoredTable:
     """The table at ``path``, perhaps divided by the date column ``day_column``.
@@ -40,7 +59,7 @@ class StoredTable:
         path: str,
         schema: str | StructType,
         day_column: str | None = None,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
+        combine: Combine | None = None,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

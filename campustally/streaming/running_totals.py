@@ -1,9 +1,6 @@
 """Aggregates over everything that has arrived. Spark's state holds one row per result row."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from campustally.operators.ranking import count_by
 from campustally.plans.measurements import means_by_file
@@ -12,21 +9,10 @@ from campustally.plans.words import count_words
 from campustally.records.bad_lines import SKIP
 from campustally.records.formats import parse_visits
 from campustally.sources.scratch import scratch_folder
-from campustally.sources.stored import StoredTable
+from campustally.sources.stored import StoredTable, latest_per
 from campustally.streaming.runner import CATCH_UP, Pace, changes_to, run, stream_table
 
 
-def latest_per(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps the newest row of each key. Counts only grow, so ``n`` tells which."""
-
-    def latest(rows: DataFrame) -> DataFrame:
-        others = [name for name in rows.columns if name not in (*keys, "n")]
-        values = [F.max_by(name, "n").alias(name) for name in others]
-        return rows.groupBy(*keys).agg(F.max("n").alias("n"), *values)
-
-    return latest
-
-
 def word_count_table(spark: SparkSession, folder: str) -> StoredTable:
     schema = "word string, n bigint"
     return StoredTable(spark, f"{folder}/counts", schema, combine=latest_per("word"))

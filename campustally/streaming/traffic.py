@@ -1,6 +1,6 @@
 """Streams over the access log by request time. Resent lines count once and late ones always count.
 
-Results are divided by day, and a batch rewrites only the days that its lines can affect.
+Results are divided by day, and a batch reads only the days that its lines can affect.
 """
 
 from collections.abc import Iterable
@@ -10,17 +10,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campustally.functions.times import period_number, period_start, utc_date
-from campustally.jobs.incremental import add_daily_counts
 from campustally.operators.ranking import count_by
 from campustally.operators.sessions import event_spans, merge_spans
 from campustally.plans.ip_rules import locator, read_rules
 from campustally.plans.visitors import SESSION_GAP
 from campustally.records.access_log import requests
 from campustally.sources.scratch import Materialized, scratch_folder
-from campustally.sources.stored import StoredTable
+from campustally.sources.stored import StoredTable, latest_per, net_counts
 from campustally.streaming.ledger import first_arrivals_to
 from campustally.streaming.runner import CATCH_UP, Pace, run, stream_table
-from campustally.streaming.running_totals import latest_per
 
 # A session this short lies, with its gap, within a day of its start.
 _SHORT_SESSION = timedelta(days=1) - SESSION_GAP
@@ -59,7 +57,7 @@ def stream_province_hourly_hits(
     def add_hits(batch_id: int, new: Materialized, days: list[date]) -> None:
         if not table.holds(batch_id):
             counts = count_by(provinces.label(new.rows, "ip_num"), "request_date", hour, "province")
-            add_daily_counts(table, batch_id, counts, days)
+            table.replace(batch_id, net_counts(counts.unionByName(table.read(days))), days)
 
     run(spark, folder, pace, hourly_hits=first_arrivals_to(hits, ledger, add_hits))
     return table.read().drop("request_date")
@@ -120,13 +118,16 @@ def stream_address_bursts(
 def session_table(spark: SparkSession, folder: str) -> StoredTable:
     """Sessions by the day they start. The rare ones that last about a day or more have no day."""
     schema = "visitor string, started_at timestamp_ltz, ended_at timestamp_ltz, n bigint, day date"
-    return StoredTable(spark, f"{folder}/sessions", schema, "day")
+    return StoredTable(spark, f"{folder}/sessions", schema, "day", net_counts)
 
 
 def stream_visitor_sessions(
     spark: SparkSession, data_dir: str, folder: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep every visitor's sessions. A late request may extend a session or join two."""
+    """Keep every visitor's sessions. A late request may extend a session or join two.
+
+    A batch writes only the sessions it has changed, and withdraws those they supersede.
+    """
     folder = folder or scratch_folder(spark, "session-stream").path
     table = session_table(spark, folder)
     visits, ledger = _timed_requests(spark, data_dir, folder, pace, "visitor")
@@ -135,11 +136,12 @@ def stream_visitor_sessions(
 
     def extend(batch_id: int, new: Materialized, days: list[date]) -> None:
         if not table.holds(batch_id):
-            within_reach = {None, *_with_neighbours(days)}
-            stored = table.read(within_reach).drop("day")
-            spans = event_spans(new.rows, "request_time").select(*stored.columns).union(stored)
-            sessions = merge_spans(spans, "visitor", SESSION_GAP)
-            table.replace(batch_id, sessions.withColumn("day", day), within_reach)
+            before = new.prefilter(table.read({None, *_with_neighbours(days)}), "visitor")
+            events = event_spans(new.rows, "request_time")
+            spans = events.unionByName(before, allowMissingColumns=True)
+            after = merge_spans(spans, "visitor", SESSION_GAP).withColumn("day", day)
+            withdrawn = before.withColumn("n", -F.col("n"))
+            table.append(batch_id, net_counts(after.unionByName(withdrawn)))
 
     run(spark, folder, pace, sessions=first_arrivals_to(visits, ledger, extend))
     return table.read().drop("day")

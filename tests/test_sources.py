@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from campustally.sources.jdbc import Database
 from campustally.sources.scratch import materialize, scratch_folder
 from campustally.sources.sizes import BROADCAST_LIMIT
-from campustally.sources.stored import StoredTable
+from campustally.sources.stored import StoredTable, latest_per
 from campustally.sources.tables import local_table
 from campustally.sources.text import read_lines, read_numbered_lines
-from campustally.streaming.running_totals import latest_per
 from tests.building import write_text_files
 from tests.comparing import assert_same_rows, rows_of
 

@@ -79,6 +79,17 @@ def test_late_requests_join_sessions_that_last_for_days(spark, tmp_path):
     assert_same_rows(sessions, [("v1", times[0], times[-1], 300)])
 
 
+def test_a_batch_writes_only_the_sessions_it_changes(spark, tmp_path):
+    folder = tmp_path / "stream"
+    first = access_rows(log_line(visitor=f"v{number}") for number in range(50))
+    for batch in (first, access_rows([log_line("2025-03-10 12:10:00")], first_id=99)):
+        data_dir = write_tables(tmp_path, access_log=batch)
+        assert traffic.stream_visitor_sessions(spark, data_dir, str(folder)).count() == 50
+    (second_write,) = folder.glob("sessions/data/write=2-*")
+    written = spark.read.parquet(str(second_write)).select("visitor", "n")
+    assert_same_rows(written, [("v1", -1), ("v1", 2)])
+
+
 def test_an_overtaken_teacher_leaves_the_board(spark, tmp_path):
     for teachers in ("aab", "bb"):
         visits = numbered((url(f"java/{teacher}") for teacher in teachers), NOON)
