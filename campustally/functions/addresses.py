@@ -20,13 +20,13 @@ _PARTS_SQL = (
 _SHIFTED_PARTS = [
     f"IF(size(_parts) > {i}, shiftleft(element_at(_parts, {-i - 1}), {8 * i}), 0)" for i in range(8)
 ]
-_NULL_IF_ANY_PART_IS = "IF(array_size(_parts) <= 8 OR sort_array(_parts)[0] IS NOT NULL, 0, NULL)"
+_EARLIER_PARTS_CHECK = "IF(array_size(_parts) <= 8 OR sort_array(_parts)[0] IS NOT NULL, 0, NULL)"
 
 
 def with_address_number(rows: DataFrame, address: str = "ip", number: str = "ip_num") -> DataFrame:
     """Add the ``number`` of the text column ``address``, null where it holds no address."""
     parts = rows.withColumn("_parts", F.expr(_PARTS_SQL.format(address=quoted(address))))
-    combined = F.expr(" | ".join([*_SHIFTED_PARTS, _NULL_IF_ANY_PART_IS]))
+    combined = F.expr(" | ".join([*_SHIFTED_PARTS, _EARLIER_PARTS_CHECK]))
     return settled(parts.withColumn(number, combined).drop("_parts"), [number])
 
 

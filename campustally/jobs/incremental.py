@@ -84,7 +84,7 @@ def province_daily_refresh(
     """Keep the hits per UTC day and province, correcting earlier days for late lines."""
     table = daily_hits_table(spark, folder or scratch_folder(spark, "daily-hits").path)
     arrivals = Arrivals(read_table(spark, data_dir, "access_log"), "received_at", micros(hold_back))
-    provinces = locator(read_rules(spark, data_dir)).stored()
+    provinces = locator(read_rules(spark, data_dir))
     return catch_up(table, arrivals, loads, partial(merge_daily_hits, provinces=provinces))
 
 

@@ -73,16 +73,17 @@ def count_province_matches_in_sql(
     rules = bad_lines.store(parse_ip_rules(read_lines(spark, rules_path))).drop("city")
     index = RangeIndex.of(rules)
     register_ip_to_long(spark)
-    # Counting per address first makes the busiest address a single row in the join.
+    strategy = "BROADCAST" if index.is_small else "MERGE"
+    # Counting both sides first makes a busy address or a much repeated rule one row in the join.
     return query(
         spark,
         f"""
         WITH addresses AS (SELECT ip, count(*) AS hits FROM ip_access GROUP BY ip),
         numbers AS (SELECT ip_to_long(ip) AS ip_num, hits FROM addresses),
-        probes AS (SELECT *, explode({index.buckets_sql("ip_num")}) AS bucket FROM numbers)
-        SELECT /*+ {"BROADCAST" if index.is_small else "MERGE"}(r) */ province, sum(hits) AS n
-        FROM probes p
-        JOIN ip_range_buckets r ON p.bucket = r.bucket AND ip_num BETWEEN start_num AND end_num
+        probes AS (SELECT *, explode({index.buckets_sql("ip_num")}) AS bucket FROM numbers),
+        rules AS (SELECT *, count(*) AS copies FROM ip_range_buckets GROUP BY ALL)
+        SELECT /*+ {strategy}(r) */ province, sum(hits * copies) AS n
+        FROM probes p JOIN rules r ON p.bucket = r.bucket AND ip_num BETWEEN start_num AND end_num
         GROUP BY province
         """,
         ip_access=read_addresses(spark, log_path, bad_lines),

@@ -1,37 +1,28 @@
 """Giving each point one answer from ranges that may overlap.
 
 Overlaps are settled once, on the ranges, by cutting them into disjoint pieces. The points, which
-are by far the larger side, then need one hash probe each and no shuffle or de-duplication.
+are by far the larger side, then need only a hash probe each, and no shuffle or de-duplication.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from itertools import batched, chain, groupby
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campustally.functions.columns import quoted, settled
-from campustally.operators.ranges import MAX_LEVEL, RangeIndex, bucket_sql
+from campustally.operators.range_pieces import disjoint_pieces
+from campustally.operators.ranges import RangeIndex, bucket_sql
 from campustally.sources.scratch import materialize
-from campustally.sources.sizes import shuffle_partitions
 
 MISS_ACTIONS = ("keep", "drop", "fail")
 
-# Overlaps are settled separately in each cell of 2**8 buckets.
-_CELL_BITS = 8
-_BYTES_PER_TASK = 1024 * 1024
-_PIECES_PER_BATCH = 10_000
-
 
 @dataclass(frozen=True)
 class RangeLookup:
-    """Build it once with ``of``, then label any number of tables or streams."""
+    """Build it once with ``of``, then label any number of tables or batches."""
 
     index: RangeIndex
     labels: tuple[str, ...]
@@ -39,17 +30,8 @@ class RangeLookup:
     @classmethod
     def of(cls, ranges: DataFrame, priority: str, labels: Sequence[str]) -> RangeLookup:
         """Of the ranges that hold a point, the lowest number in ``priority`` gives ``labels``."""
-        index = RangeIndex.of(
-            ranges.select("start_num", "end_num", F.col(priority).alias("_priority"), *labels)
-        )
-        # Cutting n ranges at each other's ends leaves fewer than 2n pieces.
-        pieces = replace(index, ranges=_disjoint_pieces(index, labels), size=2 * index.size)
-        return cls(pieces, tuple(labels))
-
-    def stored(self) -> RangeLookup:
-        """The same lookup with its pieces computed now, for use in many queries or batches."""
-        pieces = materialize(self.index.ranges, "range-pieces").rows
-        return replace(self, index=replace(self.index, ranges=pieces))
+        pieces = materialize(disjoint_pieces(ranges, priority, labels), "range-pieces")
+        return cls(RangeIndex.of(pieces.rows), tuple(labels))
 
     def label(self, points: DataFrame, point: str, on_miss: str = "keep") -> DataFrame:
         """Every row of ``points`` once, with the labels of its ``point``.
@@ -58,18 +40,19 @@ class RangeLookup:
         """
         if on_miss not in MISS_ACTIONS:
             raise ValueError(f"on_miss must be one of {MISS_ACTIONS}, not {on_miss!r}")
-        probed, answers = points, []
+        probed = points
         for level in self.index.levels:
             probes = probed.withColumn("_probe", F.expr(bucket_sql(quoted(point), level)))
-            answers.append(f"_answer_{level}")
-            found = self.index.probe(probes, point, "left")
-            probed = found.withColumnRenamed("_range", answers[-1])
-        best = F.expr(_best_sql(answers))
+            probed = self.index.probe(probes, point, "left", f"_piece_{level}")
+
+        def found(column: str) -> Column:
+            return F.coalesce(*[f"_piece_{level}.{quoted(column)}" for level in self.index.levels])
+
         if on_miss != "keep":
             complaint = F.format_string("no range holds %s", quoted(point))
             otherwise = F.raise_error(complaint) if on_miss == "fail" else False
-            probed = probed.where(F.when(best["_priority"].isNotNull(), True).otherwise(otherwise))
-        labels = [best[name].alias(name) for name in self.labels]
+            probed = probed.where(F.when(found("start_num").isNotNull(), True).otherwise(otherwise))
+        labels = [found(name).alias(name) for name in self.labels]
         labelled = probed.select(*map(quoted, points.columns), *labels)
         # A later filter must not overtake the check and hide a miss from it.
         return settled(labelled) if on_miss == "fail" else labelled
@@ -77,7 +60,7 @@ class RangeLookup:
     def register(self, name: str, label: str) -> None:
         """Define ``name(number)`` for the session's SQL. Spark plans a call as a hash join."""
         spark = self.index.ranges.sparkSession
-        piece = F.struct("_priority", "start_num", "end_num", F.col(label).alias("label"))
+        piece = F.struct("start_num", "end_num", F.col(label).alias("label"))
         # Pieces are disjoint, so the width of a bucket bounds the length of its list.
         buckets = self.index.filed().groupBy("bucket").agg(F.collect_list(piece).alias("pieces"))
         hint = "broadcast" if self.index.is_small else "shuffle_hash"
@@ -85,77 +68,15 @@ class RangeLookup:
         pieces_type = buckets.schema["pieces"].dataType
         # A subquery correlated on anything but an equality would become a nested loop.
         spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}_piece"
-            f"(pieces {pieces_type.simpleString()}, number BIGINT) "
-            "RETURN get(filter(pieces, p -> number >= p.start_num AND number <= p.end_num), 0)"
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}_among"
+            f"(pieces {pieces_type.simpleString()}, number BIGINT) RETURN "
+            "get(filter(pieces, p -> number >= p.start_num AND number <= p.end_num), 0).label"
         )
-        answers = [
-            f"{name}_piece((SELECT pieces FROM {name}_buckets "
+        answers = ", ".join(
+            f"{name}_among((SELECT pieces FROM {name}_buckets "
             f"WHERE bucket = {bucket_sql('number', level)}), number)"
             for level in self.index.levels
-        ]
-        best = answers[0] if len(answers) == 1 else f"least({', '.join(answers)})"
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(number BIGINT) RETURN {best}.label")
-
-
-def _best_sql(answers: Sequence[str]) -> str:
-    """SQL for the one among the structs ``answers`` that has the lowest priority."""
-    if len(answers) == 1:
-        return answers[0]
-    lowest = ", ".join(f"{answer}._priority" for answer in answers)
-    cases = " ".join(f"WHEN {answer}._priority THEN {answer}" for answer in answers)
-    return f"CASE least({lowest}) {cases} END"
-
-
-def _disjoint_pieces(index: RangeIndex, labels: Sequence[str]) -> DataFrame:
-    """The parts of each range that no better range of its level hides."""
-    bits = f"least(level + {_CELL_BITS}, {MAX_LEVEL})"
-    cells = f"sequence(shiftright(start_num, {bits}), shiftright(end_num, {bits}))"
-    clipped = index.ranges.selectExpr("*", f"explode({cells}) AS _cell").selectExpr(
-        "level",
-        "_cell",
-        f"greatest(start_num, shiftleft(_cell, {bits})) AS start_num",
-        f"least(end_num, shiftleft(_cell, {bits}) | (shiftleft(1L, {bits}) - 1)) AS end_num",
-        "_priority",
-        *map(quoted, labels),
-    )
-    tasks = min(1 + index.size // _BYTES_PER_TASK, shuffle_partitions(clipped.sparkSession))
-    by_cell = clipped.repartition(tasks, "level", "_cell")
-    ordered = by_cell.sortWithinPartitions("level", "_cell", "start_num", "_priority")
-    return ordered.mapInArrow(_sweeper(), clipped.schema).drop("_cell")
-
-
-def _sweeper() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function that cuts sorted ranges into pieces, keeping the open ones in a heap.
-
-    A self-join could do the same, but in quadratic time once ranges nest deeply. The functions
-    are nested so that they travel with the task: executors do not need this package installed.
-    """
-
-    def sweep(cell: tuple, ranges: Iterator[tuple]) -> Iterator[tuple]:
-        open_ranges, position = [], None
-        beyond_all = (*cell, math.inf, math.inf, math.inf)
-        for order, (_, _, start, end, *answer) in enumerate(chain(ranges, [beyond_all])):
-            while open_ranges and position < start:
-                _, _, best_end, best = open_ranges[0]
-                if best_end < position:
-                    heapq.heappop(open_ranges)
-                else:
-                    piece_end = min(best_end, start - 1)
-                    yield (*cell, position, piece_end, *best)
-                    position = piece_end + 1
-            position = start
-            # A range that the best open one hides to its end, such as a copy, is not kept.
-            if not open_ranges or answer[0] < open_ranges[0][0] or end > open_ranges[0][2]:
-                heapq.heappush(open_ranges, (answer[0], order, end, answer))
-
-    def sweep_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
-            return
-        rows = (row for some in chain([first], batches) for row in zip(*some.to_pydict().values()))
-        cells = groupby(rows, key=lambda row: row[:2])
-        pieces = chain.from_iterable(sweep(cell, ranges) for cell, ranges in cells)
-        for some in batched(pieces, _PIECES_PER_BATCH):
-            yield pa.record_batch(list(zip(*some)), schema=first.schema)
-
-    return sweep_cells
+        )
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(number BIGINT) RETURN coalesce({answers})"
+        )

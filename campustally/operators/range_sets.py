@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campustally.operators.ordering import with_place
-from campustally.operators.range_lookup import RangeLookup
+from campustally.operators.range_pieces import disjoint_pieces
 from campustally.operators.ranges import RangeIndex, bucket_sql, range_join
 
-_MIN_LONG = -(2**63)
 _MAX_LONG = 2**63 - 1
 
 
@@ -54,41 +53,37 @@ def ranges_starting_inside(ranges: DataFrame, key: str) -> DataFrame:
 
 
 def flatten_ranges(ranges: DataFrame, priority: str, label: str) -> DataFrame:
-    """The fewest disjoint ranges that give every number the same non-null ``label``.
+    """The fewest disjoint ranges that give every number the same ``label``.
 
     Where ranges overlap, the one with the lowest ``priority`` wins.
     """
-    return _runs(ranges, priority, label).where(F.col(label).isNotNull())
+    return _runs(disjoint_pieces(ranges, priority, [label]).withColumn("sign", F.lit(1)), [label])
 
 
 def range_gaps(ranges: DataFrame, lowest: int, highest: int) -> DataFrame:
     """The longest stretches between ``lowest`` and ``highest`` that no range touches."""
-    marked = ranges.select("start_num", "end_num", F.lit(True).alias("covered"))
-    gaps = _runs(marked, "start_num", "covered").where(F.col("covered").isNull())
-    clipped = gaps.select(
+    clipped = ranges.select(
         F.greatest("start_num", F.lit(lowest)).alias("start_num"),
         F.least("end_num", F.lit(highest)).alias("end_num"),
     )
-    return clipped.where("start_num <= end_num")
-
-
-def _runs(ranges: DataFrame, priority: str, label: str) -> DataFrame:
-    """All 64-bit numbers as maximal runs with one ``label``, which is null outside all ranges."""
-    lookup = RangeLookup.of(ranges, priority, [label]).stored()
-
-    # A run can only start where a piece starts or has just ended, and does if the label changes.
-    edges = F.array("start_num", F.try_add("end_num", F.lit(1)))
-    cuts = lookup.index.ranges.select(F.explode(edges).alias("cut"))
-    cuts = cuts.where(F.col("cut") > _MIN_LONG).distinct()
-    cuts = cuts.union(ranges.sparkSession.range(1, numPartitions=1).select(F.lit(_MIN_LONG)))
-    before = lookup.label(cuts.withColumn("before", F.try_subtract("cut", F.lit(1))), "before")
-    around = lookup.label(before.withColumnRenamed(label, "_label_before"), "cut")
-    changes = F.col("before").isNull() | ~F.col(label).eqNullSafe(F.col("_label_before"))
-
-    starts = with_place(around.where(changes).select("cut", label), ["cut"])
-    ends = starts.where("place > 1").selectExpr("place - 1 AS place", "cut - 1 AS end_num")
-    return starts.join(ends, "place", "left").select(
-        F.col("cut").alias("start_num"),
-        F.coalesce("end_num", F.lit(_MAX_LONG)).alias("end_num"),
-        label,
+    covered = disjoint_pieces(clipped, "start_num", []).withColumn("sign", F.lit(-1))
+    everything = ranges.sparkSession.sql(f"SELECT {lowest}L, {highest}L, 1")
+    return _runs(covered.union(everything), [])
+
+
+def _runs(pieces: DataFrame, labels: list[str]) -> DataFrame:
+    """The maximal runs in the disjoint pieces of ``sign`` 1, less those of ``sign`` -1.
+
+    A piece is a step up and a step down. Where two pieces with equal labels touch, their steps
+    cancel, and the steps that remain alternate between the start and the end of a run.
+    """
+    # The edge after the largest number is null.
+    steps = "stack(2, start_num, sign, try_add(end_num, 1), -sign) AS (edge, step)"
+    by_edge = pieces.selectExpr("*", steps).groupBy("edge", *labels)
+    remaining = by_edge.agg(F.sum("step").alias("step")).where("step <> 0")
+    placed = with_place(remaining, [F.asc_nulls_last("edge"), "step"])
+    runs = placed.groupBy(F.expr("(place - 1) div 2"), *labels).agg(
+        F.min("edge").alias("start_num"),
+        F.expr(f"max(IF(step < 0, coalesce(edge - 1, {_MAX_LONG}), NULL)) AS end_num"),
     )
+    return runs.select("start_num", "end_num", *labels)

@@ -32,7 +32,11 @@ _SALTS = 32
 
 
 def choose_levels(ranges_by_width: Mapping[int, int]) -> dict[int, int]:
-    """The level for each width ``w``, given how many ranges are about ``2**w`` wide."""
+    """The level for each width ``w``, given how many ranges are about ``2**w`` wide.
+
+    A level is sized for the narrower of the ranges still unplaced. It then takes in wider ones for
+    as long as the average range touches only a few buckets, and the rest start the next level.
+    """
     levels, widths = {}, sorted(ranges_by_width)
     while widths:
         counts = list(accumulate(ranges_by_width[width] for width in widths))
@@ -97,10 +101,10 @@ class RangeIndex:
     def matches(self, points: DataFrame, point: str) -> DataFrame:
         """One row per pair of a row of ``points`` and a range that holds its ``point``."""
         probes = points.withColumn("_probe", F.explode(F.expr(self.buckets_sql(quoted(point)))))
-        return self.probe(probes, point, "inner").select(*points.columns, "_range.*")
+        return self.probe(probes, point, "inner", "_range").select(*points.columns, "_range.*")
 
-    def probe(self, probes: DataFrame, point: str, how: str) -> DataFrame:
-        """Join each row to the ranges, as struct ``_range``, of its bucket ``_probe``."""
+    def probe(self, probes: DataFrame, point: str, how: str, into: str) -> DataFrame:
+        """Join each row to the ranges in its bucket ``_probe`` that hold it, as struct ``into``."""
         columns = [name for name in self.ranges.columns if name != "level"]
         filed = self.filed().toDF(*[f"_range_{name}" for name in columns], "_bucket")
         holds = f"_probe = _bucket AND {quoted(point)} BETWEEN _range_start_num AND _range_end_num"
@@ -113,7 +117,7 @@ class RangeIndex:
             joined = salted.join(copies.hint("merge"), F.expr(f"_salt = _copy AND {holds}"), how)
         found = F.struct(*[F.col(f"_range_{name}").alias(name) for name in columns])
         kept = [name for name in probes.columns if name != "_probe"]
-        return joined.select(*kept, found.alias("_range"))
+        return joined.select(*kept, found.alias(into))
 
 
 def range_join(points: DataFrame, point: str, ranges: DataFrame) -> DataFrame:

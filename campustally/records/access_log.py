@@ -47,6 +47,7 @@ def parse_requests(lines: DataFrame, *required: str, optional: tuple[str, ...] =
     typed = lines.withColumn("_fields", fields).withColumns(values).drop("_fields")
     typed = settled(typed, list(wanted))
     if "ip_num" in wanted:
+        # Up to here the column holds the address as text; its number takes steps of its own.
         typed = with_address_number(typed, address="ip_num")
     checks = [(name, _PROBLEMS.get(name, f"no {name}")) for name in required]
     return with_problem(typed, checks)

@@ -51,7 +51,7 @@ def stream_province_hourly_hits(
     folder = folder or scratch_folder(spark, "hourly-stream").path
     table = hourly_hits_table(spark, folder)
     hits, ledger = _timed_requests(spark, data_dir, folder, pace, "ip_num")
-    provinces = locator(read_rules(spark, data_dir)).stored()
+    provinces = locator(read_rules(spark, data_dir))
     hour = period_start(F.col("request_time"), timedelta(hours=1)).alias("hour_start")
 
     def add_hits(batch_id: int, new: Materialized, days: list[date]) -> None:

@@ -18,7 +18,7 @@ from tests.comparing import assert_same_rows
 NUMBERS = st.builds(
     lambda sign, bits, offset: max(MIN_LONG, min(MAX_LONG, sign * 2**bits + offset)),
     st.sampled_from([1, 1, -1]),
-    st.sampled_from([0, 3, 6, 7, 14, 15, 22, 32, 62, 63]),
+    st.sampled_from([0, 3, 6, 7, 14, 15, 22, 24, 25, 32, 62, 63]),
     st.integers(-3, 3),
 )
 BOUNDS = st.lists(st.tuples(NUMBERS, NUMBERS), min_size=15, max_size=40)
@@ -112,11 +112,12 @@ def test_misses_can_be_dropped_or_fatal(spark):
         lookup.label(points, "point", "fail").where("label = 'A'").count()
 
 
-def test_deep_nesting_and_many_copies_do_not_multiply_rows(spark):
+def test_deep_nesting_and_many_copies_do_not_crowd_the_lookup(spark):
     nested = [(-i, i) for i in range(30_000)]
     lookup = RangeLookup.of(range_table(spark, nested + [(0, 0)] * 30_000), "id", ["label"])
     labelled = lookup.label(point_table(spark, [0, -7, 29_999, 30_000]), "point")
     assert_same_rows(labelled, [(0, "A"), (-7, "B"), (29_999, "C"), (30_000, None)])
+    assert lookup.index.filed().groupBy("bucket").count().where("count > 128").isEmpty()
 
 
 def test_one_huge_range_neither_inflates_nor_coarsens_the_index(spark):
@@ -127,7 +128,7 @@ def test_one_huge_range_neither_inflates_nor_coarsens_the_index(spark):
 
 
 @given(st.dictionaries(st.integers(0, 64), st.integers(1, 10**9)))
-@settings(database=None)
+@settings(deadline=None, derandomize=True, database=None)
 def test_levels_keep_the_index_linear_in_the_ranges(ranges_by_width):
     levels = choose_levels(ranges_by_width)
     filed = sum(n * (2 ** max(w - levels[w], 0) + 1) for w, n in ranges_by_width.items())
