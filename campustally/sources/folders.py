@@ -15,6 +15,14 @@ class Folder:
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def address(self) -> str:
+        """The full path, with the scheme and host of its file system."""
+        return self._file_system.makeQualified(self._path).toString()
+
+    def create(self) -> None:
+        self._file_system.mkdirs(self._path)
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -39,11 +47,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all. It must not exist yet."""
         draft, target = self._child(f".{uuid.uuid4().hex}.draft"), self._child(name)
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):

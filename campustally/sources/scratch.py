@@ -6,8 +6,6 @@ library checks before it broadcasts anything that grows with the data.
 
 from __future__ import annotations
 
-import re
-import tempfile
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -34,14 +32,10 @@ def scratch_table(spark: SparkSession, name: str) -> str:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="campustally-"))
-    return context.getCheckpointDir()
+    return root
 
 
 class Materialized:

@@ -41,14 +41,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_table``, for rows that take long to process.
+    """Like ``read_table``, for rows that take long to process."""
+    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """``rows``, as read from ``path``, in enough partitions to occupy the cluster.
 
     A small table may be a single Parquet row group, which one task would work through alone, so
     its rows are dealt out to all cores. A large table is left as it is.
     """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    few_files = len(rows.inputFiles()) < cores
-    if few_files and Folder(spark, table_path(data_dir, name)).size() <= _LARGEST_ROW_GROUP:
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) < cores and Folder(spark, path).size() <= _LARGEST_ROW_GROUP:
         return rows.repartition(cores)
     return rows
 

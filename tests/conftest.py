@@ -31,6 +31,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     session = SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(home / "checkpoints"))
     session.sparkContext._jvm.System.setProperty("derby.system.home", str(home))
     yield session
     session.stop()
@@ -86,14 +88,20 @@ def crash(monkeypatch) -> Callable:
     return crashing
 
 
+def _given_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
