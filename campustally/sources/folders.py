@@ -40,9 +40,12 @@ class Folder:
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
 
     def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
         stream = self._file_system.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
