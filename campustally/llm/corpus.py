@@ -90,33 +90,42 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_by_inner_product(vectors.where(F.col("vec_id") % _QUERY_INTERVAL == 0), vectors)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies when all are packed into sequences of 2048 ids."""
     # Every partition ends in a sequence that is not full, so a small table is not spread.
-    return packing_layout(spark.read.parquet(table_path(data_dir, "documents")), tokenizer_dir)
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    return packing_layout(docs, tokenizer_dir).drop("ids")
 
 
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack ``docs``, and list each piece with a checksum of its ids as the sequence holds them."""
+    """Pack ``docs``, and list each piece with its ``ids`` as the sequence holds them."""
     sequences = pack_documents(docs, vocabulary_path(WORD_TOKENIZER, tokenizer_dir), _PACKED_END_ID)
-    width = ID_TYPE.itemsize
+    ids = f"substring(ids, int({ID_TYPE.itemsize} * offset) + 1, int({ID_TYPE.itemsize} * length))"
     return sequences.selectExpr("sequence_id", "ids", "inline(pieces)").selectExpr(
         "doc_id",
         "start",
         "length",
-        f"crc32(substring(ids, int({width} * offset) + 1, int({width} * length))) AS ids_crc32",
+        f"crc32({ids}) AS ids_crc32",
         "doc_tokens",
         "sequence_id",
         "offset",
+        f"{ids} AS ids",
     )
 
 
-def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def stored_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's place and checksum, as read back from compressed token files."""
-    tokenizer = vocabulary_path(WORD_TOKENIZER, tokenizer_dir)
-    docs, folder = spark.read.parquet(table_path(data_dir, "documents")), scratch_folder(spark, "ids")
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    folder, tokenizer = scratch_folder(spark, "ids"), vocabulary_path(WORD_TOKENIZER, tokenizer_dir)
     write_token_files(docs, folder.path, tokenizer, _STORED_END_ID)
     folder.remove_at_exit()
     return read_token_files(spark, folder.path).selectExpr(
-        "doc_id", "start", f"length(ids) div {ID_TYPE.itemsize} AS n_tokens", "crc32(ids) AS ids_crc32"
+        "doc_id",
+        "start",
+        f"length(ids) div {ID_TYPE.itemsize} AS n_tokens",
+        "crc32(ids) AS ids_crc32",
     )
