@@ -49,7 +49,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each piece of each document, with its place in a sequence of 2048 ids."""
+    """A row for each piece of each document: its ids and their place in a sequence of 2048.
+
+    Every row is packed. A null or empty text is just the end id.
+    """
     return packing_layout(docs)
 
 
