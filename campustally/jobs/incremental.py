@@ -1,18 +1,16 @@
 """Tables that are kept current by merging in what has newly arrived.
 
-Run a job again with the same ``folder`` to add what has arrived since. Without a folder it builds
-its table from the start, in scratch storage. Where arrival times come from clocks that may lag,
-set ``hold_back`` to the longest lag: the newest rows then wait for the next run.
+Run a job again with the same ``folder`` to add the files that have arrived since, whatever their
+rows are stamped with. Without a folder it builds its table from the start, in scratch storage.
 """
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campustally.functions.times import micros, utc_date
-from campustally.jobs.loads import Arrivals, catch_up
+from campustally.functions.times import utc_date
+from campustally.jobs.loads import Arrivals, Load, catch_up
 from campustally.operators.range_lookup import RangeLookup
 from campustally.operators.ranking import count_by
 from campustally.plans.ip_rules import locator, read_rules
@@ -21,38 +19,35 @@ from campustally.records.bad_lines import SET_ASIDE, BadLines
 from campustally.records.formats import PERSON_SCHEMA, parse_persons, word_occurrences
 from campustally.sources.scratch import materialize, scratch_folder
 from campustally.sources.stored import StoredTable, net_counts
-from campustally.sources.tables import read_table
 
 
 def word_count_table(spark: SparkSession, folder: str) -> StoredTable:
     schema = "word string, n bigint, first_seen timestamp_ltz, last_seen timestamp_ltz"
-    return StoredTable(spark, folder, schema)
+    return StoredTable(spark, folder, schema, combine=_word_totals)
 
 
-def merge_word_counts(table: StoredTable, position: int, lines: DataFrame) -> None:
-    """Add the words of newly arrived ``lines`` to the stored counts."""
-    arrived = word_occurrences(lines, "received_at").selectExpr(
-        "word", "1L AS n", "received_at AS first_seen", "received_at AS last_seen"
-    )
-    merged = arrived.unionByName(table.read()).groupBy("word")
-    totals = (
+def _word_totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word").agg(
         F.sum("n").alias("n"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
     )
-    table.replace(position, merged.agg(*totals))
+
+
+def merge_word_counts(table: StoredTable, load: Load) -> None:
+    """Add the words of a load of lines to the stored counts. Only those words are written."""
+    arrived = word_occurrences(load.rows, "received_at").selectExpr(
+        "word", "1L AS n", "received_at AS first_seen", "received_at AS last_seen"
+    )
+    table.append(load.position, _word_totals(arrived), load.progress)
 
 
 def word_count_incremental_merge(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str | None = None,
-    loads: int = 3,
-    hold_back: timedelta = timedelta(0),
+    spark: SparkSession, data_dir: str, folder: str | None = None, loads: int = 3
 ) -> DataFrame:
     """Keep each word's count and first and last arrival, without reading old text again."""
     table = word_count_table(spark, folder or scratch_folder(spark, "word-counts").path)
-    arrivals = Arrivals(read_table(spark, data_dir, "text_lines"), "received_at", micros(hold_back))
+    arrivals = Arrivals(spark, data_dir, "text_lines", "received_at")
     return catch_up(table, arrivals, loads, merge_word_counts)
 
 
@@ -61,44 +56,42 @@ def daily_hits_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, folder, schema, "request_date")
 
 
-def merge_daily_hits(
-    table: StoredTable, position: int, lines: DataFrame, provinces: RangeLookup
-) -> None:
-    """Add the hits among newly arrived ``lines`` to their days, and touch no other day."""
+def merge_daily_hits(table: StoredTable, load: Load, provinces: RangeLookup) -> None:
+    """Add the hits among a load of lines to their days, and touch no other day."""
     day = utc_date(F.col("request_time")).alias("request_date")
-    # A resent line repeats its arrival time too, so all its copies come in the same load.
-    hits = requests(lines, "ip_num", "request_time").select("line_id", day, "ip_num").distinct()
+    # A resent line repeats its arrival time too, so its copies in one delivery share a load.
+    hits = requests(load.rows, "ip_num", "request_time").select("line_id", day, "ip_num").distinct()
     counts = count_by(provinces.label(hits, "ip_num"), "request_date", "province")
     with materialize(counts, "new-counts") as new:
         (days,) = new.rows.agg(F.collect_set("request_date")).first()
-        table.replace(position, net_counts(new.rows.unionByName(table.read(days))), days)
+        totals = net_counts(new.rows.unionByName(table.read(days)))
+        table.replace(load.position, totals, days, load.progress)
 
 
 def province_daily_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    folder: str | None = None,
-    loads: int = 3,
-    hold_back: timedelta = timedelta(0),
+    spark: SparkSession, data_dir: str, folder: str | None = None, loads: int = 3
 ) -> DataFrame:
     """Keep the hits per UTC day and province, correcting earlier days for late lines."""
     table = daily_hits_table(spark, folder or scratch_folder(spark, "daily-hits").path)
-    arrivals = Arrivals(read_table(spark, data_dir, "access_log"), "received_at", micros(hold_back))
+    arrivals = Arrivals(spark, data_dir, "access_log", "received_at", resent_key="line_id")
     provinces = locator(read_rules(spark, data_dir))
     return catch_up(table, arrivals, loads, partial(merge_daily_hits, provinces=provinces))
 
 
 def person_table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, folder, f"{PERSON_SCHEMA}, exported_at timestamp_ltz, line_id bigint")
+    schema = f"{PERSON_SCHEMA}, exported_at timestamp_ltz, line_id bigint"
+    return StoredTable(spark, folder, schema, combine=_current_records)
 
 
-def merge_persons(
-    table: StoredTable, position: int, lines: DataFrame, bad_lines: BadLines = SET_ASIDE
-) -> None:
-    """Insert new ids and update known ones. An older export that arrives later changes nothing."""
-    records = bad_lines.screen(parse_persons(lines)).unionByName(table.read())
+def _current_records(records: DataFrame) -> DataFrame:
     newest = F.max(F.struct("exported_at", "line_id", "name", "age", "fv")).alias("newest")
-    table.replace(position, records.groupBy("id").agg(newest).select("id", "newest.*"))
+    return records.groupBy("id").agg(newest).select("id", "newest.*")
+
+
+def merge_persons(table: StoredTable, load: Load, bad_lines: BadLines = SET_ASIDE) -> None:
+    """Write the ids of a load, new or known. An older export that arrives later changes nothing."""
+    records = bad_lines.screen(parse_persons(load.rows))
+    table.append(load.position, _current_records(records), load.progress)
 
 
 def person_upsert(
@@ -110,6 +103,6 @@ def person_upsert(
 ) -> DataFrame:
     """Keep the current record of each person id: its latest export, then its latest line."""
     table = person_table(spark, folder or scratch_folder(spark, "persons").path)
-    arrivals = Arrivals(read_table(spark, data_dir, "person_lines"), "line_id")
+    arrivals = Arrivals(spark, data_dir, "person_lines", "line_id")
     merge = partial(merge_persons, bad_lines=bad_lines)
     return catch_up(table, arrivals, loads, merge).drop("line_id")

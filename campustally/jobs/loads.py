@@ -1,72 +1,121 @@
-"""Feeding a growing input to a stored table, load by load.
+"""Feeding a growing folder of Parquet files to a stored table, load by load.
 
-A load is everything that arrived after the table's position, up to some later position. The table
-commits rows and position together. So applying a load again does nothing, a stopped job goes on
-with its first unfinished load, and where the loads are cut has no effect on the result.
+The files that the table has not taken yet are a *delivery*, which is cut into loads. With the rows
+of each load, the table commits which files it has taken and how far it is into them. So no row is
+missed however late it turns up, applying a load again does nothing, a stopped job goes on with its
+first unfinished load, and where the loads are cut has no effect on the result.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
+from campustally.sources.folders import Folder
 from campustally.sources.stored import StoredTable
-
-Merge = Callable[[StoredTable, int, DataFrame], None]
+from campustally.sources.tables import SCHEMAS, table_path
 
 
 @dataclass(frozen=True)
+class Load:
+    """The ``rows`` that take a table to ``position``, and the ``progress`` to commit with them."""
+
+    position: int
+    rows: DataFrame
+    progress: dict
+
+
+Merge = Callable[[StoredTable, Load], None]
+
+
 class Arrivals:
-    """An input whose integer or timestamp ``column`` tells the order of arrival.
+    """A raw table that grows by new files, cut into loads by an integer or timestamp ``column``.
 
-    Positions are values of that column, timestamps in microseconds. A row that turns up behind a
-    position that was already loaded is never read. If that can happen, as with a slow clock, let
-    ``hold_back`` leave that many of the newest positions for a later run.
+    Files may be deleted once they are taken, but must not change. If a row can be sent again, with
+    the same ``column``, name its ``resent_key``: copies of what an earlier file had are left out.
     """
 
-    rows: DataFrame
-    column: str
-    hold_back: int = 0
-
-    def between(self, after: int | None, through: int | None) -> DataFrame:
-        rows = self.rows
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        name: str,
+        column: str,
+        resent_key: str | None = None,
+    ):
+        self._spark, self._column, self._resent_key = spark, column, resent_key
+        self._folder = Folder(spark, table_path(data_dir, name))
+        self._schema = StructType.fromDDL(SCHEMAS[name])
+        self._is_time = isinstance(self._schema[column].dataType, TimestampType)
+
+    def pending(self, table: StoredTable, loads: int) -> Iterator[Load]:
+        """What ``table`` lacks: the rest of a delivery it has begun, then the new files."""
+        if loads < 1:
+            raise ValueError(f"there must be at least one load, not {loads}")
+        present, position = self._folder.data_files(), table.position or 0
+        taken, begun = (table.progress.get(state, {}) for state in ("taken", "begun"))
+        if position and not table.progress:
+            raise ValueError("the stored table does not say which files it has taken; rebuild it")
+        known = taken | begun
+        if changed := [name for name, size in known.items() if present.get(name, size) != size]:
+            raise ValueError(f"{self._folder.address}{changed[0]} has changed since it was loaded")
+        new = {name: size for name, size in present.items() if name not in known}
+        for files, after in (begun, table.progress.get("through")), (new, None):
+            if not files:
+                continue
+            cuts = self._cuts(self._read(files, after, None), loads)
+            for low, high in pairwise([after, *cuts, None]):
+                rows = self._without_resent(self._read(files, low, high), taken.keys() & present)
+                if high is None:
+                    progress = {"taken": taken | files}
+                else:
+                    progress = {"taken": taken, "begun": files, "through": high}
+                yield Load(position := position + 1, rows, progress)
+            taken = taken | files
+
+    def _read(self, files: Iterable[str], after: int | None, through: int | None) -> DataFrame:
+        rows = self._spark.read.schema(self._schema).parquet(*map(self._folder.pattern, files))
         if after is not None:
-            rows = rows.where(F.col(self.column) > self._value(after))
+            rows = rows.where(F.col(self._column) > self._value(after))
         if through is not None:
-            rows = rows.where(F.col(self.column) <= self._value(through))
+            arrived = F.col(self._column)
+            rows = rows.where((arrived <= self._value(through)) | arrived.isNull())
         return rows
 
-    def cuts(self, after: int | None, loads: int) -> list[int]:
-        """The last positions of up to ``loads`` loads of similar size that follow ``after``."""
-        if loads < 1:
-            raise ValueError(f"there must be at least one load, not {loads}")
-        position = F.unix_micros(self.column) if self._is_time else F.col(self.column)
+    def _cuts(self, rows: DataFrame, loads: int) -> list[int]:
+        """The last values of all but the last of up to ``loads`` loads of similar size."""
         shares = [(load + 1) / loads for load in range(loads)]
-        quantiles = F.percentile_approx(position, shares, 100 * loads)
-        inner, last = self.between(after, None).agg(quantiles, F.max(position)).first()
-        if last is None:
-            return []
-        last -= self.hold_back
-        return sorted({min(cut, last) for cut in (*inner[:-1], last)})
+        (ends,) = rows.agg(F.percentile_approx(self._number(), shares, 100 * loads)).first()
+        return sorted(set(ends or []))[:-1]
+
+    def _without_resent(self, rows: DataFrame, earlier_files: set[str]) -> DataFrame:
+        if not (self._resent_key and earlier_files):
+            return rows
+        first, last = rows.agg(F.min(self._number()), F.max(self._number())).first()
+        if first is None:
+            return rows
+        # The files' statistics let the scan skip all that arrived outside this load's span.
+        earlier = self._read(earlier_files, first - 1, last).select(self._resent_key)
+        return rows.join(earlier.hint("merge"), self._resent_key, "anti")
 
-    @property
-    def _is_time(self) -> bool:
-        return isinstance(self.rows.schema[self.column].dataType, TimestampType)
+    def _number(self) -> Column:
+        return F.unix_micros(self._column) if self._is_time else F.col(self._column)
 
-    def _value(self, position: int) -> Column:
-        return F.timestamp_micros(F.lit(position)) if self._is_time else F.lit(position)
+    def _value(self, number: int) -> Column:
+        return F.timestamp_micros(F.lit(number)) if self._is_time else F.lit(number)
 
 
-def apply_load(table: StoredTable, arrivals: Arrivals, through: int, merge: Merge) -> None:
-    """Bring ``table`` up to position ``through``; ``merge`` commits the new rows to it."""
-    if not table.holds(through):
-        merge(table, through, arrivals.between(table.position, through))
+def apply_load(table: StoredTable, load: Load, merge: Merge) -> None:
+    """Have ``merge`` commit the load to ``table``, unless it is there already."""
+    if not table.holds(load.position):
+        merge(table, load)
 
 
 def catch_up(table: StoredTable, arrivals: Arrivals, loads: int, merge: Merge) -> DataFrame:
     """Apply all that ``table`` still lacks, in ``loads`` steps, and return its rows."""
-    for through in arrivals.cuts(table.position, loads):
-        apply_load(table, arrivals, through, merge)
+    for load in arrivals.pending(table, loads):
+        apply_load(table, load, merge)
     return table.read()

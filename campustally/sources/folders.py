@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,21 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
 
+    def data_files(self) -> dict[str, int]:
+        """The size of each file that Spark would read, by what its path adds to ``address``."""
+        sizes, prefix = {}, len(self.address)
+        entries = self._file_system.listFiles(self._path, True)
+        while entries.hasNext():
+            entry = entries.next()
+            name = entry.getPath().toString()[prefix:]
+            if "/." not in name and "/_" not in name and not name.endswith("._COPYING_"):
+                sizes[name] = entry.getLen()
+        return sizes
+
+    def pattern(self, data_file: str) -> str:
+        """A path by which Spark reads just that one of ``data_files``."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.address + data_file)
+
     def read_text(self, name: str) -> str:
         return self.read_bytes(name).decode()
 

@@ -14,7 +14,7 @@ position already held. A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from campustally.sources.folders import Folder, OwnFolder
+from campustally.sources.tables import local_table
 
 _WRITES_BEFORE_FOLDING = 16
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Combine = Callable[[DataFrame], DataFrame]
+Partitions = Iterable[date | int | None]
 
 
 def latest_per(*keys: str) -> Combine:
@@ -47,10 +49,11 @@ def net_counts(rows: DataFrame) -> DataFrame:
 
 
 class StoredTable:
-    """The table at ``path``, perhaps divided by the date column ``day_column``.
+    """The table at ``path``, perhaps divided by a ``partition_column`` of dates or integers.
 
     If appended rows supersede earlier ones, ``combine`` reduces the rows of several writes to the
     current ones. It is applied on reading and whenever a partition's writes are folded into one.
+    A writer may commit notes on its ``progress`` with the rows, to find them again in a later run.
     """
 
     def __init__(
@@ -58,19 +61,19 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         schema: str | StructType,
-        day_column: str | None = None,
+        partition_column: str | None = None,
         combine: Combine | None = None,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.day_column = day_column
+        self.partition_column = partition_column
         self._combine = combine
         self._data = f"{path}/data"
         self._commits = Folder(spark, f"{path}/commits")
         self._own_writes: list[OwnFolder] = []
-        latest = max((name for name in self._commits.names() if name.endswith(".json")), default="")
-        commit = json.loads(self._commits.read_text(latest)) if latest else {}
+        commit = next(_newest_first(self._commits), {})
         self.position: int | None = commit.get("position")
+        self.progress: dict = commit.get("progress") or {}
         self._version: int = commit.get("version", 0)
         self._writes: dict[str, list[str]] = commit.get("partitions", {})
 
@@ -78,29 +81,34 @@ class StoredTable:
         """Whether the input up to ``position`` is already in the table."""
         return self.position is not None and position <= self.position
 
-    def read(self, days: Iterable[date | None] | None = None) -> DataFrame:
-        """The current rows, or only those of ``days``."""
-        return self._read(self._partitions(days))
+    def read(self, only: Partitions | None = None) -> DataFrame:
+        """The current rows, or ``only`` those with the given values of the partition column."""
+        return self._read(self._partitions(only))
 
     def replace(
-        self, position: int, rows: DataFrame, days: Iterable[date | None] | None = None
+        self,
+        position: int,
+        rows: DataFrame,
+        only: Partitions | None = None,
+        progress: dict | None = None,
     ) -> None:
-        """Make ``rows`` the table's content, or only that of ``days``, which must hold them all."""
-        self._commit(position, rows, self._partitions(days))
+        """Make ``rows`` the content of the table or of ``only`` the partitions that hold them."""
+        self._commit(position, rows, self._partitions(only), progress)
 
-    def append(self, position: int, rows: DataFrame) -> None:
+    def append(self, position: int, rows: DataFrame, progress: dict | None = None) -> None:
         """Add ``rows``. Partitions that have gathered many small writes are rewritten as one."""
         crowded = {p for p, names in self._writes.items() if len(names) >= _WRITES_BEFORE_FOLDING}
         added = rows.select(*self.schema.names)
         if crowded:
             added = added.union(self._read(crowded))
             added = self._combine(added) if self._combine else added
-        self._commit(position, added, crowded)
+        self._commit(position, added, crowded, progress)
 
-    def _partitions(self, days: Iterable[date | None] | None) -> set[str]:
-        if days is None:
+    def _partitions(self, only: Partitions | None) -> set[str]:
+        if only is None:
             return set(self._writes)
-        return {f"{self.day_column}={day or _NULL_PARTITION}" for day in days} & set(self._writes)
+        values = (_NULL_PARTITION if value is None else value for value in only)
+        return {f"{self.partition_column}={value}" for value in values} & set(self._writes)
 
     def _read(self, partitions: set[str]) -> DataFrame:
         paths = [f"{self._data}/{name}/{p}" for p in sorted(partitions) for name in self._writes[p]]
@@ -113,7 +121,9 @@ class StoredTable:
             rows = self._combine(rows).select(*self.schema.names)
         return rows
 
-    def _commit(self, position: int, rows: DataFrame, replaced: set[str]) -> None:
+    def _commit(
+        self, position: int, rows: DataFrame, replaced: set[str], progress: dict | None
+    ) -> None:
         if self.holds(position):
             raise ValueError(f"position {position} is not after the stored {self.position}")
         version = self._version + 1
@@ -121,23 +131,43 @@ class StoredTable:
         writes = {p: names for p, names in self._writes.items() if p not in replaced}
         for partition in self._write(rows.select(*self.schema.names), write):
             writes[partition] = [*writes.get(partition, []), write.name]
-        commit = {"version": version, "position": position, "partitions": writes}
+        commit = dict(version=version, position=position, partitions=writes, progress=progress)
         self._commits.publish_text(f"{version:010d}.json", json.dumps(commit))
         self._own_writes.append(write)
         # The version before stays, since a reader may be in the middle of it.
         self._remove_own_writes_except(set().union(*writes.values(), *self._writes.values()))
-        self._version, self.position, self._writes = version, position, writes
+        self._version, self._writes = version, writes
+        self.position, self.progress = position, progress or {}
 
     def _write(self, rows: DataFrame, folder: OwnFolder) -> list[str]:
-        if self.day_column is None:
+        if self.partition_column is None:
             rows.write.parquet(folder.path)
             return [""]
-        by_day = rows.hint("rebalance", self.day_column)
-        by_day.write.parquet(folder.path, partitionBy=self.day_column)
-        return [name for name in folder.names() if name.startswith(f"{self.day_column}=")]
+        divided = rows.hint("rebalance", self.partition_column)
+        divided.write.parquet(folder.path, partitionBy=self.partition_column)
+        return [name for name in folder.names() if name.startswith(f"{self.partition_column}=")]
 
     def _remove_own_writes_except(self, needed: set[str]) -> None:
         for write in self._own_writes:
             if write.name not in needed:
                 write.remove()
         self._own_writes = [write for write in self._own_writes if write.name in needed]
+
+
+def superseded_folders(spark: SparkSession, table_folder: str) -> DataFrame:
+    """List the folders of a stored table that can be deleted, with their size in bytes.
+
+    Older commits name them and the latest two do not. A run removes only what it wrote itself, so
+    what it supersedes of earlier runs is left for whoever owns the storage.
+    """
+    commits = _newest_first(Folder(spark, f"{table_folder}/commits"))
+    named = [set().union(*commit["partitions"].values()) for commit in commits]
+    unneeded = set().union(*named[2:]).difference(*named[:2])
+    folders = (Folder(spark, f"{table_folder}/data/{name}") for name in sorted(unneeded))
+    rows = [(folder.address, folder.size()) for folder in folders if folder.exists()]
+    return local_table(spark, rows, "path string, size bigint")
+
+
+def _newest_first(commits: Folder) -> Iterator[dict]:
+    names = sorted((name for name in commits.names() if name.endswith(".json")), reverse=True)
+    return (json.loads(commits.read_text(name)) for name in names)

@@ -37,7 +37,7 @@ def first_arrivals_to(
         if ledger.holds(batch_id):
             return
         with materialize(batch.distinct(), "batch") as arrived:
-            by_day = arrived.rows.groupBy(ledger.day_column)
+            by_day = arrived.rows.groupBy(ledger.partition_column)
             spans = by_day.agg(F.min("line_id"), F.max("line_id")).collect()
             if not spans:
                 return

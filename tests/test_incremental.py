@@ -1,26 +1,28 @@
 """Stored tables must not depend on how loads are cut, repeated or interrupted."""
 
-from datetime import date, timedelta
+from datetime import date
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from campustally.jobs import incremental, incremental_sql
 from campustally.jobs.loads import Arrivals, apply_load
-from campustally.sources.tables import read_table
-from tests.building import at, log_line, numbered, rule, write_tables
+from campustally.sources.stored import superseded_folders
+from campustally.sources.tables import table_path
+from tests.building import NOON, access_rows, add_file, at, log_line, numbered, rule, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 
+JOBS = {
+    incremental.word_count_incremental_merge: ("text_lines", incremental_sql.DATED_WORD_COUNTS),
+    incremental.province_daily_refresh: ("access_log", incremental_sql.DAILY_PROVINCE_HITS),
+    incremental.person_upsert: ("person_lines", incremental_sql.CURRENT_PERSONS),
+}
 
-@pytest.mark.parametrize(
-    ("job", "expected"),
-    [
-        (incremental.word_count_incremental_merge, incremental_sql.DATED_WORD_COUNTS),
-        (incremental.province_daily_refresh, incremental_sql.DAILY_PROVINCE_HITS),
-        (incremental.person_upsert, incremental_sql.CURRENT_PERSONS),
-    ],
-    ids=["words", "provinces", "persons"],
-)
-def test_a_stopped_job_resumes_with_other_cuts(spark, small_dir, tmp_path, crash, job, expected):
+
+@pytest.mark.parametrize("job", JOBS)
+def test_a_stopped_job_resumes_with_other_cuts(spark, small_dir, tmp_path, crash, job):
+    _, expected = JOBS[job]
     with crash(before_commit=2):
         job(spark, small_dir, str(tmp_path), loads=4)
     assert_matches_sql(job(spark, small_dir, str(tmp_path), loads=1), expected, small_dir)
@@ -28,24 +30,65 @@ def test_a_stopped_job_resumes_with_other_cuts(spark, small_dir, tmp_path, crash
     assert len(list((tmp_path / "commits").glob("*.json"))) == 2
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_rows_stamped_before_earlier_deliveries_still_count(spark, small_dir, tmp_path, crash, job):
+    (name, expected), arguments = JOBS[job], (spark, str(tmp_path), str(tmp_path / "table"))
+    add_file(tmp_path, "ip_rules", pq.read_table(table_path(small_dir, "ip_rules")))
+    rows = pq.read_table(table_path(small_dir, name))
+    delivery = np.random.default_rng(8).integers(3, size=len(rows))
+    add_file(tmp_path, name, rows.filter(delivery == 0))
+    job(*arguments)
+    add_file(tmp_path, name, rows.filter(delivery == 1))
+    with crash(before_commit=2):
+        job(*arguments)
+    add_file(tmp_path, name, rows.filter(delivery == 2))
+    assert_matches_sql(job(*arguments), expected, small_dir)
+
+
 def test_a_load_applied_again_changes_nothing(spark, tmp_path):
     rows = [(day, "f", at(f"2025-03-0{day}"), "a") for day in (1, 2, 3)]
-    lines = read_table(spark, write_tables(tmp_path, text_lines=rows), "text_lines")
-    arrivals = Arrivals(lines, "received_at")
+    arrivals = Arrivals(spark, write_tables(tmp_path, text_lines=rows), "text_lines", "received_at")
     table = incremental.word_count_table(spark, str(tmp_path / "counts"))
-    first, second, _ = arrivals.cuts(None, 3)
-    for through in (first, first, second, first, second):
-        apply_load(table, arrivals, through, incremental.merge_word_counts)
+    first, second, _ = arrivals.pending(table, 3)
+    for load in (first, first, second, first, second):
+        apply_load(table, load, incremental.merge_word_counts)
     assert_same_rows(table.read().select("word", "n"), [("a", 2)])
 
 
-def test_holding_back_leaves_room_for_a_slow_clock(spark, tmp_path):
-    folder, lag = str(tmp_path / "counts"), timedelta(minutes=10)
-    for times in (["11:00", "12:00"], ["11:55", "13:00"]):
-        rows = [(int(time.replace(":", "")), "f", at(f"2025-03-03 {time}"), time) for time in times]
-        data_dir = write_tables(tmp_path, text_lines=rows)
-        counts = incremental.word_count_incremental_merge(spark, data_dir, folder, 1, lag)
-    assert_same_rows(counts.select("word"), [("11:00",), ("11:55",), ("12:00",)])
+def test_a_taken_file_may_go_but_not_change(spark, tmp_path):
+    arguments = spark, str(tmp_path), str(tmp_path / "counts")
+    write_tables(tmp_path, text_lines=[(1, "f", NOON, "a"), (2, "f", None, "a")])
+    (written,) = (tmp_path / "text_lines.parquet").iterdir()
+    file = written.rename(written.with_name("odd [name] 100%.parquet"))
+    incremental.word_count_incremental_merge(*arguments)
+    pq.write_table(pq.read_table(file)[:0], file)
+    with pytest.raises(ValueError, match="has changed"):
+        incremental.word_count_incremental_merge(*arguments)
+    file.unlink()
+    counts = incremental.word_count_incremental_merge(*arguments)
+    assert_same_rows(counts.select("word", "n"), [("a", 2)])
+
+
+@pytest.mark.parametrize(
+    ("job", "between"),
+    [(incremental.word_count_incremental_merge, ("f", NOON)), (incremental.person_upsert, (NOON,))],
+)
+def test_a_small_load_writes_only_its_own_keys(spark, tmp_path, job, between):
+    rows = numbered((f"{n} {n} {n} {n}" for n in (*range(50), 7)), *between)
+    for delivery in rows[:50], rows[50:]:
+        data_dir = write_tables(tmp_path, **{JOBS[job][0]: delivery})
+        assert job(spark, data_dir, str(tmp_path / "table"), loads=1).count() == 50
+    (second_write,) = tmp_path.glob("table/data/write=2-*")
+    assert spark.read.parquet(str(second_write)).count() == 1
+
+
+def test_what_later_runs_superseded_is_listed(spark, tmp_path):
+    write_tables(tmp_path, ip_rules=numbered([rule(0, 2**32, "A")]))
+    for line_id in (1, 2, 3):
+        data_dir = write_tables(tmp_path, access_log=access_rows([log_line()], line_id))
+        incremental.province_daily_refresh(spark, data_dir, str(tmp_path / "daily"))
+    (unneeded,) = superseded_folders(spark, str(tmp_path / "daily")).collect()
+    assert "/data/write=1-" in unneeded.path and unneeded.size > 0
 
 
 def test_a_late_hit_rewrites_only_its_own_day(spark, tmp_path):
