@@ -1,12 +1,12 @@
 """Streams over the access log by request time. Resent lines count once and late ones always count.
 
-Results are divided by day, and a batch reads only the days that its lines can affect.
+What is kept is divided by time, and a batch reads only the hours or days that its lines can affect.
 """
 
-from collections.abc import Iterable
+import math
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from campustally.functions.times import period_number, period_start, utc_date
@@ -20,8 +20,10 @@ from campustally.sources.stored import StoredTable, latest_per, net_counts
 from campustally.streaming.ledger import first_arrivals_to
 from campustally.streaming.runner import CATCH_UP, Pace, run, stream_table
 
-# A session this short lies, with its gap, within a day of its start.
-_SHORT_SESSION = timedelta(days=1) - SESSION_GAP
+_HOUR = timedelta(hours=1)
+# A session is filed under the period in which it starts, at the shortest of these lengths that is
+# no shorter than it and its gap. The last is longer than all the years that a timestamp can name.
+_PERIOD_HOURS = [16**level for level in range(8)]
 
 
 def _timed_requests(
@@ -34,9 +36,13 @@ def _timed_requests(
     return rows, StoredTable(spark, f"{folder}/ledger", rows.schema, "request_date")
 
 
-def _with_neighbours(days: Iterable[date]) -> set[date]:
-    ordinals = {day.toordinal() + step for day in days for step in (-1, 0, 1)}
-    return {date.fromordinal(n) for n in ordinals if 1 <= n <= date.max.toordinal()}
+def _hours_of(requests: DataFrame) -> list[int]:
+    return requests.agg(F.collect_set(period_number(F.col("request_time"), _HOUR))).first()[0]
+
+
+def _touched_by(new: Materialized, stored: DataFrame, key: str) -> DataFrame:
+    """The ``stored`` rows whose ``key`` the batch has, however large the batch is."""
+    return stored.join(new.for_join(new.rows.select(key).distinct()), key, "semi")
 
 
 def hourly_hits_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -69,12 +75,17 @@ def burst_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/bursts", schema, "started_on", latest)
 
 
+def minute_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The hits of each address in each minute, divided by hour. Both count from the epoch."""
+    schema = "ip_num bigint, minute bigint, n bigint, hour bigint"
+    return StoredTable(spark, f"{folder}/minutes", schema, "hour", net_counts)
+
+
 def find_bursts(new: DataFrame, earlier: DataFrame, minutes: int, threshold: int) -> DataFrame:
-    """The windows that hold ``threshold`` hits of one address, at least one of them ``new``."""
-    hits = new.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
-    minute = period_number(F.col("request_time"), timedelta(minutes=1)).alias("minute")
-    by_minute = hits.groupBy("ip_num", minute).agg(
-        F.count("*").alias("n"), F.bool_or("is_new").alias("is_new")
+    """From counts per minute, the windows with ``threshold`` hits of one address, some ``new``."""
+    counts = new.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+    by_minute = counts.groupBy("ip_num", "minute").agg(
+        F.sum("n").alias("n"), F.bool_or("is_new").alias("is_new")
     )
     # A full window has a minute with its fair part of the hits, which rules out most addresses.
     # The window function sees one row per minute, however busy an address is.
@@ -102,23 +113,54 @@ def stream_address_bursts(
     if not 1 <= minutes <= 24 * 60:
         raise ValueError(f"a window must last from a minute to a day, not {minutes} minutes")
     folder = folder or scratch_folder(spark, "burst-stream").path
-    table = burst_table(spark, folder)
+    table, history = burst_table(spark, folder), minute_table(spark, folder)
     hits, ledger = _timed_requests(spark, data_dir, folder, pace, "ip_num")
+    minute = period_number(F.col("request_time"), timedelta(minutes=1)).alias("minute")
+    hour = period_number(F.col("request_time"), _HOUR).alias("hour")
+    reach = math.ceil(minutes / 60)
 
     def flag(batch_id: int, new: Materialized, days: list[date]) -> None:
+        counts = count_by(new.rows, "ip_num", minute, hour)
         if not table.holds(batch_id):
-            earlier = new.prefilter(ledger.read(_with_neighbours(days)), "ip_num")
-            bursts = find_bursts(new.rows, earlier, minutes, threshold)
+            near = {at + step for at in _hours_of(new.rows) for step in range(-reach, reach + 1)}
+            earlier = _touched_by(new, history.read(near), "ip_num")
+            bursts = find_bursts(counts, earlier, minutes, threshold)
             table.append(batch_id, bursts.withColumn("started_on", utc_date(F.col("window_start"))))
+        if not history.holds(batch_id):
+            history.append(batch_id, counts)
 
     run(spark, folder, pace, bursts=first_arrivals_to(hits, ledger, flag))
     return table.read().drop("started_on")
 
 
 def session_table(spark: SparkSession, folder: str) -> StoredTable:
-    """Sessions by the day they start. The rare ones that last about a day or more have no day."""
-    schema = "visitor string, started_at timestamp_ltz, ended_at timestamp_ltz, n bigint, day date"
-    return StoredTable(spark, f"{folder}/sessions", schema, "day", net_counts)
+    """Sessions by the hour in which they start or, if they are long, by a longer ``period``."""
+    times = "started_at timestamp_ltz, ended_at timestamp_ltz"
+    schema = f"visitor string, {times}, n bigint, period bigint"
+    return StoredTable(spark, f"{folder}/sessions", schema, "period", net_counts)
+
+
+def _period_key[Number: (int, Column)](number: Number, level: int) -> Number:
+    return number * len(_PERIOD_HOURS) + level
+
+
+def _session_period() -> Column:
+    reach = F.unix_seconds("ended_at") - F.unix_seconds("started_at") + SESSION_GAP.total_seconds()
+    fitting = []
+    for level, hours in enumerate(_PERIOD_HOURS):
+        key = _period_key(period_number(F.col("started_at"), hours * _HOUR), level)
+        fitting.append(F.when(reach <= hours * _HOUR.total_seconds(), key))
+    return F.coalesce(*fitting)
+
+
+def _periods_near(hours: list[int]) -> set[int]:
+    """The periods that can hold a session which a request in one of ``hours`` would join."""
+    return {
+        _period_key(hour // length + step, level)
+        for hour in hours
+        for level, length in enumerate(_PERIOD_HOURS)
+        for step in (-1, 0, 1)
+    }
 
 
 def stream_visitor_sessions(
@@ -131,17 +173,16 @@ def stream_visitor_sessions(
     folder = folder or scratch_folder(spark, "session-stream").path
     table = session_table(spark, folder)
     visits, ledger = _timed_requests(spark, data_dir, folder, pace, "visitor")
-    seconds = F.unix_seconds("ended_at") - F.unix_seconds("started_at")
-    day = F.when(seconds <= _SHORT_SESSION.total_seconds(), utc_date(F.col("started_at")))
 
     def extend(batch_id: int, new: Materialized, days: list[date]) -> None:
         if not table.holds(batch_id):
-            before = new.prefilter(table.read({None, *_with_neighbours(days)}), "visitor")
+            before = _touched_by(new, table.read(_periods_near(_hours_of(new.rows))), "visitor")
             events = event_spans(new.rows, "request_time")
             spans = events.unionByName(before, allowMissingColumns=True)
-            after = merge_spans(spans, "visitor", SESSION_GAP).withColumn("day", day)
+            after = merge_spans(spans, "visitor", SESSION_GAP)
+            after = after.withColumn("period", _session_period())
             withdrawn = before.withColumn("n", -F.col("n"))
             table.append(batch_id, net_counts(after.unionByName(withdrawn)))
 
     run(spark, folder, pace, sessions=first_arrivals_to(visits, ledger, extend))
-    return table.read().drop("day")
+    return table.read().drop("period")

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from campustally.plans import countries_sql, measurements_sql, visits_sql, words_sql
+from campustally.sources.stored import StoredTable
 from campustally.sources.tables import table_path
 from campustally.streaming import appends, appends_sql, running_totals, traffic, traffic_sql
 from campustally.streaming.runner import Pace
@@ -90,6 +91,35 @@ def test_a_batch_writes_only_the_sessions_it_changes(spark, tmp_path):
     assert_same_rows(written, [("v1", -1), ("v1", 2)])
 
 
+@pytest.mark.parametrize(
+    ("stream", "kept"),
+    [(traffic.stream_address_bursts, "minutes"), (traffic.stream_visitor_sessions, "sessions")],
+)
+def test_a_small_late_batch_reads_only_the_hours_around_it(
+    spark, tmp_path, monkeypatch, without_broadcasts, stream, kept
+):
+    def hits(hour, first_id, count):
+        time = datetime(2025, 3, 10) + timedelta(hours=hour)
+        return access_rows([log_line(str(time))] * count, first_id)
+
+    arguments = spark, str(tmp_path), str(tmp_path / "stream")
+    two_days = [row for hour in range(48) for row in hits(hour, 50 * hour, 49)]
+    write_tables(tmp_path, access_log=two_days)
+    stream(*arguments)
+    read, files = StoredTable.read, []
+
+    def noting_files(table, only=None):
+        rows = read(table, only)
+        files.extend(file for file in rows.inputFiles() if only and f"/{kept}/" in file)
+        return rows
+
+    monkeypatch.setattr(StoredTable, "read", noting_files)
+    write_tables(tmp_path, access_log=hits(20, 9999, 1))
+    result = stream(*arguments)
+    assert len(files) == 3 and result.where("n = 50").count() > 0
+    assert_matches_sql(result, STREAMS[stream][1], tmp_path)
+
+
 def test_an_overtaken_teacher_leaves_the_board(spark, tmp_path):
     for teachers in ("aab", "bb"):
         visits = numbered((url(f"java/{teacher}") for teacher in teachers), NOON)
