@@ -37,8 +37,9 @@ def test_scratch_lies_in_the_checkpoint_folder(spark):
     assert path.startswith(root)
 
 
-def test_a_cluster_gets_no_machine_local_scratch():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local[4]"])
+def test_there_is_no_machine_local_scratch(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
 
@@ -53,11 +54,12 @@ def test_broadcast_is_judged_by_uncompressed_size(spark, configure):
 def test_rows_that_a_retried_task_sent_twice_do_not_stay(spark, database, monkeypatch):
     send = Database._send
 
-    def send_appends_twice(self, rows, table, mode):
-        for _ in range(2 if mode == "append" else 1):
-            send(self, rows, table, mode)
+    def send_twice_at_first(self, rows, table, mode):
+        send(self, rows, table, mode)
+        if mode is None:
+            send(self, rows, table, "append")
 
-    monkeypatch.setattr(Database, "_send", send_appends_twice)
+    monkeypatch.setattr(Database, "_send", send_twice_at_first)
     database.write(spark.range(3), "once")
     assert_same_rows(database.read(spark, "once"), [(0,), (1,), (2,)])
 
@@ -74,6 +76,31 @@ def test_database_read_is_whole_and_balanced_despite_gaps_in_the_key(spark, data
         database.write(rows, "spread")
 
 
+def test_a_failing_input_leaves_the_database_as_it_was(spark, database):
+    failing = spark.range(9).selectExpr("IF(id < 8, id, raise_error('disk on fire')) AS id")
+    with pytest.raises(Exception, match="disk on fire"):
+        database.write(failing, "safe")
+    database.write(spark.range(2), "safe")
+    with pytest.raises(Exception, match="disk on fire"):
+        database.write(failing, "safe", "overwrite")
+    with pytest.raises(AnalysisException, match="already exists"):
+        database.write(failing, "safe")
+    assert_same_rows(database.read(spark, "safe"), [(0,), (1,)])
+
+
+@pytest.mark.parametrize("columns", [["word"], ["word", "n"], ["n", "word"]])
+def test_word_counts_that_are_mostly_one_are_read_in_even_parts(spark, database, columns):
+    words = [None, "", " ", "\tx", "it's", "a\\b", "🙂", "w" * 40_000]
+    words += [f"中{n}" for n in range(500)] + [f"o'{n}" for n in range(12_000)]
+    counts = [(word, 1 if place % 50 else place) for place, word in enumerate(words)]
+    rows = local_table(spark, counts, "word string, n bigint").select(*columns)
+    database.write(rows, "words")
+    read = database.read(spark, "words")
+    assert_same_rows(read, rows_of(rows))
+    sizes = [n for _, n in rows_of(read.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) <= 4 and max(sizes) <= 2 * len(words) / 4
+
+
 def test_stored_table_replaces_only_the_named_days(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), DAILY, "day")
     table.replace(1, local_table(spark, [(MONDAY, 1), (TUESDAY, 2), (None, 3)], DAILY))
