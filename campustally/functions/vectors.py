@@ -1,4 +1,4 @@
-"""Building MLlib vectors from rows without leaving the JVM."""
+"""Building vectors from rows without leaving the JVM."""
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
@@ -22,3 +22,8 @@ def collect_sparse_vector(index: str, value: str, size: int) -> Column:
     )
     wrapped = F.to_json(F.struct(fields.alias("vector")))
     return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"]
+
+
+def array_sums(size: int, element: str) -> Column:
+    """An aggregate array of ``size`` sums of the SQL ``element``, where ``{i}`` is the index."""
+    return F.expr(f"array({', '.join(f'sum({element.format(i=i)})' for i in range(size))})")

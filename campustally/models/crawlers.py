@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campustally.functions.times import period_number
+from campustally.operators.ranking import count_by
 from campustally.plans.provinces import read_hits, with_province
 from campustally.sources.scratch import materialize
 
@@ -87,8 +88,13 @@ def _learn_score(clients: DataFrame) -> Column:
 
 
 def province_crawler_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each province's hits by people and by crawlers, to show how far crawlers inflate it."""
-    clients = with_province(crawler_detection(spark, data_dir), data_dir)
+    """Each province's hits by people and by crawlers, to show how far crawlers inflate it.
+
+    The two add up to ``province_count``. An address without any timed hit counts as a person's.
+    """
+    verdicts = crawler_detection(spark, data_dir).select("ip_num", "is_crawler")
+    hits = count_by(read_hits(spark, data_dir), "ip_num")
+    clients = with_province(hits.join(verdicts, "ip_num", "left"), data_dir)
     return clients.groupBy("province").agg(
         F.expr("sum(IF(is_crawler, 0, n)) AS human_hits"),
         F.expr("sum(IF(is_crawler, n, 0)) AS crawler_hits"),

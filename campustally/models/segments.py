@@ -12,10 +12,6 @@ from campustally.records.access_log import requests
 from campustally.sources.scratch import materialize
 from campustally.sources.tables import read_table
 
-# Segment centres are dense and go to every executor, so their length needs a bound. If there are
-# more subjects than this, the rarest share the last dimension.
-_MAX_DIMENSIONS = 100_000
-
 
 def visitor_segments(
     spark: SparkSession, data_dir: str, segments: int = 6, attempts: int = 2, seed: int = 0
@@ -40,15 +36,8 @@ def subject_profiles(log: DataFrame) -> DataFrame:
     """Each visitor's requests ``n``, and as ``features`` the share of them in every subject."""
     counts = materialize(count_by(log, "visitor", "subject"), "subject-counts").rows
     by_audience = with_place(count_by(counts, "subject"), [F.desc("n"), "subject"])
-    dimension = (F.least("place", F.lit(_MAX_DIMENSIONS)) - 1).alias("dimension")
-    subjects = materialize(by_audience.select("subject", dimension), "subjects")
-    mix = collect_sparse_vector("dimension", "n", min(subjects.count, _MAX_DIMENSIONS))
-    visitors = (
-        counts.join(subjects.for_join(), "subject")
-        .repartition("visitor")
-        .groupBy("visitor", "dimension")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("visitor")
-        .agg(F.sum("n").alias("n"), mix.alias("mix"))
-    )
+    subjects = materialize(by_audience.selectExpr("subject", "place - 1 AS dimension"), "subjects")
+    mix = collect_sparse_vector("dimension", "n", subjects.count)
+    placed = counts.join(subjects.for_join(), "subject").repartition("visitor")
+    visitors = placed.groupBy("visitor").agg(F.sum("n").alias("n"), mix.alias("mix"))
     return Normalizer(p=1.0, inputCol="mix", outputCol="features").transform(visitors).drop("mix")

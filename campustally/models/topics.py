@@ -1,110 +1,186 @@
-"""The topics of the text corpus, by latent Dirichlet allocation over each file's word counts."""
+"""The topics of the text corpus, by probabilistic latent semantic analysis (Hofmann, 1999).
+
+The model is a table with a row per term, so neither files nor terms are limited in number. Each
+step of expectation maximisation joins it to the counts, finds the topic mix of every *bag* of
+counts, and adds up the terms' expected counts per topic. A bag is a file or, for a file of many
+terms, an even share of them.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campustally.functions.vectors import collect_sparse_vector
-from campustally.operators.ordering import with_place
-from campustally.operators.ranking import count_by
+from campustally.functions.vectors import array_sums
+from campustally.models.topic_start import first_mixes
+from campustally.operators.ranking import count_by, top_n, with_group_total
 from campustally.records.formats import word_occurrences
+from campustally.sources.folders import Folder, OwnFolder
 from campustally.sources.scratch import Materialized, materialize
-from campustally.sources.sizes import shuffle_partitions
-from campustally.sources.tables import local_table, read_table
+from campustally.sources.tables import read_table
 
 _PUNCTUATION = ".,;:!?\"'()[]"
-# The model is a dense topics-by-terms matrix that goes to every executor, so it needs a bound.
-_MAX_TERMS = 50_000
 # A term in more than this share of the files says nothing about topics.
 _MAX_FILE_SHARE = 0.5
-# An iteration learns from this many files, or more if it takes more to get through them all.
-_FILES_PER_ITERATION = 1000
+_TERMS_PER_BAG = 512
+_MIX_STEPS = 10
+# Every topic gets this part of a term's mean count, so that a term can still change its topic.
+_SMOOTHING = 1e-3
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """Topics over ``terms``, learned from the files' ``bags``. No terms means no ``lda``."""
+    """Each ``file_name`` with its ``mix``, and each ``term`` with its ``counts`` per topic."""
 
+    files: DataFrame
     terms: DataFrame
-    bags: DataFrame
-    lda: LDAModel | None
 
     @classmethod
-    def fit(cls, lines: DataFrame, topics: int, iterations: int, seed: int) -> TopicModel:
-        """A term is a word in lower case, without outer punctuation."""
-        term = F.lower(F.btrim("word", F.lit(_PUNCTUATION))).alias("term")
-        counts = count_by(word_occurrences(lines, "file_name"), "file_name", term)
-        counts = materialize(counts, "term-counts").rows
-        terms = _telling_terms(counts)
-        bag = collect_sparse_vector("index", "n", terms.count).alias("features")
-        # Bags are small but slow to fit, so Spark must not merge their partitions.
-        tasks = shuffle_partitions(lines.sparkSession)
-        by_file = counts.join(terms.for_join(), "term").repartition(tasks, "file_name")
-        bags = materialize(by_file.groupBy("file_name").agg(bag), "bags")
-        if bags.count == 0:
-            return cls(terms.rows, bags.rows, None)
-        share = min(1.0, max(_FILES_PER_ITERATION / bags.count, 1 / iterations))
-        lda = LDA(k=topics, maxIter=iterations, seed=seed, learningOffset=1, subsamplingRate=share)
-        return cls(terms.rows, bags.rows, lda.fit(bags.rows))
-
-    def mixes(self) -> DataFrame:
-        """The ``mix`` of topics of each ``file_name`` that has a term."""
-        if self.lda is None:
-            return local_table(self.bags.sparkSession, [], "file_name string, mix array<double>")
-        mix = vector_to_array(F.col("topicDistribution")).alias("mix")
-        return self.lda.transform(self.bags).select("file_name", mix)
-
-    def top_terms(self, limit: int) -> DataFrame:
-        if self.lda is None:
-            schema = "topic int, rank int, term string, weight double"
-            return local_table(self.bags.sparkSession, [], schema)
-        return (
-            self.lda.describeTopics(limit)
-            .selectExpr("*", "posexplode(termIndices) AS (i, index)")
-            .join(self.terms, "index")
-            .selectExpr("topic", "i + 1 AS rank", "term", "termWeights[i] AS weight")
-        )
-
+    def fit(cls, lines: DataFrame, topics: int, tolerance: float, seed: int) -> TopicModel:
+        """Learn ``topics`` topics, or fewer if the text clearly has fewer themes.
+
+        A term is a word in lower case, without outer punctuation. The fit has settled when a step
+        raises the log likelihood by less than ``tolerance`` per word.
+        """
+        if topics < 1 or tolerance <= 0:
+            raise ValueError("the number of topics and the tolerance must be positive")
+        counts = _telling_counts(lines)
+        if counts.isEmpty():
+            no_bags = counts.selectExpr("file_name", "n AS words", "array(1D) AS mix")
+            no_terms = counts.selectExpr("term", "array(1D) AS counts")
+            return cls(_file_mixes(lines, no_bags, 1), no_terms)
+        start, size = first_mixes(counts, topics, seed)
+        guessed = counts.join(start.for_join(), "file_name").groupBy("term")
+        terms = materialize(guessed.agg(array_sums(size, "n * mix[{i}]").alias("counts")), "topics")
+        likelihood = -np.inf
+        while True:
+            with _explain(counts, terms, size) as bags:
+                terms = terms.replaced_by(_expected_counts(bags.rows, size))
+                (reached,) = bags.rows.selectExpr("sum(log_likelihood) / sum(words)").first()
+                if reached - likelihood < tolerance:
+                    files = materialize(_file_mixes(lines, bags.rows, size), "mixes")
+                    return cls(files.rows, terms.rows)
+                likelihood = reached
 
-def _telling_terms(counts: DataFrame) -> Materialized:
-    """An ``index`` for the most widespread terms that are neither in one file only nor in most."""
-    files = counts.select("file_name").distinct().count()
-    spread = count_by(counts.where("term <> ''"), "term")
-    telling = spread.where(F.col("n").between(2, max(2, _MAX_FILE_SHARE * files)))
-    placed = with_place(telling, [F.desc("n"), "term"]).where(F.col("place") <= _MAX_TERMS)
-    return materialize(placed.selectExpr("term", "place - 1 AS index"), "terms")
+    @classmethod
+    def kept_in(cls, spark: SparkSession, folder: str, fit: Callable[[], TopicModel]) -> TopicModel:
+        """The model stored in ``folder``. If there is none yet, ``fit`` makes it."""
+        home = Folder(spark, folder)
+        if "current" not in home.names():
+            model, tables = fit(), OwnFolder(spark, folder, "fit")
+            model.files.write.parquet(f"{tables.path}/files")
+            model.terms.write.parquet(f"{tables.path}/terms")
+            home.publish_text("current", tables.name)
+        path = f"{folder}/{home.read_text('current')}"
+        return cls(spark.read.parquet(f"{path}/files"), spark.read.parquet(f"{path}/terms"))
 
 
 def file_topics(
-    spark: SparkSession, data_dir: str, topics: int = 12, iterations: int = 10, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    model_folder: str | None = None,
+    topics: int = 12,
+    tolerance: float = 0.02,
+    seed: int = 0,
 ) -> DataFrame:
-    """Each file's ``mix`` of topics, which sums to 1, and its ``main_topic``.
+    """Each file's ``mix`` of up to ``topics`` topics, which sums to 1, and its ``main_topic``.
 
-    A file without any telling term gets an even mix and no main topic.
+    A file without any telling term gets an even mix and no main topic. The model is read from
+    ``model_folder``, or fitted and stored there. A fit depends only on the data and the options.
     """
-    lines = read_table(spark, data_dir, "text_lines")
-    mixes = TopicModel.fit(lines, topics, iterations, seed).mixes()
-    files = lines.select("file_name").distinct()
-    return files.join(mixes, "file_name", "left").selectExpr(
-        "file_name",
-        "int(array_position(mix, array_max(mix)) - 1) AS main_topic",
-        f"coalesce(mix, array_repeat(1D / {topics}, {topics})) AS mix",
-    )
+    files = _model(spark, data_dir, model_folder, topics, tolerance, seed).files
+    main_topic = "IF(words > 0, int(array_position(mix, array_max(mix)) - 1), NULL) AS main_topic"
+    return files.selectExpr("file_name", main_topic, "mix")
 
 
 def topic_terms(
     spark: SparkSession,
     data_dir: str,
+    model_folder: str | None = None,
     topics: int = 12,
-    iterations: int = 10,
+    tolerance: float = 0.02,
     seed: int = 0,
     limit: int = 10,
 ) -> DataFrame:
-    """The terms that weigh most in each topic, by which a reader can name it."""
-    lines = read_table(spark, data_dir, "text_lines")
-    return TopicModel.fit(lines, topics, iterations, seed).top_terms(limit)
+    """The terms that weigh most in each topic of ``file_topics``, by which a reader can name it.
+
+    Give both the same ``model_folder`` to fit the model only once.
+    """
+    terms = _model(spark, data_dir, model_folder, topics, tolerance, seed).terms
+    counts = terms.selectExpr("term", "posexplode(counts) AS (topic, n)")
+    best = top_n(counts, ["topic"], [F.round("n", 6).desc(), "term"], limit)
+    weighted = with_group_total(best, counts, ["topic"])
+    return weighted.selectExpr("topic", "rank", "term", "n / total AS weight")
+
+
+def _model(spark: SparkSession, data_dir: str, folder: str | None, *options: float) -> TopicModel:
+    def fit() -> TopicModel:
+        return TopicModel.fit(read_table(spark, data_dir, "text_lines"), *options)
+
+    return TopicModel.kept_in(spark, folder, fit) if folder else fit()
+
+
+def _telling_counts(lines: DataFrame) -> DataFrame:
+    """``file_name, bag, term, n`` for the terms that are neither in one file only nor in most."""
+    term = F.lower(F.btrim("word", F.lit(_PUNCTUATION))).alias("term")
+    occurrences = word_occurrences(lines, "file_name")
+    with materialize(count_by(occurrences, "file_name", term), "term-counts") as counts:
+        bags = F.ceil(F.count("*") / _TERMS_PER_BAG).alias("bags")
+        files = materialize(counts.rows.groupBy("file_name").agg(bags), "files")
+        spread = count_by(counts.rows.where("term <> ''"), "term")
+        telling = spread.where(F.col("n").between(2, max(2, _MAX_FILE_SHARE * files.count)))
+        kept = (
+            counts.rows.join(materialize(telling, "terms").for_join(), "term", "semi")
+            .join(files.for_join(), "file_name")
+            .selectExpr("file_name", "pmod(xxhash64(term), bags) AS bag", "term", "n")
+        )
+        return materialize(kept, "telling-counts").rows
+
+
+def _explain(counts: DataFrame, terms: Materialized, size: int) -> Materialized:
+    """For each bag: its ``mix``, and the ``expected`` count of each of its ``terms`` per topic."""
+    totals = np.maximum(terms.rows.agg(array_sums(size, "counts[{i}]")).first()[0], 1.0)
+
+    # A nested function travels with the task, so executors do not need this package installed.
+    def explain(bag: pa.Table) -> pa.Table:
+        n = bag["n"].to_numpy()
+        seen = bag["counts"].combine_chunks().flatten().to_numpy().reshape(-1, size)
+        chances = seen / totals + _SMOOTHING * seen.sum(axis=1, keepdims=True) / totals.sum()
+        mix = np.full(size, 1 / size)
+        for _ in range(_MIX_STEPS):
+            mix *= n / (chances @ mix) @ chances / n.sum()
+        explained = {
+            "file_name": bag["file_name"][:1],
+            "words": [n.sum()],
+            "log_likelihood": [n @ np.log(chances @ mix)],
+            "mix": [mix],
+            "terms": [bag["term"].to_pylist()],
+            "expected": [(chances * mix * (n / (chances @ mix))[:, None]).ravel()],
+        }
+        return pa.table(explained)
+
+    schema = (
+        "file_name string, words long, log_likelihood double, mix array<double>, "
+        "terms array<string>, expected array<double>"
+    )
+    bags = counts.join(terms.for_join(), "term").groupBy("file_name", "bag")
+    return materialize(bags.applyInArrow(explain, schema), "bags")
+
+
+def _expected_counts(bags: DataFrame, size: int) -> DataFrame:
+    entries = bags.selectExpr("expected", "posexplode(terms) AS (number, term)")
+    counts = array_sums(size, f"expected[number * {size} + {{i}}]")
+    return entries.groupBy("term").agg(counts.alias("counts"))
+
+
+def _file_mixes(lines: DataFrame, bags: DataFrame, size: int) -> DataFrame:
+    weighted = array_sums(size, "mix[{i}] * words")
+    files = bags.groupBy("file_name").agg(F.sum("words").alias("words"), weighted.alias("mix"))
+    mix = f"coalesce(transform(mix, n -> n / words), array_repeat(1D / {size}, {size})) AS mix"
+    every = lines.select("file_name").distinct().join(files, "file_name", "left")
+    return every.selectExpr("file_name", "zeroifnull(words) AS words", mix)

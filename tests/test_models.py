@@ -12,8 +12,9 @@ from campustally.models.crawlers import crawler_detection, province_crawler_shar
 from campustally.models.exam_scores import exam_score_prediction
 from campustally.models.province_guess import uncovered_address_province_guess
 from campustally.models.recommendations import recommend_pages, teacher_recommendations
-from campustally.models.segments import visitor_segments
+from campustally.models.segments import subject_profiles, visitor_segments
 from campustally.models.topics import file_topics, topic_terms
+from campustally.plans.provinces import province_count
 from campustally.plans.provinces_sql import HIT_PROVINCES
 from campustally.records.records_sql import HITS
 from campustally.sources.tables import local_table, table_path
@@ -87,6 +88,12 @@ def test_segments_are_tight_and_settled(spark, medium_dir):
     assert own.sum() <= 0.75 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_every_subject_has_its_own_place_in_a_profile(spark):
+    log = spark.range(120_000).selectExpr("string(id % 100) AS visitor", "string(id) AS subject")
+    profiles = [row.features for row in subject_profiles(log).collect()]
+    assert len({index for profile in profiles for index in profile.indices}) == 120_000
+
+
 def test_predicted_scores_beat_the_mean(spark, medium_dir):
     sql = """SELECT avg(score) FILTER (taken_at < '2025-03-24' AND score BETWEEN 0 AND 100),
         count(*) FILTER (taken_at >= '2025-03-24') FROM course_scores"""
@@ -148,6 +155,14 @@ def test_crawlers_posing_as_browsers_are_found(spark, tmp_path):
     expected = [(None, human, 0, 0), ("bots", 0, len(lines) - human, 8)]
     assert_same_rows(province_crawler_shares(spark, data_dir), expected)
 
+    untimed = access_rows([log_line("never", "0.0.0.1"), log_line("never", "0.0.0.99")], 10**6)
+    resent = access_rows(lines)[0], access_rows(lines)[-1]
+    write_tables(tmp_path, access_log=[*untimed, *resent])
+    shares = province_crawler_shares(spark, data_dir)
+    assert_same_rows(shares, [(None, human + 1, 0, 0), ("bots", 1, len(lines) - human + 2, 8)])
+    totals = shares.selectExpr("province", "human_hits + crawler_hits")
+    assert_same_rows(totals, rows_of(province_count(spark, data_dir)))
+
 
 def test_files_on_one_theme_share_a_topic(spark, tmp_path):
     chance, rows = random.Random(7), [(0, "blank", NOON, None)]
@@ -163,3 +178,30 @@ def test_files_on_one_theme_share_a_topic(spark, tmp_path):
     assert set(main.values()) == {0, 1, 2}
     themes = topic_terms(spark, data_dir, topics=3).selectExpr("topic", "left(term, 6)")
     assert_same_rows(themes, [(main[str(theme)], f"theme{theme}") for theme in range(3)] * 10)
+
+
+def test_a_theme_of_only_the_rarest_terms_is_found_and_both_reports_share_the_fit(spark, tmp_path):
+    # Made-up files: two themes of 26,000 terms in six files each, and one of terms in two.
+    chance, words = random.Random(9), defaultdict(list)
+    themes = {"a": (range(500), 26_000, 6), "b": (range(500, 1000), 26_000, 6)}
+    for theme, (files, terms, spread) in (themes | {"c": (range(1000, 1040), 4000, 2)}).items():
+        for term in range(terms):
+            for file in chance.sample(files, spread):
+                words[f"{theme}{file}"].append(f"{theme}{term}")
+    rows = [(number, file, NOON, " ".join(words[file])) for number, file in enumerate(words)]
+    data_dir, folder = write_tables(tmp_path, text_lines=rows), str(tmp_path / "model")
+
+    files = file_topics(spark, data_dir, folder, topics=3)
+    found = rows_of(files.selectExpr("main_topic", "left(file_name, 1)").distinct())
+    assert sorted(topic for topic, _ in found) == [0, 1, 2] and files.count() == 1040
+    terms = topic_terms(spark, "the data is not read again", folder)
+    assert_same_rows(terms.selectExpr("topic", "left(term, 1)"), found * 10)
+
+
+def test_topics_are_distinct_and_do_not_depend_on_partitioning(spark, medium_dir, configure):
+    files = rows_of(file_topics(spark, medium_dir).drop("mix"))
+    configure({"spark.sql.shuffle.partitions": "7"})
+    assert_same_rows(file_topics(spark, medium_dir).drop("mix"), files)
+    terms = rows_of(topic_terms(spark, medium_dir, limit=3).select("topic", "term"))
+    assert {topic for topic, _ in terms} == {topic for _, topic in files}
+    assert len({term for _, term in terms}) == len(terms) >= 3 * 6
