@@ -3,20 +3,28 @@
 Counting the pairs of a group takes quadratic time, so groups are treated by size:
 
 * Ordinary groups are counted pair by pair, in blocks of bounded size spread over all tasks.
-* Giant groups, such as a crawler that saw every page, are not paired. Each item gets a bit mask
-  of the giants it is in, and two items share as many giants as their masks share bits. Items with
-  equal masks are interchangeable but for their order, so only the first few of each mask can be
-  anyone's companion on the strength of giants alone, and only those are compared.
+* Giant groups, such as crawlers that saw every page, are not paired, however many there are. Each
+  item gets a sparse bit mask of the giants it is in, and two items share as many giants as their
+  masks share bits. Items with equal masks are interchangeable but for their order, so only the
+  first few of each mask can be anyone's companion on the strength of giants alone, and only those
+  are compared.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campustally.operators.ordering import with_place
 from campustally.operators.ranking import count_by, top_n
 from campustally.sources.scratch import Materialized, materialize
 from campustally.sources.sizes import shuffle_partitions
 
-_MASK_BITS = 63
+# A mask lists its 64-bit words that are not zero, each with its number.
+_SHARED_BITS = """aggregate(
+    map_values(map_zip_with(
+        map_from_entries(mask), map_from_entries(other_mask), (word, a, b) -> bit_count(a & b)
+    )),
+    0, (total, bits) -> total + zeroifnull(bits)
+)"""
 
 
 def top_companions(
@@ -28,23 +36,24 @@ def top_companions(
     Ties go to the lower ``other``. The two sizes affect speed only, never the result.
     """
     large = _large_groups(members, block_size)
-    giant_rows = large.rows.where(F.col("n") > giant_size).orderBy(F.desc("n"), "group")
-    giants = [row.group for row in giant_rows.take(_MASK_BITS)] if large.count else []
-    if not giants:
+    giant_rows = large.rows.where(F.col("n") > giant_size).select("group")
+    if not large.count or giant_rows.isEmpty():
         return _best(_shared_counts(members, large, block_size), limit)
 
-    group = F.col("group")
-    is_giant = group.isin(giants)
-    numbered = members.where(is_giant).withColumn("bit", F.array_position(F.lit(giants), group))
-    masks = numbered.groupBy("item").agg(F.expr("bit_or(shiftleft(1L, int(bit) - 1)) AS mask"))
-    masks = materialize(masks, "masks")
+    giants = materialize(with_place(giant_rows, ["group"]), "giants").for_join()
+    in_giants = members.join(giants, "group")
+    words = in_giants.groupBy("item", F.expr("place div 64 AS word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(place % 64))) AS bits")
+    )
+    mask = F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("mask")
+    masks = materialize(words.groupBy("item").agg(mask), "masks")
     ordinary = (
-        _shared_counts(members.where(~is_giant), large, block_size)
+        _shared_counts(members.join(giants, "group", "anti"), large, block_size)
         .join(masks.for_join(), "item", "left")
         .join(masks.for_join(masks.rows.toDF("other", "other_mask")), "other", "left")
-        .selectExpr("item", "other", "shared + zeroifnull(bit_count(mask & other_mask)) AS shared")
+        .selectExpr("item", "other", f"shared + zeroifnull({_SHARED_BITS}) AS shared")
     )
-    by_giants = _companions_by_giants(members.where(is_giant), masks, limit, block_size)
+    by_giants = _companions_by_giants(in_giants.drop("place"), masks, limit, block_size)
     candidates = _best(ordinary, limit).drop("rank").unionByName(by_giants)
     return _best(candidates.groupBy("item", "other").agg(F.max("shared").alias("shared")), limit)
 
@@ -67,7 +76,8 @@ def _companions_by_giants(
     # What is best for the first item of a mask is, with that item, best for all that have the mask.
     heads = firsts.rows.where("rank = 1").select("mask", "item")
     offers = heads.join(_best(shared, limit), "item").select("mask", "other", "shared")
-    offers = materialize(offers.union(heads.withColumn("shared", F.bit_count("mask"))), "offers")
+    all_bits = F.expr("aggregate(mask.bits, 0, (total, bits) -> total + bit_count(bits))")
+    offers = materialize(offers.union(heads.withColumn("shared", all_bits)), "offers")
     return masks.rows.join(offers.for_join(), "mask").where("item <> other").drop("mask")
 
 

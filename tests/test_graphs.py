@@ -7,6 +7,7 @@ from itertools import pairwise, permutations
 import pytest
 from pyspark.sql import functions as F
 
+from campustally.operators import companions
 from campustally.operators.companions import top_companions
 from campustally.operators.graphs import connected_components, shortest_depths
 from campustally.operators.page_rank import page_rank
@@ -86,3 +87,23 @@ def test_a_giant_group_is_not_paired(spark):
     members = everything.union(spark.sql("VALUES ('person', 500), ('person', 900)"))
     best = top_companions(members, 2).where("item IN (0, 500)")
     assert_same_rows(best, [(0, 1, 1, 1), (0, 2, 2, 1), (500, 1, 900, 2), (500, 2, 0, 1)])
+
+
+def test_hundreds_of_giants_are_not_paired_either(spark, monkeypatch):
+    count_pairs, paired = companions._shared_counts, []
+
+    def counting(members, *more):
+        paired.append(members.groupBy("group").count().agg({"count": "max"}).first()[0])
+        return count_pairs(members, *more)
+
+    monkeypatch.setattr(companions, "_shared_counts", counting)
+    # Giant g has 20,000 items from g % 4 on.
+    giants = spark.range(200 * 20_000).selectExpr(
+        "string(id % 200) AS group", "id div 200 + id % 4 AS item"
+    )
+    members = giants.union(spark.sql("VALUES ('person', 500), ('person', 900)"))
+    best = top_companions(members, 2).where("item IN (0, 3, 500, 20001)")
+    expected = [(0, 1, 1, 50), (0, 2, 2, 50), (3, 1, 4, 200), (3, 2, 5, 200)]
+    expected += [(500, 1, 900, 201), (500, 2, 3, 200), (20001, 1, 3, 100), (20001, 2, 4, 100)]
+    assert_same_rows(best, expected)
+    assert max(paired) < 10
