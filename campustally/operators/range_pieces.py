@@ -20,21 +20,27 @@ _LAST_CELL = 255
 _PIECES_PER_BATCH = 10_000
 
 
+def cell_sql(number: str) -> str:
+    """SQL for the cell of the number line that holds ``number``."""
+    return f"greatest(0, least(shiftright({number}, {_CELL_BITS}), {_LAST_CELL}))"
+
+
+def in_cells(ranges: DataFrame) -> DataFrame:
+    """One row per range and ``_cell`` that it touches."""
+    cells = f"explode(sequence({cell_sql('start_num')}, {cell_sql('end_num')})) AS _cell"
+    return ranges.where("start_num <= end_num").selectExpr("*", cells)
+
+
 def disjoint_pieces(ranges: DataFrame, priority: str, labels: Sequence[str]) -> DataFrame:
     """The parts of each range, with its ``labels``, that no range of lower ``priority`` hides.
 
     The priority is a number that is never null. n ranges give at most 2n pieces and one per cell.
     """
-    first, last = (
-        f"greatest(0, least(shiftright({bound}, {_CELL_BITS}), {_LAST_CELL}))"
-        for bound in ("start_num", "end_num")
-    )
     cell_start = f"IF(_cell > 0, shiftleft(_cell, {_CELL_BITS}), NULL)"
     cell_end = f"IF(_cell < {_LAST_CELL}, shiftleft(_cell + 1, {_CELL_BITS}) - 1, NULL)"
     tasks = min(ranges.sparkSession.sparkContext.defaultParallelism, _LAST_CELL + 1)
     clipped = (
-        ranges.where("start_num <= end_num")
-        .selectExpr("*", f"explode(sequence({first}, {last})) AS _cell")
+        in_cells(ranges)
         .repartition(tasks, "_cell")
         .selectExpr(
             f"greatest(start_num, {cell_start}) AS start_num",

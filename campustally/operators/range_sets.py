@@ -1,13 +1,11 @@
 """What a table of closed integer ranges covers: its overlaps, its runs and its gaps."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campustally.operators.ordering import with_place
-from campustally.operators.range_pieces import disjoint_pieces
-from campustally.operators.ranges import RangeIndex, bucket_sql, range_join
+from campustally.operators.range_pieces import cell_sql, disjoint_pieces, in_cells
+from campustally.operators.ranges import range_join
 
 _MAX_LONG = 2**63 - 1
 
@@ -40,16 +38,12 @@ def ranges_starting_inside(ranges: DataFrame, key: str) -> DataFrame:
     a thousand copies of one range would make half a million pairs. Of ranges that start together,
     the one with the lower integer ``key`` is outer; ``outer`` is the one that reaches farthest.
     """
-    index = RangeIndex.of(ranges)
-    # At the coarsest level every range touches few buckets, and any two that overlap share one.
-    level = max(index.levels)
-    filed = replace(index, ranges=index.ranges.withColumn("level", F.lit(level))).filed()
-    in_order = Window.partitionBy("bucket").orderBy("start_num", key)
+    in_order = Window.partitionBy("_cell").orderBy("start_num", key)
     reach = F.struct("end_num", F.bitwise_not(key), F.struct(*ranges.columns).alias("range"))
     farthest = F.max(reach).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    with_outer = filed.withColumn("outer", farthest["range"])
-    at_start = f"bucket = {bucket_sql('start_num', level)}"
-    return with_outer.where(f"{at_start} AND `outer`.end_num >= start_num").drop("bucket")
+    with_outer = in_cells(ranges).withColumn("outer", farthest["range"])
+    at_start = f"_cell = {cell_sql('start_num')}"
+    return with_outer.where(f"{at_start} AND `outer`.end_num >= start_num").drop("_cell")
 
 
 def flatten_ranges(ranges: DataFrame, priority: str, label: str) -> DataFrame:
