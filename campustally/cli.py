@@ -8,6 +8,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from campustally.functions.geomean import register_geometric_mean
 from campustally.jobs import incremental, simple_records, teachers, warehouse
 from campustally.jobs import provinces as province_jobs
 from campustally.jobs import words as word_jobs
@@ -35,6 +36,7 @@ from campustally.plans import (
 from campustally.records.bad_lines import ACTIONS, BadLines
 from campustally.sources.jdbc import Database
 from campustally.sources.sinks import refuse_existing, write_parquet
+from campustally.sources.stored import superseded_folders
 from campustally.sources.views import query
 from campustally.streaming import appends, running_totals, traffic
 from campustally.streaming.runner import Pace
@@ -56,9 +58,11 @@ JOBS = (
     warehouse.open_parquet_folder,
     warehouse.warehouse_folder_query,
     warehouse.access_log_to_table,
+    warehouse.exam_results_reconcile,
     incremental.word_count_incremental_merge,
     incremental.province_daily_refresh,
     incremental.person_upsert,
+    superseded_folders,
     words.tokenize_lines,
     words.word_count,
     words.word_count_documents,
@@ -87,6 +91,7 @@ JOBS = (
     provinces.province_city_totals,
     provinces.top_addresses_per_province,
     provinces.province_response_geomean,
+    provinces.collector_slowness_sql,
     provinces.approx_addresses_per_province,
     provinces.approx_response_quantiles,
     visitors.visitor_home_province,
@@ -131,13 +136,15 @@ _SHOW_DEFAULT = "default: %(default)s"
 _HELP = {
     "data_dir": "the folder that holds the raw tables",
     "folder": "where the job keeps its table and progress; give the same one to go on",
+    "model_folder": "where the fitted model is kept; one that is there already is used as it is",
+    "table_folder": "the folder that holds the table's commits and data folders",
     "mode": "what to do if the target exists: overwrite, append or ignore; default: refuse",
     "rules_path": "text files of address rules, or their table if the path ends in .parquet",
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] | None = None) -> None:
+    arguments = vars(_parser(jobs or JOBS).parse_args(argv))
     job, sql, save, show = (arguments.pop(name) for name in ("job", "sql", "save", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("campustally").setLevel(logging.INFO)
@@ -146,6 +153,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         refuse_existing(spark, save, arguments.get("mode"))
     result = job(spark, **_job_arguments(arguments))
     if sql:
+        register_geometric_mean(spark)
         result = query(spark, sql, result=result)
     if save:
         write_parquet(result, save, arguments.get("mode"))
@@ -153,10 +161,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(show, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Sequence[Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="campustally")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(job.__name__, help=summary, description=description), job)

@@ -11,39 +11,52 @@ is zero, NaN if the product is negative, and else the positive root. Nulls are s
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from campustally.functions.columns import quoted
 from campustally.functions.fields import NUMBER_PATTERN
 
-# Zero times the largest magnitude is NaN if a value is NaN or infinite, as the product would be.
-# ``least`` keeps floating-point error from overflowing at the top of the double range.
+_LOG_SQL = "IF({x} = 0, double('-Infinity'), ln(abs(double({x}))))"
+# The sum of these is odd if the product is negative, and 1 only for a single negative value.
+_SIGN_SQL = "2 - int({x} < 0)"
+# Taking the largest magnitude where the mean reaches it undoes rounding, and so prevents overflow.
 _ROOT_SQL = """CASE
-    WHEN {n} = 1 THEN IF({negatives} = 1, -{largest}, {largest})
-    WHEN {smallest} = 0 THEN 0D * {largest}
-    WHEN {negatives} % 2 = 1 THEN double('NaN')
-    WHEN {smallest} = {largest} THEN {largest}
-    ELSE least(exp({mean_log}), {largest})
+    WHEN {mean_log} = double('-Infinity') THEN 0D
+    WHEN isnan({mean_log}) OR ({signs} % 2 = 1 AND {signs} > 1) THEN double('NaN')
+    ELSE IF({signs} = 1, -1, 1) * IF({mean_log} >= ln({largest}), {largest}, exp({mean_log}))
 END"""
 
 
-def geometric_mean_sql(value: str) -> str:
-    """An aggregate SQL expression for the geometric mean of the numeric expression ``value``.
-
-    It can stand wherever a built-in aggregate can::
-
-        spark.sql(f"SELECT teacher, {geometric_mean_sql('score')} FROM scores GROUP BY teacher")
-    """
+def geometric_mean(column: str) -> Column:
+    """The geometric mean of the named numeric column, for use in ``agg``."""
+    value = quoted(column)
     magnitude = f"abs(double({value}))"
-    return _ROOT_SQL.format(
-        n=f"count({value})",
-        negatives=f"count_if(({value}) < 0)",
-        smallest=f"min({magnitude})",
+    root = _ROOT_SQL.format(
+        mean_log=f"avg({_LOG_SQL.format(x=value)})",
+        signs=f"sum({_SIGN_SQL.format(x=value)})",
         largest=f"max({magnitude})",
-        mean_log=f"avg(ln({magnitude}))",
     )
+    return F.expr(root)
 
 
-def geometric_mean(column: str) -> Column:
-    """The geometric mean of the named numeric column, for use in ``agg``."""
-    return F.expr(geometric_mean_sql(f"`{column}`"))
+def register_geometric_mean(spark: SparkSession) -> None:
+    """Define ``gm`` for the session's SQL, grouped, ungrouped or over a window::
+
+        SELECT teacher, gm(avg(gm_log(score)), sum(gm_sign(score))) FROM scores GROUP BY teacher
+
+    A function defined in SQL cannot be an aggregate, and one defined in Python would gather each
+    group in one worker. So ``gm`` finishes what built-in aggregates have combined. The signs may be
+    left out if no value is negative. With ``max(abs(score))`` as a third argument, the mean of a
+    single value is exact. For text that is not all numbers, use ``text_to_number(line)``.
+    """
+    register_text_to_number(spark)
+    parameters = "mean_log DOUBLE, signs BIGINT DEFAULT 0, largest DOUBLE DEFAULT NULL"
+    root = _ROOT_SQL.format(mean_log="mean_log", signs="signs", largest="largest")
+    bodies = {
+        "gm_log(x DOUBLE)": _LOG_SQL.format(x="x"),
+        "gm_sign(x DOUBLE)": _SIGN_SQL.format(x="x"),
+        f"gm({parameters})": root,
+    }
+    for signature, body in bodies.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
 
 
 def register_text_to_number(spark: SparkSession) -> None:

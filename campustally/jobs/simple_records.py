@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from campustally.functions.geomean import geometric_mean_sql, register_text_to_number
+from campustally.functions.geomean import register_geometric_mean
 from campustally.plans.countries import COUNTRY_NAMES, OTHER_COUNTRY, with_country_label
 from campustally.records.bad_lines import SET_ASIDE, BadLines
 from campustally.records.delimited import parse_delimited
@@ -42,14 +42,14 @@ def load_delimited(
 def geometric_mean_of_files(spark: SparkSession, input_path: str) -> DataFrame:
     """Take the geometric mean of all numbers in text files, with SQL on the view ``measurements``.
 
-    Lines that are not numbers are skipped.
+    Lines that are not numbers are skipped. The session keeps the view and the function ``gm``.
     """
-    register_text_to_number(spark)
+    register_geometric_mean(spark)
     return query(
         spark,
-        f"""
-        SELECT count(value) AS n, {geometric_mean_sql("value")} AS gm
-        FROM (SELECT text_to_number(line) AS value FROM measurements)
+        """
+        SELECT count(x) AS n, gm(avg(gm_log(x)), sum(gm_sign(x)), max(abs(x))) AS gm
+        FROM (SELECT text_to_number(line) AS x FROM measurements)
         """,
         measurements=read_lines(spark, input_path),
     )

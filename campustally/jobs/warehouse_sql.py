@@ -11,3 +11,12 @@ SELECT DISTINCT line_id, request_time, request_time::DATE AS request_date, ip_nu
 FROM hits
 WHERE request_time IS NOT NULL
 """
+
+RECONCILED_RESULTS = f"""
+SELECT *, CASE
+    WHEN count(*) OVER (PARTITION BY score_id) > 1 THEN 'conflict'
+    WHEN student_id IN (SELECT student_id FROM students) THEN 'ok'
+    ELSE 'no_student'
+END AS status
+FROM (SELECT *, count(*) AS n FROM ({EXAM_RESULTS}) GROUP BY ALL)
+"""

@@ -7,7 +7,7 @@ that of the first rule that holds the address. Hits that no rule holds form the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campustally.functions.geomean import geometric_mean
+from campustally.functions.geomean import geometric_mean, register_geometric_mean
 from campustally.operators.ranges import range_join
 from campustally.operators.ranking import count_by, grand_total, most_counted, with_group_total
 from campustally.operators.sketches import distinct_estimate
@@ -15,6 +15,7 @@ from campustally.plans.ip_rules import locator, read_rules
 from campustally.records.access_log import parse_requests, requests
 from campustally.sources.scratch import materialize
 from campustally.sources.tables import read_table
+from campustally.sources.views import query
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -117,6 +118,34 @@ def province_response_geomean(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def collector_slowness_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How slow each edge server is, allowing for the provinces it serves.
+
+    ``slowness`` is the geometric mean of its response times, each divided by what is usual in the
+    hit's province, so 1 is ordinary. The session keeps the view ``timed_hits`` and ``gm``.
+    """
+    hits = with_province(read_hits(spark, data_dir, "millis").where("millis > 0"), data_dir)
+    register_geometric_mean(spark)
+    # The log is read once; the window sees one row per collector of a province.
+    return query(
+        spark,
+        """
+        WITH served AS (
+            SELECT collector, province, count(*) AS hits, sum(gm_log(millis)) AS logs
+            FROM timed_hits GROUP BY collector, province
+        ),
+        compared AS (
+            SELECT *, hits * sum(logs) OVER same / sum(hits) OVER same AS usual_logs
+            FROM served WINDOW same AS (PARTITION BY province)
+        )
+        SELECT collector, sum(hits) AS n, gm(sum(logs) / sum(hits)) AS gm_millis,
+            gm(sum(logs - usual_logs) / sum(hits)) AS slowness
+        FROM compared GROUP BY collector
+        """,
+        timed_hits=hits,
+    )
+
+
 def approx_addresses_per_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's hits and about how many addresses made them. Only sketches are shuffled."""
     hits = with_province(read_hits(spark, data_dir), data_dir)

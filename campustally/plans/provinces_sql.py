@@ -56,3 +56,13 @@ SELECT province, count(*) AS n, count(*) FILTER (millis > 0) AS timed,
     geomean(CASE WHEN millis > 0 THEN millis END) AS gm_millis
 FROM located GROUP BY province
 """
+
+COLLECTOR_SLOWNESS = f"""
+WITH {LOCATED_HITS}
+SELECT collector, count(*) AS n, geomean(millis) AS gm_millis, geomean(millis / usual) AS slowness
+FROM (
+    SELECT *, exp(avg(ln(millis)) OVER (PARTITION BY province)) AS usual
+    FROM located WHERE millis > 0
+)
+GROUP BY collector
+"""

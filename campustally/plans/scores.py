@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campustally.functions.fields import finite_or_null
-from campustally.functions.geomean import geometric_mean_sql
+from campustally.functions.geomean import register_geometric_mean
 from campustally.operators.ranking import top_n
 from campustally.plans.countries import with_country_label
 from campustally.plans.visits import teacher_visit_counts
@@ -25,10 +25,12 @@ def read_graded(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_score_geomean_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geometric mean of each student's scores as stored, zeros and absences included."""
     scores = read_table(spark, data_dir, "course_scores")
+    register_geometric_mean(spark)
     return query(
         spark,
-        f"""
-        SELECT student_id, count(score) AS n, {geometric_mean_sql("score")} AS gm
+        """
+        SELECT student_id, count(score) AS n,
+            gm(avg(gm_log(score)), sum(gm_sign(score)), max(abs(score))) AS gm
         FROM finite_scores
         GROUP BY student_id
         """,

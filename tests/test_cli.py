@@ -26,6 +26,14 @@ def test_a_result_can_be_queried_and_saved(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), [("GERMANY",), ("?",)])
 
 
+def test_sql_can_call_the_geometric_mean_by_name(spark, tmp_path):
+    numbers = write_text_files(tmp_path / "in", ["2", "8", "-1", "-9"])
+    sql = "SELECT gm(avg(gm_log(line)), sum(gm_sign(line))) m FROM measurements GROUP BY len(line)"
+    options = f"--input-path {numbers} --save {tmp_path}/out"
+    cli.main(["geometric_mean_of_files", *options.split(), "--sql", sql])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), [(4.0,), (3.0,)])
+
+
 def test_every_command_passes_its_job_the_defaults(spark, monkeypatch):
     for job in cli.JOBS:
         parameters = list(inspect.signature(job).parameters.values())[1:]

@@ -56,7 +56,10 @@ def test_filters_do_not_parse_lines_again(spark, small_dir):
     assert not re.search(r"Filter .*(split|regexp_extract)\(", plan)
 
 
-@pytest.mark.parametrize("report", [words.word_count, measurements.geometric_mean_by_file])
+@pytest.mark.parametrize(
+    "report",
+    [words.word_count, measurements.geometric_mean_by_file, scores.student_score_geomean_sql],
+)
 def test_aggregates_combine_before_one_shuffle(spark, small_dir, report):
     plan = executed_plan(report(spark, small_dir))
     assert "partial_count" in plan and plan.count("Exchange") == 1 and "line_id" not in plan
