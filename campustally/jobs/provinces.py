@@ -1,14 +1,16 @@
 """Hits per province from text files of access log lines and the address range file."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from campustally.functions.addresses import register_ip_to_long
+from campustally.jobs.steps import side_by_side
 from campustally.operators.ranges import RangeIndex
 from campustally.plans.ip_rules import locator, rule_conflicts
 from campustally.records.access_log import parse_requests
-from campustally.records.bad_lines import SET_ASIDE, BadLines
+from campustally.records.bad_lines import SET_ASIDE, SKIP, BadLines
 from campustally.records.formats import parse_ip_rules
 from campustally.sources.scratch import scratch_folder
 from campustally.sources.sinks import refuse_existing, write_json, write_parquet
@@ -20,15 +22,23 @@ logger = logging.getLogger(__name__)
 
 def read_rule_file(spark: SparkSession, path: str, bad_lines: BadLines = SET_ASIDE) -> DataFrame:
     """The rules in text files or, if ``path`` ends in ``.parquet``, a table of numbered lines."""
+    return bad_lines.screen(_parse_rule_file(spark, path))
+
+
+def _parse_rule_file(spark: SparkSession, path: str) -> DataFrame:
     is_table = path.rstrip("/").endswith(".parquet")
     lines = spark.read.parquet(path) if is_table else read_numbered_lines(spark, path)
-    return bad_lines.store(parse_ip_rules(lines))
+    return parse_ip_rules(lines)
 
 
-def read_addresses(spark: SparkSession, log_path: str, bad_lines: BadLines) -> DataFrame:
-    """One row per hit in access log files, with its address ``ip`` as written."""
-    parsed = parse_requests(read_lines(spark, log_path), "ip_num", "ip")
-    return bad_lines.store(parsed.drop("ip_num"))
+def address_views(spark: SparkSession, log_path: str, bad_lines: BadLines) -> dict[str, DataFrame]:
+    """The hits in access log files by their address ``ip`` as written.
+
+    ``ip_access`` has a row per hit and is read only if it is queried. ``ip_hits`` has a row per
+    address with its hits ``n``, so that a busy address is looked up once.
+    """
+    parsed = parse_requests(read_lines(spark, log_path), "ip_num", "ip").drop("ip_num")
+    return {"ip_access": SKIP.screen(parsed), "ip_hits": bad_lines.count(parsed, "ip")}
 
 
 def register_ip_to_province(rules: DataFrame) -> None:
@@ -54,12 +64,21 @@ def count_province_hits(
     Rules may come in any order. Where they overlap, the earliest in the file decides, and the
     overlapping rules are reported as Parquet at ``overlaps_path``, by default in scratch storage.
     """
-    rules = read_rule_file(spark, rules_path, bad_lines)
+    rule_lines = _parse_rule_file(spark, rules_path)
+    rules = SKIP.screen(rule_lines)
     overlaps_path = overlaps_path or scratch_folder(spark, "rule-overlaps").path
-    if not write_parquet(rule_conflicts(rules), overlaps_path, mode).isEmpty():
-        logger.warning("Some address rules overlap; they are listed in %s", overlaps_path)
-    parsed = parse_requests(read_lines(spark, log_path), "ip_num")
-    return bad_lines.count(locator(rules).label(parsed, "ip_num"), "province")
+    refuse_existing(spark, overlaps_path, mode)
+
+    def check_rules() -> None:
+        conflicts = rule_conflicts(bad_lines.screen(rule_lines))
+        if not write_parquet(conflicts, overlaps_path, mode).isEmpty():
+            logger.warning("Some address rules overlap; they are listed in %s", overlaps_path)
+
+    def count_hits() -> DataFrame:
+        parsed = parse_requests(read_lines(spark, log_path), "ip_num")
+        return bad_lines.count(locator(rules).label(parsed, "ip_num"), "province")
+
+    return side_by_side(spark, count_hits, check_rules)[0]
 
 
 def count_province_matches_in_sql(
@@ -68,27 +87,32 @@ def count_province_matches_in_sql(
     """Count, in SQL, the pairs of a hit and a rule that holds it, per province.
 
     Overlapping rules each count, and hits without a rule vanish. The session keeps the function
-    ``ip_to_long`` and the views ``ip_access``, ``ip_ranges`` and ``ip_range_buckets``.
+    ``ip_to_long`` and the views ``ip_access``, ``ip_hits``, ``ip_ranges`` and ``ip_range_buckets``.
     """
-    rules = bad_lines.store(parse_ip_rules(read_lines(spark, rules_path))).drop("city")
-    index = RangeIndex.of(rules)
+    rule_lines = parse_ip_rules(read_lines(spark, rules_path)).drop("city")
+
+    def index_rules() -> tuple[DataFrame, RangeIndex]:
+        rules = bad_lines.store(rule_lines)
+        return rules, RangeIndex.of(rules)
+
+    read_hits = partial(address_views, spark, log_path, bad_lines)
+    hits, (rules, index) = side_by_side(spark, read_hits, index_rules)
     register_ip_to_long(spark)
     strategy = "BROADCAST" if index.is_small else "MERGE"
     # Counting both sides first makes a busy address or a much repeated rule one row in the join.
     return query(
         spark,
         f"""
-        WITH addresses AS (SELECT ip, count(*) AS hits FROM ip_access GROUP BY ip),
-        numbers AS (SELECT ip_to_long(ip) AS ip_num, hits FROM addresses),
+        WITH numbers AS (SELECT ip_to_long(ip) AS ip_num, n AS hits FROM ip_hits),
         probes AS (SELECT *, explode({index.buckets_sql("ip_num")}) AS bucket FROM numbers),
         rules AS (SELECT *, count(*) AS copies FROM ip_range_buckets GROUP BY ALL)
         SELECT /*+ {strategy}(r) */ province, sum(hits * copies) AS n
         FROM probes p JOIN rules r ON p.bucket = r.bucket AND ip_num BETWEEN start_num AND end_num
         GROUP BY province
         """,
-        ip_access=read_addresses(spark, log_path, bad_lines),
         ip_ranges=rules,
         ip_range_buckets=index.filed(),
+        **hits,
     )
 
 
@@ -103,16 +127,13 @@ def write_province_hits_json(
     """Count the hits of every province with a SQL lookup and save them as JSON Lines.
 
     Returns what the folder then holds. The session keeps the function ``ip_to_province`` and the
-    view ``ip_access``.
+    views ``ip_access`` and ``ip_hits``.
     """
     refuse_existing(spark, output_path, mode)
-    register_ip_to_province(read_rule_file(spark, rules_path, bad_lines))
-    counts = query(
+    hits, _ = side_by_side(
         spark,
-        """
-        WITH addresses AS (SELECT ip, count(*) AS hits FROM ip_access GROUP BY ip)
-        SELECT ip_to_province(ip) AS province, sum(hits) AS n FROM addresses GROUP BY province
-        """,
-        ip_access=read_addresses(spark, log_path, bad_lines),
+        lambda: address_views(spark, log_path, bad_lines),
+        lambda: register_ip_to_province(read_rule_file(spark, rules_path, bad_lines)),
     )
-    return write_json(counts, output_path, mode)
+    sql = "SELECT ip_to_province(ip) AS province, sum(n) AS n FROM ip_hits GROUP BY province"
+    return write_json(query(spark, sql, **hits), output_path, mode)

@@ -10,7 +10,8 @@ from campustally.plans.visits import LISTED_SUBJECTS, rank_teachers
 from campustally.records.bad_lines import SET_ASIDE, BadLines
 from campustally.records.formats import parse_visits
 from campustally.sources.folders import OwnFolder
-from campustally.sources.sinks import refuse_existing, write_parquet, write_text_by_key
+from campustally.sources.scratch import materialize
+from campustally.sources.sinks import refuse_existing, write_text_by_key
 from campustally.sources.text import read_lines
 
 
@@ -26,12 +27,13 @@ def write_top_teachers(
     """Find every subject's most visited teachers and write one text file per subject.
 
     Lines read ``(subject,(teacher,n))``, best first. The visit counts of all teachers are kept in
-    a new Parquet folder under ``checkpoint_path``, and the returned ranking reads from there.
+    a new Parquet folder under ``checkpoint_path``, as the rows without a ``problem``.
     """
     refuse_existing(spark, output_path, mode)
-    counts = bad_lines.count(parse_visits(read_lines(spark, input_path)), "subject", "teacher")
-    kept = write_parquet(counts, OwnFolder(spark, checkpoint_path, "visit-counts").path)
-    ranking = rank_teachers(kept, limit)
+    visits = parse_visits(read_lines(spark, input_path))
+    kept = OwnFolder(spark, checkpoint_path, "visit-counts").path
+    counts = bad_lines.count(visits, "subject", "teacher", path=kept)
+    ranking = materialize(rank_teachers(counts, limit), "ranking").rows
     line = tuple_text("subject", tuple_text("teacher", "n"))
     write_text_by_key(ranking, line, "subject", "rank", output_path, mode)
     return ranking

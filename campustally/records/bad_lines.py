@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import threading
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +13,12 @@ from pyspark.sql import functions as F
 from campustally.functions.columns import settled
 from campustally.operators.ranking import count_by
 from campustally.sources.scratch import materialize, scratch_folder
+from campustally.sources.sinks import write_parquet
 
 ACTIONS = ("set_aside", "skip", "fail")
 
+_APPENDING = threading.Lock()
+
 logger = logging.getLogger(__name__)
 
 
@@ -54,19 +59,29 @@ class BadLines:
             return materialize(self.screen(parsed), "parsed").rows
         return self.screen(materialize(_without_good_lines(parsed), "parsed").rows)
 
-    def count(self, parsed: DataFrame, *keys: str) -> DataFrame:
-        """Count the good rows by ``keys``, reading the input once even to set lines aside."""
-        if self.action != "set_aside":
+    def count(self, parsed: DataFrame, *keys: str, path: str | None = None) -> DataFrame:
+        """Count the good rows by ``keys``, reading the input once even to set lines aside.
+
+        With a ``path`` the counts are kept there as Parquet. Their ``problem`` is null; rows that
+        have one count the malformed lines.
+        """
+        if self.action != "set_aside" and not path:
             return count_by(self.screen(parsed), *keys)
+        if self.action != "set_aside":
+            no_text = F.lit(None).cast("string")
+            parsed = self.screen(parsed).withColumns({"problem": no_text, "line": no_text})
         tallies = count_by(_without_good_lines(parsed), *keys, "problem", "line")
-        tallies = materialize(tallies, "tallies").rows
-        self._set_aside(tallies, copies=F.sum("n"))
+        tallies = write_parquet(tallies, path) if path else materialize(tallies, "tallies").rows
+        if self.action == "set_aside":
+            self._set_aside(tallies, copies=F.sum("n"))
         return SKIP.screen(tallies)
 
     def _set_aside(self, parsed: DataFrame, copies: Column) -> None:
         folder = self.folder or scratch_folder(parsed.sparkSession, "malformed").path
         malformed = parsed.where("problem IS NOT NULL").groupBy("problem", "line")
-        malformed.agg(copies.alias("n")).write.parquet(folder, mode="append")
+        # Two jobs that append to one folder at the same time would delete each other's drafts.
+        with _APPENDING if self.folder else nullcontext():
+            malformed.agg(copies.alias("n")).write.parquet(folder, mode="append")
         logger.info("Malformed lines are set aside in %s", folder)
 
 

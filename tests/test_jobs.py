@@ -10,7 +10,7 @@ from campustally.plans.persons import load_persons
 from campustally.plans.visits import visit_reports_from_shared_counts
 from campustally.records.bad_lines import FAIL, BadLines
 from campustally.sources.tables import read_table
-from tests.building import access_rows, log_line, rule, url, write_tables, write_text_files
+from tests.building import NOON, access_rows, log_line, rule, url, write_tables, write_text_files
 from tests.comparing import assert_same_rows, rows_of
 
 TEXT = (["a  A (x,1)", ""], ["a ,) 中 " + "w" * 40_000, "  "])
@@ -72,7 +72,7 @@ def test_every_subject_gets_one_file_best_first(spark, visits_path, tmp_path):
     files = sorted(file.read_text() for file in out.glob("subject=*/part-*"))
     assert len(files) == 6 and {f"({s},(x,1))\n" for s in ODD_SUBJECTS} <= set(files)
     assert ranking.count() == 8
-    assert spark.read.parquet(f"{kept}/*").count() == len(set(PAGES))
+    assert spark.read.parquet(f"{kept}/*").where("problem IS NULL").count() == len(set(PAGES))
     with pytest.raises(FileExistsError):
         teachers.write_top_teachers(spark, visits_path, str(kept), str(out))
 
@@ -177,6 +177,29 @@ def test_access_log_table_is_by_day_and_quarantines_the_rest(spark, tmp_path):
         warehouse.access_log_to_table(spark, data_dir, "hits")
 
 
+def test_only_sound_exam_results_are_published(spark, tmp_path):
+    def result(score_id, student_id, score=50.0):
+        return score_id, student_id, "java", None, 1.0, score, NOON
+
+    results = [result(1, 7), result(1, 7), result(2, 7), result(2, 7, 60.0), result(3, 8)]
+    student = (7, "Made Up", None, None, None, None, NOON, None)
+    data_dir = write_tables(tmp_path, course_scores=[*results, result(4, None)], students=[student])
+    quarantine, verdict = str(tmp_path / "quarantine"), ("score_id", "n", "status")
+    assert warehouse.exam_results_reconcile(spark, data_dir, "sound", quarantine).count() == 5
+    assert_same_rows(spark.table("sound").select(*verdict), [(1, 2, "ok")])
+    faulty = [(2, 1, "conflict"), (2, 1, "conflict"), (3, 1, "no_student"), (4, 1, "no_student")]
+    assert_same_rows(spark.read.parquet(quarantine).select(*verdict), faulty)
+    with pytest.raises(FileExistsError):
+        warehouse.exam_results_reconcile(spark, data_dir, "sound")
+
+
+def test_only_a_row_per_address_is_stored_for_the_sql_jobs(spark, tmp_path):
+    log = write_text_files(tmp_path / "log", [log_line()] * 50)
+    views = provinces.address_views(spark, log, BadLines())
+    assert spark.read.parquet(*views["ip_hits"].inputFiles()).count() == 1
+    assert all(log in file for file in views["ip_access"].inputFiles())
+
+
 def test_shared_reports_read_only_the_kept_counts(spark, small_dir, tmp_path):
     reports = visit_reports_from_shared_counts(spark, small_dir, str(tmp_path / "counts"))
     assert reports.inputFiles() and all(str(tmp_path) in file for file in reports.inputFiles())
