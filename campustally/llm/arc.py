@@ -66,11 +66,9 @@ class ArcReader:
             if describes_file:
                 pattern = _HEADER_LINES.get(content[:1], pattern)
                 match = pattern.fullmatch(line) or match
-            fields = {name: text.decode(errors="replace") for name, text in match.groupdict().items()}
-            url, ip, stamp, kind, length = map(fields.pop, ("url", "ip", "date", "type", "length"))
-            date = _instant(stamp) or date
-            details = {name: value for name, value in fields.items() if value != "-"}
-            yield ArcRecord(offset, url, ip, date, kind, details, content, len(content) < int(length))
+            record = _record(match, offset, content, date)
+            yield record
+            date = record.date
             offset += len(line) + len(content)
 
     def _read(self, length: int) -> bytes:
@@ -82,6 +80,14 @@ class ArcReader:
         return b"".join(parts)
 
 
+def _record(header: re.Match, offset: int, content: bytes, last_date: datetime) -> ArcRecord:
+    fields = {name: text.decode(errors="replace") for name, text in header.groupdict().items()}
+    url, ip, stamp, kind, length = map(fields.pop, ("url", "ip", "date", "type", "length"))
+    details = {name: value for name, value in fields.items() if value != "-"}
+    date, is_truncated = _instant(stamp) or last_date, len(content) < int(length)
+    return ArcRecord(offset, url, ip, date, kind, details, content, is_truncated)
+
+
 def _instant(stamp: str) -> datetime | None:
     try:
         return datetime.fromisoformat(f"{stamp[:8]}T{stamp[8:14]:0<6}Z")

@@ -62,7 +62,8 @@ def convert_arc_to_warc(
     reference = F.struct("record_id", "url", "date").alias("reference")
     rank = precedence.isNull().alias("unranked"), precedence.alias("rank"), "file", "offset"
     with store(found.select("digest", F.struct(*rank, reference).alias("own")), "digests") as every:
-        groups = every.rows.groupBy("digest").agg(F.min("own").alias("first"), F.count("*").alias("n"))
+        first = F.min("own").alias("first")
+        groups = every.rows.groupBy("digest").agg(first, F.count("*").alias("n"))
         with store(groups.where("n > 1"), "originals") as originals:
             copies = every.rows.join(originals.for_join(), "digest").where("NOT own <=> first")
             revisit = F.struct("own.offset", "first.reference")

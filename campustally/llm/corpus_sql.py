@@ -15,7 +15,9 @@ def _windows(size: int) -> str:
 windows AS (
     SELECT doc_id, place, string_agg(word, ' ') OVER onward AS run
     FROM words
-    WINDOW onward AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND {size - 1} FOLLOWING)
+    WINDOW onward AS (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {size - 1} FOLLOWING
+    )
     QUALIFY count(*) OVER onward = {size}
 )"""
 

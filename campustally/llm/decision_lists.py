@@ -96,7 +96,9 @@ def _grow(table: Table, target: np.ndarray) -> list[Condition]:
     return conditions
 
 
-def _best_splits(name: str, values: np.ndarray, target: np.ndarray) -> list[tuple[float, Condition]]:
+def _best_splits(
+    name: str, values: np.ndarray, target: np.ndarray
+) -> list[tuple[float, Condition]]:
     """The gain and condition of the best threshold in each direction."""
     order = np.argsort(values)
     values, found = values[order], np.cumsum(target[order])

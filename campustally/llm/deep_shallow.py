@@ -66,7 +66,8 @@ def _multikey_quicksort(
         deep_sizes.append(sizes[deep])
         leaving = np.repeat(done, sizes)
         order[ranges(places[done], sizes[done])] = suffixes[leaving]
-        suffixes, places, known, sizes = suffixes[~leaving], places[~done], known[~done], sizes[~done]
+        suffixes = suffixes[~leaving]
+        places, known, sizes = places[~done], known[~done], sizes[~done]
     return np.concatenate(deep_places), np.concatenate(deep_sizes)
 
 
@@ -79,7 +80,12 @@ class _BlindTries:
     """
 
     def __init__(
-        self, data: np.ndarray, keys: np.ndarray, suffixes: np.ndarray, sizes: np.ndarray, depth: int
+        self,
+        data: np.ndarray,
+        keys: np.ndarray,
+        suffixes: np.ndarray,
+        sizes: np.ndarray,
+        depth: int,
     ):
         self._data, self._keys, self._suffixes = data, keys, suffixes
         self._count, self._all_bits = len(suffixes), 8 * depth
@@ -137,9 +143,11 @@ class _BlindTries:
     def _read_bit(self, members: np.ndarray, bit: np.ndarray) -> np.ndarray:
         return self._data[self._suffixes[members] + (bit >> 3)] >> (7 - (bit & 7)) & 1
 
+    def _all_keys(self, members: np.ndarray) -> np.ndarray:
+        return self._keys[self._suffixes[members, None] + self._key_offsets]
+
     def _first_difference(self, members: np.ndarray, others: np.ndarray) -> np.ndarray:
-        ours, theirs = (self._suffixes[side, None] + self._key_offsets for side in (members, others))
-        different = self._keys[ours] ^ self._keys[theirs]
+        different = self._all_keys(members) ^ self._all_keys(others)
         column = (different != 0).argmax(axis=1)
         bits = different[np.arange(len(members)), column]
         for shift in (1, 2, 4, 8, 16, 32):

@@ -34,7 +34,7 @@ def open_file(address: str) -> pa.NativeFile:
 def publishing(address: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name, and give it its own only once it is complete.
 
-    A task that is lost leaves nothing that readers see, and one that is run again replaces its file.
+    A lost task leaves nothing that readers see, and one that is run again replaces its file.
     """
     file_system, path = _locate(address)
     draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"

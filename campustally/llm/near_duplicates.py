@@ -24,6 +24,7 @@ from campustally.llm.probminhash import (
 from campustally.llm.tasks import Columns, map_slices, store, unused_name
 from campustally.llm.texts import TextBatch, ordering_id, text_bytes
 from campustally.operators.graphs import connected_components
+from campustally.operators.ranking import count_by
 from campustally.sources.scratch import Materialized
 
 _ROUNDING = 1e-9
@@ -73,7 +74,7 @@ def _digest() -> Column:
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> Materialized:
-    """Each distinct text's ``digest``, least ``id``, ``class_id`` and whether it leads its class."""
+    """Each distinct text's ``digest``, least ``id``, ``class_id`` and whether it ``is_first``."""
     texts = docs.select(
         text_bytes().alias("text"), _digest().alias("digest"), F.col("doc_id").cast("long")
     )
@@ -98,8 +99,8 @@ def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     """Verified links, from ``source`` to ``target``: enough of them to connect every class."""
     with _stars(nodes) as stars:
         involved = nodes.join(stars.rows.select("node").distinct(), "node").select("digest", "node")
-        fetched = _look_up(texts, involved, "digest").select("node", "text").dropDuplicates(["node"])
-        with store(fetched, "candidate-texts") as contents:
+        fetched = _look_up(texts, involved, "digest").select("node", "text")
+        with store(fetched.dropDuplicates(["node"]), "candidate-texts") as contents:
             spokes = stars.rows.where("node <> centre.node")
             tried = spokes.selectExpr("node AS source", "centre.node AS target").distinct()
             linked = _verified(tried, contents.rows, similarity)
@@ -116,10 +117,10 @@ def _stars(nodes: DataFrame) -> Materialized:
     the original, which is close to more of them than any copy is.
     """
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    reach = F.sum("size").over(Window.partitionBy("node")).alias("reach")
-    ranked = _look_up(entries, sizes, "bucket").select("bucket", F.struct(reach, "node").alias("own"))
-    with store(ranked, "buckets") as members:
+    sizes = count_by(entries, "bucket").where("n > 1")
+    reach = F.sum("n").over(Window.partitionBy("node")).alias("reach")
+    own = F.struct(reach, "node").alias("own")
+    with store(_look_up(entries, sizes, "bucket").select("bucket", own), "buckets") as members:
         centres = members.rows.groupBy("bucket").agg(F.max("own").alias("centre"))
         stars = _look_up(members.rows, centres, "bucket").select("bucket", "own.node", "centre")
         return store(stars, "stars")
@@ -133,10 +134,11 @@ def _unsettled(spokes: DataFrame, linked: DataFrame) -> DataFrame:
     confirmed = (F.col("node") == F.col("source")) & (F.col("centre.node") == F.col("target"))
     centre_if_linked = F.when(F.col("source").isNotNull(), F.col("centre"))
     best = F.max(centre_if_linked).over(Window.partitionBy("node"))["node"]
-    grouped = spokes.join(linked.hint("merge"), confirmed, "left")
-    members = store(grouped.select("bucket", "node", F.coalesce(best, "node").alias("group")), "groups")
-    spread = members.rows.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed"))
-    return _look_up(members.rows, spread.where("mixed"), "bucket").select("node", "group").distinct()
+    judged = spokes.join(linked.hint("merge"), confirmed, "left")
+    grouped = judged.select("bucket", "node", F.coalesce(best, "node").alias("group"))
+    members = store(grouped, "groups").rows
+    spread = members.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed"))
+    return _look_up(members, spread.where("mixed"), "bucket").select("node", "group").distinct()
 
 
 def _possible_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -148,8 +150,8 @@ def _possible_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
     schema = "node long, group long, shingle long, weight long, total long"
     listed = map_slices(texts.select("text", "node", "group"), partial(_list, similarity), schema)
     with store(listed, "shingles") as shingles:
-        counts = shingles.rows.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
-        onward = Window.partitionBy("node").orderBy(F.desc("texts"), "shingle")
+        counts = count_by(shingles.rows, "shingle").where("n > 1")
+        onward = Window.partitionBy("node").orderBy(F.desc("n"), "shingle")
         onward = onward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         left = F.struct(
             F.row_number().over(onward).alias("shingles"),
@@ -170,13 +172,13 @@ def _possible_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
     hopeful = _look_up(searching, shapes, "shingle").where(
         _highest_similarity(F.col("own"), F.col("other")) >= similarity.threshold - _ROUNDING
     )
-    pairs = hopeful.join(partners.hint("merge"), ["shingle", "other"]).where("group <> partner_group")
+    pairs = hopeful.join(partners.hint("merge"), ["shingle", "other"])
     ends = "least(node, partner) AS source", "greatest(node, partner) AS target"
-    return pairs.selectExpr(*ends).distinct()
+    return pairs.where("group <> partner_group").selectExpr(*ends).distinct()
 
 
 def _highest_similarity(a: Column, b: Column) -> Column:
-    """Texts that share parts ``p`` and ``q`` of their weight reach ``1 / (1/p + 1/q - 1)`` at most."""
+    """Texts that share parts p and q of their weight reach ``1 / (1/p + 1/q - 1)`` at most."""
     shared = F.least(a["shingles"], b["shingles"])
     return 1 / (a["total"] / (shared + a["repeats"]) + b["total"] / (shared + b["repeats"]) - 1)
 

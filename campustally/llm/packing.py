@@ -76,7 +76,10 @@ def pack_documents(
 
 
 def pack(
-    documents: Iterable[tuple[int | None, bytes]], capacity: int, open_windows: int, smallest_gap: int
+    documents: Iterable[tuple[int | None, bytes]],
+    capacity: int,
+    open_windows: int,
+    smallest_gap: int,
 ) -> Iterator[Window]:
     """The finished windows for one stream of documents."""
     packer = SumOfSquares(capacity)

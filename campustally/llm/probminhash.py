@@ -10,13 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from campustally.llm.arrays import (
-    GOLDEN_RATIO,
-    gram_hashes,
-    mix,
-    owners_of,
-    runs,
-)
+from campustally.llm.arrays import GOLDEN_RATIO, gram_hashes, mix, owners_of, runs
 from campustally.llm.texts import TextBatch
 
 _REGISTER_BITS = 24

@@ -123,8 +123,8 @@ def _count_words(batch: TextBatch) -> tuple[np.ndarray, ...]:
     hashes = mix(batch.word_hashes + text.view(np.uint64))
     order = np.argsort(hashes)
     firsts, uses = runs(hashes[order])
-    commonest = np.zeros(len(batch), np.int64)
-    np.maximum.at(commonest, text[order[firsts]], uses)
+    distinct, commonest = text[order[firsts]], np.zeros(len(batch), np.int64)
+    np.maximum.at(commonest, distinct, uses)
 
     windows = gram_hashes(hashes, _REPEAT_WINDOW)
     by_window = np.argsort(windows)
@@ -134,4 +134,4 @@ def _count_words(batch: TextBatch) -> tuple[np.ndarray, ...]:
     covered[recurring[:, None] + np.arange(_REPEAT_WINDOW)] = True
 
     is_short = np.diff(batch.word_bounds)[:, 0] <= _SHORT_WORD_BYTES
-    return per_text(text[is_short]), per_text(text[order[firsts]]), commonest, per_text(text[covered])
+    return per_text(text[is_short]), per_text(distinct), commonest, per_text(text[covered])

@@ -113,7 +113,7 @@ def slices(values: pa.Array, size: int = _SLICE_SIZE) -> list[slice]:
 
 
 def store(rows: DataFrame, purpose: str) -> Materialized:
-    """Materialize ``rows`` and free their shuffle files at once, as nothing will read them again."""
+    """Materialize ``rows`` and free their shuffle files at once, as nothing reads them again."""
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")

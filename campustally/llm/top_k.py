@@ -52,7 +52,7 @@ def top_k_by_inner_product(
     Both sides have a ``vec_id`` and an integer ``vector``; other columns are ignored, as are rows
     where either is or holds a null. A query skips candidates with its own id, and ties go to the
     smaller id. Repeated candidates each count. A repeated query id is searched once, with its least
-    vector. Short vectors are filled up with zeros, and scores stop at plus or minus ``SCORE_LIMIT``.
+    vector. Short vectors are padded with zeros, and scores stop at plus or minus ``SCORE_LIMIT``.
 
     About ``block_queries`` are broadcast at a time, and fewer if they would pass 32 MiB.
     """
@@ -130,7 +130,9 @@ def _deciding_bins(counts: DataFrame) -> DataFrame:
     return summed.withColumn("wanted", F.col("wanted") - above).where("wanted BETWEEN 1 AND n")
 
 
-def _count_bins(shared: Broadcast, bins: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _count_bins(
+    shared: Broadcast, bins: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     search: _Search = shared.value
     width = (search.high - search.low) // bins + 1
     counts = np.zeros((len(search.ids), bins), np.int32)

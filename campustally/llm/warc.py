@@ -105,7 +105,7 @@ def in_batches(sized_rows: Iterable[tuple[int, tuple]]) -> Iterator[Columns]:
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
-    """An HTTP response's headers, with their blank line, and its body. Anything else is all body."""
+    """An HTTP response's headers, with their blank line, and body. Anything else is all body."""
     if not block.startswith(b"HTTP/"):
         return b"", block
     end = blank.end() if (blank := _BLANK_LINE.search(block)) else len(block)
@@ -118,7 +118,8 @@ def labelled_digest(content: bytes) -> str:
 
 def gzipped_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
     """One record as a gzip member, with its length and block digest. Null fields are left out."""
-    fields = {**fields, "WARC-Block-Digest": labelled_digest(block), "Content-Length": str(len(block))}
+    digest, length = labelled_digest(block), str(len(block))
+    fields = {**fields, "WARC-Block-Digest": digest, "Content-Length": length}
     lines = [f"{name}: {value}\r\n" for name, value in fields.items() if value is not None]
     head = "".join(["WARC/1.1\r\n", *lines, "\r\n"]).encode()
     return gzip.compress(head + block + b"\r\n\r\n", _GZIP_LEVEL, mtime=0)

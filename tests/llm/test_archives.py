@@ -16,7 +16,8 @@ from tests.comparing import assert_same_rows, rows_of
 
 HTTP = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 # The page holds what looks like the headers of both formats, so only lengths can delimit it.
-PAGE = b"\r\n\r\nWARC/1.1\r\nhttp://x.example/ 1.1.1.1 19990101000000 text/html 5\n".ljust(1000, b"\xe9")
+DECOY = b"\r\n\r\nWARC/1.1\r\nhttp://x.example/ 1.1.1.1 19990101000000 text/html 5\n"
+PAGE = DECOY.ljust(1000, b"\xe9")
 
 
 def record(line: str, content: bytes) -> bytes:
@@ -41,7 +42,7 @@ VERSION_2 = [
 def crawl(tmp_path) -> str:
     (tmp_path / "arc" / "later").mkdir(parents=True)
     (tmp_path / "arc" / "a crawl.arc").write_bytes(b"".join(VERSION_1))
-    (tmp_path / "arc" / "later" / "a crawl.arc.gz").write_bytes(b"".join(map(gzip.compress, VERSION_2)))
+    (tmp_path / "arc/later/a crawl.arc.gz").write_bytes(b"".join(map(gzip.compress, VERSION_2)))
     return str(tmp_path / "arc")
 
 

@@ -31,7 +31,7 @@ def labelled(spark, count=400):
     """Every fourth document is junk. The second half has no labels, and some labels are odd."""
     chance = random.Random(7)
     kinds = [prose if number % 4 else junk for number in range(count)]
-    rows = [(100 + number, kind(chance, chance.randint(30, 200))) for number, kind in enumerate(kinds)]
+    rows = [(n, kind(chance, chance.randint(30, 200))) for n, kind in enumerate(kinds, 100)]
     marks = [(doc_id, int(doc_id % 4 > 0)) for doc_id, _ in rows[: count // 2]]
     marks += [(None, 0), (101, None), (102, 1), (10**6, 0)]
     return documents(spark, rows + odd_rows()), labels_of(spark, marks)
@@ -78,7 +78,8 @@ def test_summed_equations_give_the_fit_of_one_machine(spark):
 
     scored = model.score(docs)
     assert scored.where("score BETWEEN 0 AND 1 AND predicted = int(score >= 0.7)").count() == 415
-    assert scored.where("doc_id BETWEEN 300 AND 499 AND predicted <> int(doc_id % 4 > 0)").count() < 4
+    unseen = scored.where("doc_id BETWEEN 300 AND 499")
+    assert unseen.where("predicted <> int(doc_id % 4 > 0)").count() < 4
 
 
 @pytest.mark.parametrize(("marks", "score"), [([], 1.0), ([(2, 0), (4, 0)], 0.0), ([(9, 1)], 1.0)])
@@ -112,7 +113,8 @@ def test_learned_rules_reject_unseen_junk(spark):
 
 def test_the_first_rule_that_holds_is_named(spark):
     rules = [Rule((Condition("symbol_share", ">", limit),)) for limit in (0.9, 0.1)]
-    judged = apply_quality_rules(documents(spark, enumerate(["##", "#a", "aa"])), rules, min_words=1)
+    docs = documents(spark, enumerate(["##", "#a", "aa"]))
+    judged = apply_quality_rules(docs, rules, min_words=1)
     expected = [("symbol_share > 0.9", False), ("symbol_share > 0.1", False), (None, True)]
     assert_same_rows(judged.select("rejected_by", "kept"), expected)
 

@@ -59,7 +59,8 @@ def test_deep_shallow_sorting_equals_a_plain_sort(seed, depth, variety):
     data = (chance.choice([1, 128, 255], 900) * (chance.random(900) < variety)).astype(np.uint8)
     suffixes, sizes = chance.permutation(800), np.array([1, 2, 30, 167, 600])
     order, tied = sort_suffixes(data, suffixes, sizes, depth)
-    for given_part, part, ties in zip(*(np.split(a, sizes.cumsum()) for a in (suffixes, order, tied))):
+    buckets = (np.split(values, sizes.cumsum()) for values in (suffixes, order, tied))
+    for given_part, part, ties in zip(*buckets):
         keys = [data[start : start + depth].tobytes() for start in part]
         assert sorted(part) == sorted(given_part) and keys == sorted(keys)
         assert list(ties) == [key == before for key, before in zip(keys, [None, *keys])]
@@ -72,7 +73,8 @@ def test_deep_nodes_hold_exactly_the_equal_suffixes():
         for leaves, counts in deep_nodes(symbols, symbols[:, 0])
         for node in np.split(leaves, counts.cumsum())[:-1]
     ]
-    equal = [list(np.flatnonzero((symbols == row).all(axis=1))) for row in np.unique(symbols, axis=0)]
+    distinct = np.unique(symbols, axis=0)
+    equal = [list(np.flatnonzero((symbols == row).all(axis=1))) for row in distinct]
     assert sorted(nodes) == sorted(equal)
 
 
@@ -103,7 +105,8 @@ def test_words_of_earlier_documents_go(spark, without_broadcasts, size, subtree)
     for row in result:
         covered = covers[row.doc_id, row.before]
         kept = kept_of(words_of(row.before), covered)
-        assert (row.n_words, [tuple(span) for span in row.removed]) == (len(covered), spans_of(covered))
+        assert row.n_words == len(covered)
+        assert [tuple(span) for span in row.removed] == spans_of(covered)
         assert row.kept.decode() == " ".join(kept) and words_of(row.text) == kept
         assert any(covered) or row.text == row.before
 
@@ -133,4 +136,5 @@ def test_the_byte_report_on_the_given_documents(spark, small_dir):
 
 
 def test_the_word_report_equals_its_sql(spark, small_dir):
-    assert_matches_sql(corpus.repeated_words(spark, small_dir), corpus_sql.REPEATED_WORDS, small_dir)
+    report = corpus.repeated_words(spark, small_dir)
+    assert_matches_sql(report, corpus_sql.REPEATED_WORDS, small_dir)

@@ -43,10 +43,10 @@ def unigram_model(byte_fallback=True):
     pieces = [("<unk>", Kind.UNKNOWN), ("<s>", Kind.CONTROL), ("</s>", Kind.CONTROL)]
     pieces += [(f"<0x{byte:02X}>", Kind.BYTE) for byte in range(256)]
     pieces += [(text, Kind.NORMAL) for text in normal]
-    listed = b"".join(
-        sized(1, sized(1, text.encode()) + struct.pack("<BfBB", 21, -chance.uniform(1, 9), 24, kind))
-        for text, kind in pieces
-    )
+    listed = b""
+    for text, kind in pieces:
+        score_and_kind = struct.pack("<BfBB", 2 << 3 | 5, -chance.uniform(1, 9), 3 << 3, kind)
+        listed += sized(1, sized(1, text.encode()) + score_and_kind)
     return listed + sized(2, bytes([0x98, 0x02, byte_fallback])) + sized(3, sized(1, b"identity"))
 
 
@@ -108,5 +108,5 @@ def test_a_model_that_cannot_be_reproduced_is_refused():
 def test_the_report_on_the_given_documents(spark, medium_dir):
     table = pq.read_table(table_path(medium_dir, "documents"))
     encoded = given_model()[1].encode(table["text"].to_pylist())
-    expected = [(key, len(ids), ids, True) for key, ids in zip(table["doc_id"].to_pylist(), encoded)]
+    expected = [(n, len(ids), ids, True) for n, ids in zip(table["doc_id"].to_pylist(), encoded)]
     assert_same_rows(corpus.piece_ids(spark, medium_dir), expected)

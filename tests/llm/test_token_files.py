@@ -1,4 +1,5 @@
 import zlib
+from contextlib import suppress
 from itertools import accumulate
 
 import numpy as np
@@ -61,10 +62,9 @@ def test_damage_never_gives_wrong_ids():
     frame = encode_frame([(7, ids)], 1000, 16)
     for at in range(len(frame)):
         # One byte is corrupted on purpose. In a code's last bytes that may change nothing.
-        try:
-            assert decode_frame(frame[:at] + bytes([frame[at] ^ 0xC1]) + frame[at + 1 :]) == [(7, ids)]
-        except DamagedFrame:
-            pass
+        damaged = frame[:at] + bytes([frame[at] ^ 0xC1]) + frame[at + 1 :]
+        with suppress(DamagedFrame):
+            assert decode_frame(damaged) == [(7, ids)]
         with pytest.raises(DamagedFrame):
             decode_frame(frame[:at])
 

@@ -29,7 +29,8 @@ def test_selection_equals_sorting_with_many_ties(spark, block, bins):
     drawn = [[chance.randint(-9, 9) for _ in range(4)] for _ in range(200)] + [[8, 8, 8, 8]] * 100
     rows = [*zip(chance.sample(range(1000), 300), drawn), (-1, [0] * 4), (-2, []), (-3, [1] * 6)]
     queries, candidates = rows[:8] + rows[-5:], rows + rows[:20]
-    found = top_k_by_inner_product(vectors(spark, queries), vectors(spark, candidates), 7, block, bins)
+    tables = vectors(spark, queries), vectors(spark, candidates)
+    found = top_k_by_inner_product(*tables, 7, block, bins)
     assert_same_rows(found, best_of(queries, candidates, 7))
 
 
