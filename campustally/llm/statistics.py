@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campustally.llm.arrays import gram_hashes, mix, owners_of, runs
+from campustally.llm.arrays import gram_hashes, mix, owners_of, ranges, runs
 from campustally.llm.tasks import Columns, add_columns, store
 from campustally.llm.texts import TextBatch, text_bytes
 
@@ -30,6 +30,7 @@ FEATURES = (
 )
 
 _REPEAT_WINDOW = 5
+_SEGMENT_WORDS = 100
 _SHORT_WORD_BYTES = 3
 
 # The byte values that make up each kind of character.
@@ -80,7 +81,7 @@ def measure(names: tuple[str, ...], texts: pa.Array) -> Columns:
     kinds = {kind: histograms[:, list(values)].sum(axis=1) for kind, values in _BYTE_KINDS.items()}
     words, chars = batch.word_counts, batch.sizes - kinds["space"] - kinds["continuation"]
     lines, duplicate_lines = np.array([_count_lines(text) for text in batch.texts]).T
-    short, distinct, commonest, repeated = _count_words(batch)
+    (short, distinct, commonest), repeated = _count_variety(batch), _count_repeated_words(batch)
     frequencies = _share(histograms, batch.sizes[:, None])
     values = {
         "n_words": words,
@@ -115,23 +116,33 @@ def _count_lines(text: bytes) -> tuple[int, int]:
     return len(lines), len(lines) - len(set(lines))
 
 
-def _count_words(batch: TextBatch) -> tuple[np.ndarray, ...]:
-    """Per text: short words, distinct words, uses of the commonest, and words in repeated runs."""
+def _count_variety(batch: TextBatch) -> tuple[np.ndarray, ...]:
+    """Per text: short words, and over its segments the distinct words and uses of the commonest.
+
+    In a whole text the share of distinct words falls with length, so a long one would seem dull.
+    """
     text = owners_of(batch.word_counts)
-    per_text = partial(np.bincount, minlength=len(batch))
-    # Hashes that depend on the text let one sort find the equal words within each text.
-    hashes = mix(batch.word_hashes + text.view(np.uint64))
+    starts_segment = ranges(0, batch.word_counts) % _SEGMENT_WORDS == 0
+    segment = np.cumsum(starts_segment) - 1
+    # Hashes that depend on the segment let one sort find the equal words within each.
+    hashes = batch.word_hashes + segment.view(np.uint64)
     order = np.argsort(hashes)
     firsts, uses = runs(hashes[order])
-    distinct, commonest = text[order[firsts]], np.zeros(len(batch), np.int64)
-    np.maximum.at(commonest, distinct, uses)
+    commonest = np.zeros(starts_segment.sum(), np.int64)
+    np.maximum.at(commonest, segment[order[firsts]], uses)
+
+    per_text = partial(np.bincount, minlength=len(batch))
+    short = text[np.diff(batch.word_bounds)[:, 0] <= _SHORT_WORD_BYTES]
+    return per_text(short), per_text(text[order[firsts]]), per_text(text[starts_segment], commonest)
 
-    windows = gram_hashes(hashes, _REPEAT_WINDOW)
-    by_window = np.argsort(windows)
-    _, copies = runs(windows[by_window])
-    recurring = by_window[np.repeat(copies > 1, copies)]
-    covered = np.zeros(len(text), bool)
-    covered[recurring[:, None] + np.arange(_REPEAT_WINDOW)] = True
 
-    is_short = np.diff(batch.word_bounds)[:, 0] <= _SHORT_WORD_BYTES
-    return per_text(text[is_short]), per_text(distinct), commonest, per_text(text[covered])
+def _count_repeated_words(batch: TextBatch) -> np.ndarray:
+    text = owners_of(batch.word_counts)
+    windows = gram_hashes(mix(batch.word_hashes + text.view(np.uint64)), _REPEAT_WINDOW)
+    order = np.argsort(windows)
+    _, copies = runs(windows[order])
+    recurring = order[np.repeat(copies > 1, copies)]
+    covered = np.zeros(len(text), bool)
+    for offset in range(_REPEAT_WINDOW):
+        covered[recurring + offset] = True
+    return np.bincount(text[covered], minlength=len(batch))

@@ -54,6 +54,13 @@ def test_counts_equal_plain_counting(spark):
     assert np.isfinite(rows_of(measured.select(*FEATURES))).all()
 
 
+def test_the_variety_of_words_does_not_fall_with_length(spark):
+    chance = random.Random(21)
+    measured = with_statistics(documents(spark, [(n, prose(chance, n)) for n in (500, 50_000)]))
+    (short,), (long,) = rows_of(measured.select("distinct_word_share"))
+    assert short == pytest.approx(long, abs=0.05)
+
+
 def test_fourier_features_approximate_the_gaussian_kernel():
     chance = np.random.default_rng(8)
     points = chance.normal(size=(20, 3))
