@@ -18,12 +18,13 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campustally.llm.arrays import merge_spans, ranges, runs, window_minima
+from campustally.llm.arrays import merge_spans, ranges, runs, starts_of, window_minima
 from campustally.llm.tasks import Columns, add_columns, map_slices, store, unused_name
-from campustally.llm.texts import TextBatch, ordering_id, text_bytes, text_variant
+from campustally.llm.texts import TextBatch, ordering_id, split_buffer, text_bytes, text_variant
 from campustally.sources.scratch import Materialized
 
 RUNS = "id long, variant int, run long"
@@ -31,6 +32,7 @@ RUNS = "id long, variant int, run long"
 _DOCUMENT = ["id", "variant"]
 _LONGEST_STRETCH = 255
 _WINDOWS_AT_A_TIME = 1 << 15
+_TEXT_SPACING = 1 << 32
 
 
 class Windows(Protocol):
@@ -58,7 +60,7 @@ class _Stretches(NamedTuple):
     anchor_count: np.ndarray
 
 
-def pack_runs(starts: np.ndarray, windows: np.ndarray | int) -> np.ndarray:
+def pack_runs[Values: (np.ndarray, Column)](starts: Values, windows: Values | int) -> Values:
     return starts * (_LONGEST_STRETCH + 1) + windows
 
 
@@ -80,7 +82,7 @@ def with_repeated_spans(
     )
     with (
         _suspects(texts, windows) as suspects,
-        _distinct_stretches(texts.join(suspects.for_join(), _DOCUMENT), windows) as stretches,
+        _distinct_stretches(texts, suspects.rows, windows) as stretches,
     ):
         originals = find_originals(stretches.rows).groupBy(*_DOCUMENT)
         judged = suspects.rows.join(
@@ -114,16 +116,19 @@ def _suspects(texts: DataFrame, windows: Windows) -> Materialized:
         return store(suspects.agg(F.collect_set("run").alias("runs")), "suspects")
 
 
-def _distinct_stretches(suspects: DataFrame, windows: Windows) -> Materialized:
-    """Copies of a stretch are merged before the shuffle, however many documents share it."""
-    cut = map_slices(
-        suspects.select("text", *_DOCUMENT, "runs"),
-        partial(_cut_stretches, windows),
-        "anchor long, content binary, windows int, id long, variant int, starts array<long>",
-    )
-    earliest = F.min(F.struct(*_DOCUMENT, "starts")).alias("earliest")
-    distinct = cut.groupBy("anchor", "content", "windows").agg(earliest)
-    return store(distinct.select("anchor", "content", "windows", "earliest.*"), "stretches")
+def _distinct_stretches(texts: DataFrame, suspects: DataFrame, windows: Windows) -> Materialized:
+    """Copies of a stretch are merged before the shuffle, however many documents share it.
+
+    The suspect passages are stored first, so that the texts' shuffle is freed before this one.
+    """
+    marked = texts.join(suspects.hint("merge"), _DOCUMENT).select("text", *_DOCUMENT, "runs")
+    schema = "passages binary, id long, variant int, sizes array<long>, starts array<long>"
+    with store(map_slices(marked, partial(_cut_passages, windows), schema), "passages") as passages:
+        schema = "anchor long, content binary, windows int, id long, variant int, starts array<long>"
+        cut = map_slices(passages.rows, partial(_cut_stretches, windows), schema)
+        earliest = F.min(F.struct(*_DOCUMENT, "starts")).alias("earliest")
+        distinct = cut.groupBy("anchor", "content", "windows").agg(earliest)
+        return store(distinct.select("anchor", "content", "windows", "earliest.*"), "stretches")
 
 
 def _stretches(batch: TextBatch, windows: Windows) -> _Stretches:
@@ -173,28 +178,50 @@ def _anchored_runs(windows: Windows, texts: pa.Array, ids: pa.Array, variants: p
     return found.anchor, ids.take(found.text), variants.take(found.text), packed
 
 
-def _cut_stretches(
+def _cut_passages(
     windows: Windows, texts: pa.Array, ids: pa.Array, variants: pa.Array, suspects: pa.ListArray
 ) -> Columns:
-    batch = TextBatch(texts)
+    """Per document: the text under each series of suspects, end to end, its size and its start."""
+    batch, text = TextBatch(texts), pc.list_parent_indices(suspects).to_numpy()
     _, firsts, _ = windows.symbols(batch)
-    starts, _ = _unpack_runs(suspects.flatten().to_numpy())
-    wanted = np.sort(np.repeat(firsts, suspects.value_lengths().to_numpy()) + starts)
-    every = _stretches(batch, windows)
-    found = _Stretches(*np.array(every)[:, np.searchsorted(every.position, wanted)])
-    contents = windows.contents(batch, wanted, wanted + found.windows + windows.size - 1)
+    starts, counts = _unpack_runs(suspects.flatten().to_numpy())
+    places = text * _TEXT_SPACING + starts
+    begins, ends = merge_spans(np.sort(places), np.sort(places + counts))
+    text, starts = np.divmod(begins, _TEXT_SPACING)
+    position = firsts[text] + starts
+    contents = pa.array(windows.contents(batch, position, position + ends - begins + windows.size - 1))
+    per_text = partial(pa.ListArray.from_arrays, np.searchsorted(text, np.arange(len(batch) + 1)))
+    joined = pc.binary_join(per_text(contents), b"")
+    return joined, ids, variants, per_text(pc.binary_length(contents)), per_text(starts)
+
+
+def _cut_stretches(
+    windows: Windows,
+    passages: pa.Array,
+    ids: pa.Array,
+    variants: pa.Array,
+    sizes: pa.ListArray,
+    passage_starts: pa.ListArray,
+) -> Columns:
+    bounds = starts_of(sizes.flatten().to_numpy())
+    batch = TextBatch(split_buffer(b"".join(passages.to_pylist()), bounds))
+    found = _stretches(batch, windows)
+    ends = found.position + found.windows + windows.size - 1
+    contents = windows.contents(batch, found.position, ends)
+    documents = pc.list_parent_indices(sizes).to_numpy()[found.text]
+    starts = passage_starts.flatten().to_numpy()[found.text] + found.start
 
     copies, example = defaultdict(list), {}
-    for number, (text, start) in enumerate(zip(found.text.tolist(), found.start.tolist())):
-        copies[text, contents[number]].append(start)
-        example[text, contents[number]] = number
+    for number, (document, start) in enumerate(zip(documents.tolist(), starts.tolist())):
+        copies[document, contents[number]].append(start)
+        example[document, contents[number]] = number
     chosen = np.fromiter(example.values(), np.int64, len(example))
     return (
         found.anchor[chosen],
         [content for _, content in copies],
         found.windows[chosen],
-        ids.take(found.text[chosen]),
-        variants.take(found.text[chosen]),
+        ids.take(documents[chosen]),
+        variants.take(documents[chosen]),
         list(copies.values()),
     )
 
