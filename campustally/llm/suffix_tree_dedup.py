@@ -56,20 +56,27 @@ def remove_repeated_words(
     """
     if min_words < 1:
         raise ValueError(f"repeats must be at least one word long, not {min_words}")
-
-    def find_originals(stretches: DataFrame) -> DataFrame:
-        suffixes = _with_prefixes(_suffixes(stretches, min_words), min_words, subtree_suffixes)
-        grouped = suffixes.withColumns(
-            {"prefix": F.xxhash64("prefix"), "suffix": F.col("suffix").cast("binary")}
-        )
-        return map_groups(grouped, "prefix", partial(_in_first_document, min_words), repeats.RUNS)
-
+    find_originals = partial(_find_originals, min_words, subtree_suffixes)
     marked = repeats.with_repeated_spans(docs, _WordWindows(min_words), find_originals)
     content = F.col("text").cast("string").cast("binary")
     cut = add_columns(marked, _cut_out, "text binary, kept binary, n_words long", content, "removed")
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
+def _find_originals(size: int, limit: int, stretches: DataFrame) -> DataFrame:
+    """With copies merged, the anchors sift once more: a stretch alone with its own meets no other."""
+    counts = stretches.groupBy("anchor").count()
+    shared = store(counts.where("count > 1").select("anchor"), "shared-anchors").for_join()
+    alone = stretches.join(shared, "anchor", "anti").withColumn("start", F.explode("starts"))
+    whole = alone.select("id", "variant", repeats.pack_runs(F.col("start"), F.col("windows")))
+
+    suffixes = _suffixes(stretches.join(shared, "anchor", "semi"), size)
+    grouped = _with_prefixes(suffixes, size, limit).withColumns(
+        {"prefix": F.xxhash64("prefix"), "suffix": F.col("suffix").cast("binary")}
+    )
+    return map_groups(grouped, "prefix", partial(_in_first_document, size), repeats.RUNS).union(whole)
+
+
 def _suffixes(stretches: DataFrame, size: int) -> DataFrame:
     """A row per window. The tree is never read below ``size`` words, so suffixes end there."""
     shifted = stretches.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
