@@ -120,8 +120,8 @@ class _Mixture:
 
     def predict(self, span: np.ndarray) -> None:
         """Divide each lane's ``span`` among the predictions of its next symbol."""
-        self._guess_one = self._after_one[self._one_context].astype(np.int64)
-        self._guess_two = self._after_two[self._two_context].astype(np.int64)
+        self._guess_one = self._after_one.take(self._one_context).astype(np.int64)
+        self._guess_two = self._after_two.take(self._two_context).astype(np.int64)
         has_guess = (self._guess_two > 0).view(np.uint8)
         agree = (self._guess_one == self._guess_two).view(np.uint8)
         self._state = self._first_state + (has_guess + 2 * agree + 4 * self._was_right)
@@ -135,9 +135,9 @@ class _Mixture:
     def interval(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of the symbol's part of the span. New ids come after all symbols."""
         entry = self._lane + symbol
-        before = self._cumulative[entry]
+        before = self._cumulative.take(entry)
         start = self._count_size * before
-        size = self._count_size * (self._cumulative[1:][entry] - before)
+        size = self._count_size * (self._cumulative[1:].take(entry) - before)
         for guess, share in (self._guess_one, self._one_size), (self._guess_two, self._two_size):
             start += share * (guess < symbol)
             size += share * (guess == symbol)
@@ -148,12 +148,12 @@ class _Mixture:
         """The symbol whose interval holds ``value``."""
         # With the shares of the two guesses taken out, what is left is in units of counts.
         two_first = self._guess_two < self._guess_one
-        past_one = value - self._count_size * self._cumulative[self._lane + self._guess_one]
-        past_two = value - self._count_size * self._cumulative[self._lane + self._guess_two]
+        past_one = value - self._count_size * self._cumulative.take(self._lane + self._guess_one)
+        past_two = value - self._count_size * self._cumulative.take(self._lane + self._guess_two)
         rest = value - _clamp(past_one - self._two_size * two_first, self._one_size)
         rest -= _clamp(past_two - self._one_size * ~two_first, self._two_size)
         slot = _clamp(rest // self._count_size, self._total)
-        return self._symbol_of_slot[self._lane + slot].astype(np.int64)
+        return self._symbol_of_slot.take(self._lane + slot).astype(np.int64)
 
     def learn(self, symbol: np.ndarray) -> None:
         one_right = (self._guess_one == symbol).view(np.uint8)

@@ -68,7 +68,7 @@ class _Codec:
     def __init__(self, content: bytes):
         model = parse_model(content)
         self._transducer = PieceTransducer(model)
-        self._cache = WordCache(lambda words: [self._encode_word(word) for word in words])
+        self._cache = WordCache(self._encode_words)
         self._by_word = all(SPACE_MARK not in one.text.lstrip(SPACE_MARK) for one in model.pieces)
         self._spellings = pa.array([*map(_spelling, model.pieces), _UNKNOWN], pa.binary())
         self._is_silent = np.array([one.kind == Kind.CONTROL for one in model.pieces] + [False])
@@ -99,9 +99,12 @@ class _Codec:
         unprefixed = pc.binary_replace_slice(texts, 0, 1, b"")
         return pc.if_else(self._may_be_prefix[first_spoken], unprefixed, texts)
 
-    def _encode_word(self, word: bytes) -> list[int]:
-        at_start = word.startswith(_TEXT_START)
-        return self._transducer.encode(word[at_start:].decode(), at_start)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        ids = [
+            self._transducer.encode(word.lstrip(_TEXT_START).decode(), word.startswith(_TEXT_START))
+            for word in words.to_pylist()
+        ]
+        return pa.array(ids, pa.list_(pa.int32()))
 
 
 def _spelling(piece: Piece) -> bytes:

@@ -56,11 +56,6 @@ class TextBatch:
     def word_counts(self) -> np.ndarray:
         return np.diff(self.first_words, append=len(self.word_bounds))
 
-    def words(self) -> pa.Array:
-        """All words of all texts."""
-        words_and_gaps = split_buffer(self.buffer, self.word_bounds.ravel())
-        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
-
     @cached_property
     def word_hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word, read eight bytes at a time."""

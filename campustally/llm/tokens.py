@@ -1,23 +1,26 @@
 """Token ids from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from campustally.llm.tasks import slices
-from campustally.llm.texts import TextBatch
+from campustally.llm.texts import TextBatch, split_buffer
 from campustally.llm.word_cache import TEXT_PER_CALL, WordCache
 from campustally.sources.folders import Folder
 
 ID_TYPE = np.dtype("<u4")
 
-_SPACING_PROBE = b" One,  two's\t3\n(four)\r\nfive\vsix\f. "
+_TRIAL_TEXT = b" One,  TWO's\t3.5\n(four)\r\nfive.\vsix\fe.g.,x... "
+_PLAIN_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+_SEPARATOR = b" ^ "
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -58,7 +61,11 @@ class DocumentEncoder:
 
 
 class _TextEncoder:
-    """A tokenizer that drops white space sees each word alone, and so may go through the cache."""
+    """Encodes through a cache of words where the tokenizer allows it, and else text by text.
+
+    The cache needs a tokenizer that drops white space, ignores case and ends a word at a comma or
+    full stop. A trial text shows whether it does.
+    """
 
     def __init__(self, definition: bytes):
         # Spark already runs one worker per core.
@@ -66,20 +73,43 @@ class _TextEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *words = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._cache = WordCache(self._encode_each) if whole == sum(words, []) else None
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = [token.content.encode() for token in added]
+        self._separator_ids = self._ids_of(_SEPARATOR)
+        self._cache = WordCache(self._encode_words)
+        trial = pa.array([_TRIAL_TEXT, *self._added])
+        self.encode = self._by_word if self._by_word(trial) == self._by_text(trial) else self._by_text
+
+    def _by_text(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(map(self._ids_of, texts.to_pylist()), pa.list_(pa.int32()))
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
+    def _by_word(self, texts: pa.Array) -> pa.ListArray:
         batch = TextBatch(texts)
-        if self._cache:
-            return self._cache.encode(batch.words(), batch.first_words)
-        each = (np.array(self._encode_each([text])[0], np.int32) for text in batch.texts)
-        return pa.array(each, pa.list_(pa.int32()))
-
-    def _encode_each(self, texts: Sequence[bytes]) -> list[list[int]]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        folded = batch.buffer.translate(_PLAIN_SPACES.lower())
+        # Special tokens are recognised before the tokenizer folds case.
+        if any(token[:1].lower() in folded and token.lower() in folded for token in self._added):
+            folded = batch.buffer.translate(_PLAIN_SPACES)
+        data = np.frombuffer(folded, np.uint8)
+        begins = (data == ord(".")) | (data == ord(","))
+        begins[1:] &= data[:-1] - ord("a") <= ord("z") - ord("a")
+        starts = np.flatnonzero(begins | (data == ord(" ")))
+        first_words = np.searchsorted(starts, batch.starts - 1)
+        return self._cache.encode(split_buffer(data, starts), first_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encoding many words as one text, with a rare word between them, saves a third."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), _SEPARATOR)
+        ids = self._ids_of(joined[0].as_py() + _SEPARATOR)
+        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
+        if len(ends) != len(words):
+            return self._by_text(words)
+        offsets = pa.array(np.append(0, ends - np.arange(len(ends))), pa.int32())
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+
+    def _ids_of(self, text: bytes) -> np.ndarray:
+        decoded = text.decode(errors="replace")
+        (encoding,) = self._tokenizer.encode_batch_fast([decoded], add_special_tokens=False)
+        return np.array(encoding.ids, np.int32)
 
 
 @lru_cache(maxsize=1)

@@ -1,7 +1,6 @@
 """Tokenising word by word, so that a worker encodes each distinct word only once."""
 
-from collections.abc import Callable, Iterable, Sequence
-from itertools import batched
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +10,13 @@ import pyarrow.compute as pc
 TEXT_PER_CALL = 8 << 20
 
 _CAPACITY_BYTES = 64 << 20
-_WORDS_PER_ENCODING = 4096
+_WORDS_PER_ENCODING = 512
 
 
 class WordCache:
     """Remembers, within a fixed number of bytes, the ids that ``encode`` gave for each word."""
 
-    def __init__(self, encode: Callable[[Sequence[bytes]], Iterable[list[int]]]):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]):
         self._encode = encode
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
@@ -44,7 +43,7 @@ class WordCache:
         return self._ids.take(entry)
 
     def _remember(self, words: pa.Array) -> None:
-        parts = batched(words.to_pylist(), _WORDS_PER_ENCODING)
-        ids = [pa.array(self._encode(part), self._ids.type) for part in parts]
+        starts = range(0, len(words), _WORDS_PER_ENCODING)
+        ids = [self._encode(words.slice(start, _WORDS_PER_ENCODING)) for start in starts]
         self._ids = pa.concat_arrays([self._ids, *ids])
         self._words = pa.concat_arrays([self._words, words])

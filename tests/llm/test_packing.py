@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from campustally.llm import corpus, word_cache
 from campustally.llm.packing import Piece, SumOfSquares, pack, pack_documents
-from campustally.llm.tokens import ID_TYPE, vocabulary_path
+from campustally.llm.tokens import ID_TYPE, DocumentEncoder, vocabulary_path
 from campustally.sources.tables import table_path
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -56,6 +56,16 @@ def test_every_id_lies_in_exactly_one_piece(spark, tokenizer_path, tokenize, cap
     assert placed == Counter((key, len(ids), *at) for key, ids in wanted for at in enumerate(ids))
 
 
+def test_the_word_cache_gives_the_ids_of_whole_texts(spark, tokenizer_path, tokenize):
+    encoder, chance = DocumentEncoder(spark, tokenizer_path, 1), random.Random(20)
+    plain = [*"aAsSzZ.,'^1 \t\n\x1c\x85\xa0\u0301İΣ<", "'re", "word"]
+    for parts in plain, [*plain, "<|endoftext|>", "<|ENDOFTEXT|>"]:
+        texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(2000)]
+        batch = pa.record_batch({"doc_id": range(2000), "text": [t.encode() for t in texts]})
+        for number, ids in encoder.documents([batch]):
+            assert np.frombuffer(ids, ID_TYPE).tolist() == [*tokenize(texts[number]), 1]
+
+
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
     path, text = vocabulary_path("byte_bpe_50k.json"), "Two  spaces,\n\nand lines. "
     (sequence,) = pack_documents(documents(spark, [(1, text)]), path, 50256).collect()
@@ -65,7 +75,8 @@ def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
 
 def test_a_full_word_cache_forgets_words_but_stays_right(monkeypatch):
     monkeypatch.setattr(word_cache, "_CAPACITY_BYTES", 200)
-    chance, cache = random.Random(15), word_cache.WordCache(lambda words: list(map(list, words)))
+    chance, id_lists = random.Random(15), pa.list_(pa.int32())
+    cache = word_cache.WordCache(lambda words: pa.array(map(list, words.to_pylist()), id_lists))
     for _ in range(20):
         words = prose(chance, 30).encode().split()
         ids = cache.encode(pa.array(words), np.array([0, 0, 10])).to_pylist()
