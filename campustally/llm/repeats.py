@@ -11,7 +11,6 @@ Documents are known by ``id`` and ``variant``, and a ``run`` is a start and a nu
 packed into one integer.
 """
 
-from collections import defaultdict
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple, Protocol
@@ -27,9 +26,12 @@ from campustally.llm.tasks import Columns, add_columns, map_slices, store, unuse
 from campustally.llm.texts import TextBatch, ordering_id, split_buffer, text_bytes, text_variant
 from campustally.sources.scratch import Materialized
 
+Bounds = tuple[np.ndarray, np.ndarray]
+
 RUNS = "id long, variant int, run long"
 
 _DOCUMENT = ["id", "variant"]
+_STRETCHES = "anchor long, content binary, windows int, id long, variant int, starts array<long>"
 _LONGEST_STRETCH = 255
 _WINDOWS_AT_A_TIME = 1 << 15
 _TEXT_SPACING = 1 << 32
@@ -47,8 +49,11 @@ class Windows(Protocol):
     def gram_hashes(self, symbols: np.ndarray) -> np.ndarray:
         """A hash of every ``anchor_size`` consecutive symbols."""
 
-    def contents(self, batch: TextBatch, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-        """Ranges of symbols, spelled so that equal ranges are equal bytes."""
+    def in_bytes(self, batch: TextBatch, starts: np.ndarray, ends: np.ndarray) -> Bounds:
+        """Where ranges of symbols lie in the batch's buffer."""
+
+    def spelled(self, passage: bytes) -> bytes:
+        """The passage in a form in which equal symbols are equal bytes."""
 
 
 class _Stretches(NamedTuple):
@@ -124,8 +129,7 @@ def _distinct_stretches(texts: DataFrame, suspects: DataFrame, windows: Windows)
     marked = texts.join(suspects.hint("merge"), _DOCUMENT).select("text", *_DOCUMENT, "runs")
     schema = "passages binary, id long, variant int, sizes array<long>, starts array<long>"
     with store(map_slices(marked, partial(_cut_passages, windows), schema), "passages") as passages:
-        schema = "anchor long, content binary, windows int, id long, variant int, starts array<long>"
-        cut = map_slices(passages.rows, partial(_cut_stretches, windows), schema)
+        cut = map_slices(passages.rows, partial(_cut_stretches, windows), _STRETCHES)
         earliest = F.min(F.struct(*_DOCUMENT, "starts")).alias("earliest")
         distinct = cut.groupBy("anchor", "content", "windows").agg(earliest)
         return store(distinct.select("anchor", "content", "windows", "earliest.*"), "stretches")
@@ -150,7 +154,7 @@ def _stretches(batch: TextBatch, windows: Windows) -> _Stretches:
 
 
 def _anchor_changes(symbols: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
-    """The windows at which the anchor changes, those anchors, and the windows that end in theirs."""
+    """The windows where the anchor changes, those anchors, and the windows that end in theirs."""
     width = windows.size - windows.anchor_size + 1
     none = np.empty(0, np.int64)
     changes, anchors, arrivals = [none], [none], [none]
@@ -188,8 +192,8 @@ def _cut_passages(
     places = text * _TEXT_SPACING + starts
     begins, ends = merge_spans(np.sort(places), np.sort(places + counts))
     text, starts = np.divmod(begins, _TEXT_SPACING)
-    position = firsts[text] + starts
-    contents = pa.array(windows.contents(batch, position, position + ends - begins + windows.size - 1))
+    passages = _text_under(batch, windows, firsts[text] + starts, ends - begins)
+    contents = pa.array(map(windows.spelled, passages), pa.binary())
     per_text = partial(pa.ListArray.from_arrays, np.searchsorted(text, np.arange(len(batch) + 1)))
     joined = pc.binary_join(per_text(contents), b"")
     return joined, ids, variants, per_text(pc.binary_length(contents)), per_text(starts)
@@ -206,26 +210,31 @@ def _cut_stretches(
     bounds = starts_of(sizes.flatten().to_numpy())
     batch = TextBatch(split_buffer(b"".join(passages.to_pylist()), bounds))
     found = _stretches(batch, windows)
-    ends = found.position + found.windows + windows.size - 1
-    contents = windows.contents(batch, found.position, ends)
+    contents = pa.array(_text_under(batch, windows, found.position, found.windows), pa.binary())
     documents = pc.list_parent_indices(sizes).to_numpy()[found.text]
     starts = passage_starts.flatten().to_numpy()[found.text] + found.start
 
-    copies, example = defaultdict(list), {}
-    for number, (document, start) in enumerate(zip(documents.tolist(), starts.tolist())):
-        copies[document, contents[number]].append(start)
-        example[document, contents[number]] = number
-    chosen = np.fromiter(example.values(), np.int64, len(example))
+    copies = documents << 32 | contents.dictionary_encode().indices.to_numpy()
+    order = np.argsort(copies, kind="stable")
+    firsts, _ = runs(copies[order])
+    chosen = order[firsts]
     return (
         found.anchor[chosen],
-        [content for _, content in copies],
+        contents.take(chosen),
         found.windows[chosen],
         ids.take(documents[chosen]),
         variants.take(documents[chosen]),
-        list(copies.values()),
+        pa.ListArray.from_arrays(np.append(firsts, len(order)), starts[order]),
     )
 
 
+def _text_under(
+    batch: TextBatch, windows: Windows, positions: np.ndarray, counts: np.ndarray
+) -> list[bytes]:
+    starts, ends = windows.in_bytes(batch, positions, positions + counts + windows.size - 1)
+    return [batch.buffer[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+
+
 def _covered_spans(size: int, documents: pa.ListArray) -> Columns:
     """Each document lists its suspect runs and, again, their original parts: those cancel out."""
     removed = []

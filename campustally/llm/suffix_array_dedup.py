@@ -29,8 +29,11 @@ class _ByteWindows:
     def gram_hashes(self, symbols: np.ndarray) -> np.ndarray:
         return gram_hashes(mix(eight_bytes(symbols).copy()), self.anchor_size // 8, stride=8)
 
-    def contents(self, batch: TextBatch, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-        return [batch.buffer[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+    def in_bytes(self, batch: TextBatch, starts: np.ndarray, ends: np.ndarray) -> repeats.Bounds:
+        return starts, ends
+
+    def spelled(self, passage: bytes) -> bytes:
+        return passage
 
 
 def remove_repeated_bytes(

@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from campustally.llm import repeats
 from campustally.llm.arrays import gram_hashes, owners_of, runs, starts_of
 from campustally.llm.tasks import Columns, add_columns, map_groups, store
-from campustally.llm.texts import TextBatch
+from campustally.llm.texts import TextBatch, single_spaced
+from campustally.sources.sizes import shuffle_partitions
+
+_SMALLEST_SUBTREE = 1000
 
 
 @dataclass(frozen=True)
@@ -35,9 +38,11 @@ class _WordWindows:
     def gram_hashes(self, symbols: np.ndarray) -> np.ndarray:
         return gram_hashes(symbols, self.anchor_size)
 
-    def contents(self, batch: TextBatch, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-        bounds = zip(batch.word_bounds[starts, 0].tolist(), batch.word_bounds[ends - 1, 1].tolist())
-        return [b" ".join(batch.buffer[start:end].split()) for start, end in bounds]
+    def in_bytes(self, batch: TextBatch, starts: np.ndarray, ends: np.ndarray) -> repeats.Bounds:
+        return batch.word_bounds[starts, 0], batch.word_bounds[ends - 1, 1]
+
+    def spelled(self, passage: bytes) -> bytes:
+        return single_spaced(passage)
 
 
 def remove_repeated_words(
@@ -59,22 +64,28 @@ def remove_repeated_words(
     find_originals = partial(_find_originals, min_words, subtree_suffixes)
     marked = repeats.with_repeated_spans(docs, _WordWindows(min_words), find_originals)
     content = F.col("text").cast("string").cast("binary")
-    cut = add_columns(marked, _cut_out, "text binary, kept binary, n_words long", content, "removed")
+    schema = "text binary, kept binary, n_words long"
+    cut = add_columns(marked, _cut_out, schema, content, "removed")
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
 def _find_originals(size: int, limit: int, stretches: DataFrame) -> DataFrame:
-    """With copies merged, the anchors sift once more: a stretch alone with its own meets no other."""
-    counts = stretches.groupBy("anchor").count()
-    shared = store(counts.where("count > 1").select("anchor"), "shared-anchors").for_join()
-    alone = stretches.join(shared, "anchor", "anti").withColumn("start", F.explode("starts"))
+    """With copies merged, anchors sift once more: a stretch alone with its own meets no other."""
+    counts = stretches.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("windows").alias("all"))
+    shared = store(counts.where("n > 1").drop("n"), "shared-anchors")
+    anchors = shared.for_join(shared.rows.select("anchor"))
+    alone = stretches.join(anchors, "anchor", "anti").withColumn("start", F.explode("starts"))
     whole = alone.select("id", "variant", repeats.pack_runs(F.col("start"), F.col("windows")))
 
-    suffixes = _suffixes(stretches.join(shared, "anchor", "semi"), size)
-    grouped = _with_prefixes(suffixes, size, limit).withColumns(
+    # A subtree that fits in memory may still be more than a task's fair share.
+    (total,) = shared.rows.agg(F.zeroifnull(F.sum("all"))).first()
+    share = max(total // shuffle_partitions(stretches.sparkSession), _SMALLEST_SUBTREE)
+    meeting = store(stretches.join(anchors, "anchor", "semi"), "meeting-stretches").rows
+    grouped = _with_prefixes(_suffixes(meeting, size), size, min(limit, share)).withColumns(
         {"prefix": F.xxhash64("prefix"), "suffix": F.col("suffix").cast("binary")}
     )
-    return map_groups(grouped, "prefix", partial(_in_first_document, size), repeats.RUNS).union(whole)
+    judged = map_groups(grouped, "prefix", partial(_in_first_document, size), repeats.RUNS)
+    return judged.union(whole)
 
 
 def _suffixes(stretches: DataFrame, size: int) -> DataFrame:
@@ -167,4 +178,4 @@ def _cut_out(contents: pa.Array, removed: pa.ListArray) -> Columns:
             byte_at = np.append(starts, len(text))
             in_bytes = [{edge: byte_at[word] for edge, word in span.items()} for span in spans]
             texts[number] = b"".join(text[part] for part in repeats.kept_slices(in_bytes))
-    return texts, [b" ".join((text or b"").split()) for text in texts], batch.word_counts
+    return texts, [single_spaced(text or b"") for text in texts], batch.word_counts

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from campustally.llm.arrays import GOLDEN_RATIO, eight_bytes, mix, ranges, starts_of
 
+PLAIN_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+
 _LAST_ID = 2**63 - 1
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
@@ -28,6 +30,12 @@ def text_variant() -> Column:
     return F.hash(text_bytes())
 
 
+def single_spaced(text: bytes) -> bytes:
+    """The words of ``text`` with one space between them."""
+    spaced = text.translate(PLAIN_SPACES).strip()
+    return b" ".join(spaced.split()) if b"  " in spaced else spaced
+
+
 class TextBatch:
     """UTF-8 texts in one buffer, with white space before, between and after them."""
 
