@@ -14,10 +14,11 @@ from campustally.llm.arrays import starts_of
 LARGEST_VOCABULARY = 1 << 21
 LONGEST_BLOCK = 1 << 15
 
-# A lane's range starts at 2 ** 62, and is widened by a 32-bit word whenever it is 2 ** 30 or less.
-_FLOOR_BITS = 30
+# Probabilities are 30-bit fractions. A lane's range starts at 2 ** 62, and is widened by a 32-bit
+# word whenever it is 2 ** 30 or less.
+_FRACTION_BITS = 30
 _WORD_BITS = 32
-_RANGE_BITS = _FLOOR_BITS + _WORD_BITS
+_RANGE_BITS = _FRACTION_BITS + _WORD_BITS
 
 # Four 16-bit mixture weights share one integer. In a step each loses a 32nd and the component
 # that predicted the id gains the reward, so none reaches zero and their sum stays below 2 ** 13.
@@ -35,6 +36,7 @@ _REWARDS = _REWARD << 16 * np.array([_ORDER_0, _ORDER_1, _ORDER_2, _ORDER_2, _NE
 
 _FIRST_RECOUNT = 32
 _PAIR_HASH_FACTOR = 2531
+_STRIP = 128
 
 
 def encode_blocks(blocks: np.ndarray, vocabulary_size: int) -> list[bytes]:
@@ -43,47 +45,55 @@ def encode_blocks(blocks: np.ndarray, vocabulary_size: int) -> list[bytes]:
     model = _Mixture(lanes, length, vocabulary_size)
     symbols, new_ids = _number_symbols(blocks, vocabulary_size)
     low, span = np.zeros(lanes, np.int64), np.full(lanes, 1 << _RANGE_BITS)
-    words, cursor = np.zeros((length + 1) * lanes, np.int64), np.arange(lanes)
-    for step in range(length):
-        symbol = symbols[step].astype(np.int64)
-        model.predict(span)
-        start, span = model.interval(symbol)
-        low += start + model.new_id_size * new_ids[step]
-        model.learn(symbol)
-
-        narrow = (span <= 1 << _FLOOR_BITS).astype(np.int64)
-        words[cursor] = word = (low >> _FLOOR_BITS) * narrow
-        cursor += narrow * lanes
-        shift = narrow * _WORD_BITS
-        low = low - (word << _FLOOR_BITS) << shift
-        span <<= shift
-    return [_finish(words[lane : cursor[lane] : lanes], int(low[lane])) for lane in range(lanes)]
+    words, cursor = np.empty(length * lanes, np.int64), np.arange(lanes)
+    for symbol, new_id in zip(symbols, new_ids):
+        model.predict()
+        start, size = model.code(symbol)
+        start += model.new_id_size * new_id
+        span >>= _FRACTION_BITS
+        low += span * start
+        span *= size
+
+        (narrow,) = (span <= 1 << _FRACTION_BITS).nonzero()
+        settled, at = low.take(narrow), cursor.take(narrow)
+        words[at], cursor[narrow] = settled >> _FRACTION_BITS, at + lanes
+        low[narrow] = (settled & (1 << _FRACTION_BITS) - 1) << _WORD_BITS
+        span[narrow] <<= _WORD_BITS
+    counts = cursor // lanes
+    by_lane = _transposed(words.reshape(length, lanes)[: counts.max()])
+    return [_finish(own[:count], rest) for own, count, rest in zip(by_lane, counts, low.tolist())]
 
 
 def decode_blocks(codes: Sequence[bytes], length: int, vocabulary_size: int) -> np.ndarray:
-    """A row of ``length`` ids for each code. A damaged code gives wrong ids rather than an error."""
+    """A row of ``length`` ids for each code. A damaged code gives wrong ids, not an error."""
     lanes = len(codes)
-    model = _Mixture(lanes, length, vocabulary_size)
+    model = _InvertibleMixture(lanes, length, vocabulary_size)
     words = np.frombuffer(b"".join(codes), ">u4").astype(np.uint32)
     cursor = starts_of(np.array([len(code) // 4 for code in codes])) + 2
     value = words[cursor - 2].astype(np.int64) << _WORD_BITS | words[cursor - 1]
     span = np.full(lanes, 1 << _RANGE_BITS)
-    new_ids = np.empty((length, lanes), np.uint32)
-    for step in range(length):
-        model.predict(span)
-        symbol = model.symbol_at(value)
-        start, span = model.interval(symbol)
-        value -= start
-        new = model.is_new.nonzero()[0]
-        new_ids[step, new], value[new] = np.divmod(value[new], span[new])
-        model.learn(symbol)
-
-        narrow = (span <= 1 << _FLOOR_BITS).astype(np.int64)
-        shift = narrow * _WORD_BITS
-        value = (value << shift) + words.take(cursor, mode="clip") * narrow
-        span <<= shift
-        cursor += narrow
-    return _name_symbols(_transposed(model.history), _transposed(new_ids))
+    id_of_symbol = np.zeros((length + 2, lanes), np.uint32)
+    for _ in range(length):
+        model.predict()
+        span >>= _FRACTION_BITS
+        fraction = (value // span).astype(np.int32)
+        symbol = model.symbol_at(fraction)
+        start, size = model.code(symbol)
+        (new,) = model.is_new.nonzero()
+        new_id, rest = np.divmod((fraction - start).take(new), size.take(new))
+        id_of_symbol[symbol.take(new), new], start[new] = new_id, fraction.take(new) - rest
+        value -= span * start
+        span *= size
+
+        (narrow,) = (span <= 1 << _FRACTION_BITS).nonzero()
+        at = cursor.take(narrow)
+        value[narrow] = value.take(narrow) << _WORD_BITS | words.take(at, mode="clip")
+        span[narrow] <<= _WORD_BITS
+        cursor[narrow] = at + 1
+    blocks, symbols = np.empty((lanes, length), np.uint32), _transposed(model.history)
+    for lane, ids in enumerate(_transposed(id_of_symbol[: symbols.max() + 1])):
+        ids.take(symbols[lane], out=blocks[lane], mode="clip")
+    return blocks
 
 
 class _Mixture:
@@ -100,134 +110,165 @@ class _Mixture:
     def __init__(self, lanes: int, length: int, vocabulary_size: int):
         if not (0 < length <= LONGEST_BLOCK and 0 < vocabulary_size <= LARGEST_VOCABULARY):
             raise ValueError(f"cannot code blocks of {length} ids below {vocabulary_size}")
-        self._vocabulary_size = vocabulary_size
-        self._hash_mask = (1 << (length - 1).bit_length()) - 1
-        # Lanes that are a power of two apart would compete for the same cache lines.
-        self._width = self._hash_mask + 33
-        self._lane = np.arange(lanes) * self._width
-        self._after_one, self._after_two, self._cumulative, self._symbol_of_slot = np.zeros(
-            (4, lanes * self._width), np.uint16
-        )
+        self._vocabulary_size = np.array(vocabulary_size, np.int32)
+        self._pair_mask = np.full(lanes, (1 << (length - 1).bit_length()) - 1, np.uint16)
+        self._pair_factor = np.full(lanes, _PAIR_HASH_FACTOR, np.uint16)
+        self._lane, self._lanes = np.arange(lanes), np.full(lanes, lanes)
+        # With a row per symbol and a column per lane, the common symbols stay in the cache.
+        self._after_one, self._after_two = np.zeros((2, (2 * length + 1) * lanes), np.uint16)
+        self._cumulative = np.zeros((length + 2, lanes), np.uint16)
+        self._counts = np.zeros((1, lanes), np.int64)
         self._weights = np.full(lanes * _CONFIDENCE_STATES, _FIRST_WEIGHTS, "<i8")
         self._first_state = np.arange(lanes) * _CONFIDENCE_STATES
-        self._next_symbol, self._total = np.ones((2, lanes), np.int64)
-        self._previous = np.zeros(lanes, np.int64)
+        self._next_symbol, self._total = np.ones(lanes, np.uint16), np.ones(lanes, np.int32)
+        self._previous = np.zeros(lanes, np.uint16)
         self._one_context = self._two_context = self._lane
         self._was_right = np.zeros(lanes, np.uint8)
         self.history = np.empty((length, lanes), np.uint16)
-        self._step = 0
-        self._recount()
-
-    def predict(self, span: np.ndarray) -> None:
-        """Divide each lane's ``span`` among the predictions of its next symbol."""
-        self._guess_one = self._after_one.take(self._one_context).astype(np.int64)
-        self._guess_two = self._after_two.take(self._two_context).astype(np.int64)
-        has_guess = (self._guess_two > 0).view(np.uint8)
-        agree = (self._guess_one == self._guess_two).view(np.uint8)
-        self._state = self._first_state + (has_guess + 2 * agree + 4 * self._was_right)
-        self._packed = self._weights[self._state]
-        weights, unit = self._packed.view("<u2").reshape(-1, 4).T, span >> _WEIGHT_BITS
-        self._count_size = unit * weights[_ORDER_0] // self._total
-        self._one_size = unit * weights[_ORDER_1]
-        self._two_size = unit * weights[_ORDER_2]
-        self.new_id_size = unit * weights[_NEW_ID] // self._vocabulary_size
-
-    def interval(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and size of the symbol's part of the span. New ids come after all symbols."""
-        entry = self._lane + symbol
+        self._step = self._counted = self._next_recount = 0
+
+    def predict(self) -> None:
+        """Divide each lane's probability among the predictions of its next symbol."""
+        if self._step == self._next_recount:
+            self._recount()
+        self._guess_one = self._after_one.take(self._one_context)
+        self._guess_two = self._after_two.take(self._two_context)
+        agree = self._guess_one == self._guess_two
+        has_guess = self._guess_two.astype(bool)
+        self._state = self._first_state + _bits(self._was_right, agree, has_guess)
+        self._packed = self._weights.take(self._state)
+        shares = self._packed.view("<u2").reshape(-1, 4).T.astype(np.int32, order="C")
+        shares <<= _FRACTION_BITS - _WEIGHT_BITS
+        self._count_size = shares[_ORDER_0] // self._total
+        self._one_size, self._two_size = shares[_ORDER_1], shares[_ORDER_2]
+        self.new_id_size = shares[_NEW_ID] // self._vocabulary_size
+
+    def code(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and size of the symbol's interval, after which the model learns from it.
+
+        The intervals of new ids come after those of all known symbols.
+        """
+        entry = self._cells(symbol)
         before = self._cumulative.take(entry)
-        start = self._count_size * before
-        size = self._count_size * (self._cumulative[1:].take(entry) - before)
-        for guess, share in (self._guess_one, self._one_size), (self._guess_two, self._two_size):
-            start += share * (guess < symbol)
-            size += share * (guess == symbol)
+        one_right, two_right = self._guess_one == symbol, self._guess_two == symbol
         self.is_new = symbol == self._next_symbol
-        return start, size + (self.new_id_size - size) * self.is_new
-
-    def symbol_at(self, value: np.ndarray) -> np.ndarray:
-        """The symbol whose interval holds ``value``."""
-        # With the shares of the two guesses taken out, what is left is in units of counts.
-        two_first = self._guess_two < self._guess_one
-        past_one = value - self._count_size * self._cumulative.take(self._lane + self._guess_one)
-        past_two = value - self._count_size * self._cumulative.take(self._lane + self._guess_two)
-        rest = value - _clamp(past_one - self._two_size * two_first, self._one_size)
-        rest -= _clamp(past_two - self._one_size * ~two_first, self._two_size)
-        slot = _clamp(rest // self._count_size, self._total)
-        return self._symbol_of_slot.take(self._lane + slot).astype(np.int64)
-
-    def learn(self, symbol: np.ndarray) -> None:
-        one_right = (self._guess_one == symbol).view(np.uint8)
-        self._was_right = (self._guess_two == symbol).view(np.uint8)
-        outcome = one_right + 2 * self._was_right + 4 * self.is_new.view(np.uint8)
-        decay = self._packed >> _DECAY_BITS & _DECAY_MASK
-        self._weights[self._state] = self._packed - decay + _REWARDS.take(outcome)
-
-        self.history[self._step] = short = symbol.astype(np.uint16)
-        self._after_one[self._one_context] = self._after_two[self._two_context] = short
-        pair = self._previous * _PAIR_HASH_FACTOR + symbol & self._hash_mask
-        self._one_context, self._two_context = self._lane + symbol, self._lane + pair
-        self._previous = symbol
+        start = self._count_size * before
+        start += self._one_size * (self._guess_one < symbol)
+        start += self._two_size * (self._guess_two < symbol)
+        size = self._count_size * (self._cumulative[1:].take(entry) - before - self.is_new)
+        size += self._one_size * one_right
+        size += self._two_size * two_right
+        size += self.new_id_size * self.is_new
+
+        self._packed -= self._packed >> _DECAY_BITS & _DECAY_MASK
+        self._packed += _REWARDS.take(_bits(self.is_new, two_right, one_right))
+        self._weights[self._state], self._was_right = self._packed, two_right
+        self._remember(symbol, entry)
+        return start, size
+
+    def _remember(self, symbol: np.ndarray, entry: np.ndarray) -> None:
+        self._after_one[self._one_context] = self._after_two[self._two_context] = symbol
+        pair = self._previous * self._pair_factor + symbol & self._pair_mask
+        self._one_context, self._two_context = entry, self._cells(pair)
+        self.history[self._step] = self._previous = symbol
         self._next_symbol += self.is_new
         self._total += self.is_new
         self._step += 1
-        if self._step == self._next_recount < len(self.history):
-            self._recount()
 
     def _recount(self) -> None:
-        """Fill the order-0 tables, with room for every symbol that may appear before next time."""
+        """Fill the order-0 table, with room for every symbol that may appear before next time."""
         self._next_recount = min(max(2 * self._step, _FIRST_RECOUNT), len(self.history))
         lanes, known = len(self._lane), int(self._next_symbol.max())
-        cells = self.history[: self._step] + np.arange(lanes) * known
-        counts = np.ones((lanes, known + self._next_recount - self._step), np.uint16)
-        seen = np.bincount(cells.ravel(), minlength=lanes * known).reshape(lanes, known)
-        counts[:, :known] = np.maximum(seen, 1)
-        ends = np.cumsum(counts, axis=1, dtype=np.uint16)
-        self._cumulative.reshape(lanes, -1)[:, 1 : counts.shape[1] + 1] = ends
+        cells = self._cells(self.history[self._counted : self._step])
+        counts = np.bincount(cells.ravel(), minlength=known * lanes).reshape(known, lanes)
+        counts[: len(self._counts)] += self._counts
+        self._counts, self._counted = counts, self._step
+        self._cumulative[1 : known + 1] = np.maximum(counts, 1)
+        for row in range(known):
+            self._cumulative[row + 1] += self._cumulative[row]
+        self._count_on(self._cumulative, known)
         self._total[:] = self._step + 1
 
-        slots = self._symbol_of_slot.reshape(lanes, -1)[:, : self._next_recount + 1]
-        slots[:, : self._step + 1], slots[:, self._step + 1 :] = 0, 1
-        self._symbol_of_slot[self._lane[:, None] + np.minimum(ends[:, :known], self._step + 1)] = 1
-        np.cumsum(slots, axis=1, dtype=np.uint16, out=slots)
+    def _count_on(self, table: np.ndarray, row: int) -> None:
+        """Go on from ``row`` in steps of one, which is what each coming symbol will count."""
+        coming = np.arange(1, self._next_recount - self._step + 1, dtype=np.uint16)
+        np.add(table[row], coming[:, None], out=table[row + 1 : row + 1 + len(coming)])
 
+    def _cells(self, rows: np.ndarray) -> np.ndarray:
+        cells = rows * self._lanes
+        cells += self._lane
+        return cells
 
-def _clamp(values: np.ndarray, highest: np.ndarray) -> np.ndarray:
-    return np.minimum(np.maximum(values, 0), highest)
+
+class _InvertibleMixture(_Mixture):
+    """The decoder's model, which also keeps the symbol of every unit of the order-0 counts."""
+
+    def __init__(self, lanes: int, length: int, vocabulary_size: int):
+        super().__init__(lanes, length, vocabulary_size)
+        self._symbol_of_unit = np.zeros_like(self._cumulative)
+        self._zeros = np.zeros(lanes, np.int32)
+
+    def symbol_at(self, fraction: np.ndarray) -> np.ndarray:
+        """The symbol whose interval holds ``fraction``."""
+        # With the shares of the two guesses taken out, what is left is in units of counts.
+        two_first = self._guess_two < self._guess_one
+        past_one = fraction - self._counted_before(self._guess_one)
+        past_two = fraction - self._counted_before(self._guess_two)
+        rest = fraction - self._clamp(past_one - self._two_size * two_first, self._one_size)
+        rest -= self._clamp(past_two - self._one_size * ~two_first, self._two_size)
+        unit = self._clamp(rest // self._count_size, self._total)
+        return self._symbol_of_unit.take(self._cells(unit))
+
+    def _counted_before(self, symbol: np.ndarray) -> np.ndarray:
+        return self._count_size * self._cumulative.take(self._cells(symbol))
+
+    def _clamp(self, values: np.ndarray, highest: np.ndarray) -> np.ndarray:
+        return np.minimum(np.maximum(values, self._zeros), highest)
+
+    def _recount(self) -> None:
+        super()._recount()
+        in_order = np.sort(_transposed(self.history[: self._step]))
+        self._symbol_of_unit[1 : self._step + 1] = _transposed(in_order)
+        self._symbol_of_unit[self._step + 1] = self._next_symbol
+        self._count_on(self._symbol_of_unit, self._step + 1)
+
+
+def _bits(high: np.ndarray, middle: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Three truth values as a number. Adding is faster than shifting or multiplying."""
+    number = high.view(np.uint8)
+    number = number + number + middle.view(np.uint8)
+    return number + number + low.view(np.uint8)
 
 
 def _number_symbols(blocks: np.ndarray, vocabulary_size: int) -> tuple[np.ndarray, np.ndarray]:
     """By step and lane: the symbol of each id, and the id itself where it is new, else 0."""
-    symbols, new_ids = np.empty(blocks.shape, np.uint16), np.empty(blocks.shape, np.uint32)
-    steps, first_step = np.arange(blocks.shape[1]), np.empty(vocabulary_size, np.int64)
-    for lane, ids in enumerate(blocks):
-        ids = ids.astype(np.int64)
-        first_step[ids] = len(steps)
-        np.minimum.at(first_step, ids, steps)
-        first = first_step[ids]
-        is_new = first == steps
-        symbols[lane], new_ids[lane] = np.cumsum(is_new)[first], ids * is_new
+    # Rows that are a power of two apart would compete for the same cache lines when transposed.
+    shape = len(blocks), blocks.shape[1] + 32
+    symbols, new_ids = np.empty(shape, np.uint16)[:, :-32], np.empty(shape, np.int32)[:, :-32]
+    steps = np.arange(blocks.shape[1], dtype=np.uint16)
+    by_id = np.empty(vocabulary_size, np.uint16)
+    for lane, block in enumerate(blocks):
+        ids = block.astype(np.int64)
+        # Of repeated indices the last is assigned, which here is each id's first step.
+        by_id[ids[::-1].copy()] = steps[::-1].copy()
+        is_new = by_id.take(ids) == steps
+        distinct = ids.compress(is_new)
+        by_id[distinct] = steps[: len(distinct)] + 1
+        symbols[lane], new_ids[lane] = by_id.take(ids), block * is_new
     return _transposed(symbols), _transposed(new_ids)
 
 
-def _name_symbols(symbols: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Complete ``ids``, which so far is right only where each symbol first appears."""
-    for lane_symbols, lane_ids in zip(symbols, ids):
-        newest = np.maximum.accumulate(lane_symbols)
-        first_steps = np.flatnonzero(newest[1:] != newest[:-1]) + 1
-        lane_ids[:] = lane_ids[np.concatenate([[0, 0], first_steps])].take(lane_symbols)
-    return ids
-
-
 def _transposed(table: np.ndarray) -> np.ndarray:
     """A transposed copy, made in strips that stay in the processor's cache."""
     result = np.empty(table.shape[::-1], table.dtype)
-    for start in range(0, len(table), 16):
-        result[:, start : start + 16] = table[start : start + 16].T
+    for start in range(0, len(table), _STRIP):
+        result[:, start : start + _STRIP] = table[start : start + _STRIP].T
     return result
 
 
 def _finish(words: np.ndarray, low: int) -> bytes:
     """Add up a lane's words, each of which may carry one into the word before, and its rest."""
-    digits, carries = (int.from_bytes(part.astype(">u4").tobytes()) for part in (words, words >> 32))
+    digits = int.from_bytes(words.astype(">u4").tobytes())
+    carries = int.from_bytes((words >> _WORD_BITS).astype(">u4").tobytes())
     number = (digits + (carries << _WORD_BITS) << _RANGE_BITS) + low
     return number.to_bytes(4 * (len(words) + 2))

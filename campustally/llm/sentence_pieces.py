@@ -88,8 +88,8 @@ class _Codec:
         return self._cache.encode(split_buffer(data, starts), np.flatnonzero(is_first[starts]))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        known = ids.flatten().fill_null(-1).to_numpy()
-        known = np.where((known < 0) | (known >= len(self._spellings)), len(self._spellings) - 1, known)
+        given, unknown = ids.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
+        known = np.where((given < 0) | (given > unknown), unknown, given)
         bounds = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()], dtype=np.int32)
         pieces = pa.ListArray.from_arrays(bounds, self._spellings.take(known), mask=ids.is_null())
         texts = pc.binary_join(pieces, b"")

@@ -12,14 +12,13 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from campustally.llm.tasks import slices
-from campustally.llm.texts import TextBatch, split_buffer
+from campustally.llm.texts import PLAIN_SPACES, TextBatch, split_buffer
 from campustally.llm.word_cache import TEXT_PER_CALL, WordCache
 from campustally.sources.folders import Folder
 
 ID_TYPE = np.dtype("<u4")
 
 _TRIAL_TEXT = b" One,  TWO's\t3.5\n(four)\r\nfive.\vsix\fe.g.,x... "
-_PLAIN_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _SEPARATOR = b" ^ "
 
 
@@ -40,7 +39,7 @@ def read_vocabulary(spark: SparkSession, path: str) -> bytes:
 
 
 class DocumentEncoder:
-    """Turns texts into ids inside tasks. The vocabulary is broadcast, and parsed once per worker."""
+    """Turns texts into ids inside tasks. The vocabulary is parsed once per worker."""
 
     def __init__(self, spark: SparkSession, tokenizer_path: str, end_id: int):
         definition = read_vocabulary(spark, tokenizer_path)
@@ -55,9 +54,10 @@ class DocumentEncoder:
         for batch in batches:
             for part in slices(batch["text"], TEXT_PER_CALL):
                 ids = encoder.encode(batch["text"][part])
-                flat, bounds = ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_pylist()
-                for doc_id, start, end in zip(batch["doc_id"][part].to_pylist(), bounds, bounds[1:]):
-                    yield doc_id, flat[start:end].tobytes() + self._end
+                flat, bounds = ids.values.to_numpy(), ids.offsets.to_pylist()
+                doc_ids = batch["doc_id"][part].to_pylist()
+                for doc_id, start, end in zip(doc_ids, bounds, bounds[1:]):
+                    yield doc_id, flat[start:end].astype(ID_TYPE).tobytes() + self._end
 
 
 class _TextEncoder:
@@ -78,17 +78,18 @@ class _TextEncoder:
         self._separator_ids = self._ids_of(_SEPARATOR)
         self._cache = WordCache(self._encode_words)
         trial = pa.array([_TRIAL_TEXT, *self._added])
-        self.encode = self._by_word if self._by_word(trial) == self._by_text(trial) else self._by_text
+        can_cache = self._by_word(trial) == self._by_text(trial)
+        self.encode = self._by_word if can_cache else self._by_text
 
     def _by_text(self, texts: pa.Array) -> pa.ListArray:
         return pa.array(map(self._ids_of, texts.to_pylist()), pa.list_(pa.int32()))
 
     def _by_word(self, texts: pa.Array) -> pa.ListArray:
         batch = TextBatch(texts)
-        folded = batch.buffer.translate(_PLAIN_SPACES.lower())
+        folded = batch.buffer.translate(PLAIN_SPACES.lower())
         # Special tokens are recognised before the tokenizer folds case.
         if any(token[:1].lower() in folded and token.lower() in folded for token in self._added):
-            folded = batch.buffer.translate(_PLAIN_SPACES)
+            folded = batch.buffer.translate(PLAIN_SPACES)
         data = np.frombuffer(folded, np.uint8)
         begins = (data == ord(".")) | (data == ord(","))
         begins[1:] &= data[:-1] - ord("a") <= ord("z") - ord("a")

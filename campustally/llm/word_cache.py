@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 TEXT_PER_CALL = 8 << 20
 
 _CAPACITY_BYTES = 64 << 20
+_MOST_CHUNKS = 1024
 _WORDS_PER_ENCODING = 512
 
 
@@ -18,8 +19,8 @@ class WordCache:
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray]):
         self._encode = encode
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._words = pa.chunked_array([], pa.binary())
+        self._ids = pa.chunked_array([], pa.list_(pa.int32()))
 
     def encode(self, words: pa.Array, first_words: np.ndarray) -> pa.ListArray:
         """The ids of each text, given the words of all and the index of each text's first."""
@@ -29,21 +30,25 @@ class WordCache:
         return pa.ListArray.from_arrays(offsets, by_word.values)
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        places = pc.index_in(self._words, distinct)
+        known = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), known)
+        ids = self._ids.filter(places.is_valid()).combine_chunks()
+        if len(missing):
+            ids = pa.concat_arrays([ids, self._remember(distinct.take(missing))])
+        return ids.take(np.argsort(np.append(known, missing)))
+
+    def _remember(self, words: pa.Array) -> pa.ListArray:
+        """Encode new words, and keep them as one more chunk so that nothing is copied."""
+        starts = range(0, len(words), _WORDS_PER_ENCODING)
+        ids = pa.concat_arrays(self._encode(words.slice(at, _WORDS_PER_ENCODING)) for at in starts)
+        self._words = pa.chunked_array([*self._words.chunks, words])
+        self._ids = pa.chunked_array([*self._ids.chunks, ids])
         # Common words were met first, so the older half is the one worth keeping.
-        while self._words.nbytes + self._ids.nbytes > _CAPACITY_BYTES:
+        while self._words.nbytes + self._ids.nbytes > _CAPACITY_BYTES or self._is_scattered():
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
-        wanted = pc.index_in(self._words, distinct)
-        entry = np.full(len(distinct), -1)
-        entry[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
-        missing = np.flatnonzero(entry < 0)
-        if len(missing):
-            entry[missing] = len(self._words) + np.arange(len(missing))
-            self._remember(distinct.take(missing))
-        return self._ids.take(entry)
+        return ids
 
-    def _remember(self, words: pa.Array) -> None:
-        starts = range(0, len(words), _WORDS_PER_ENCODING)
-        ids = [self._encode(words.slice(start, _WORDS_PER_ENCODING)) for start in starts]
-        self._ids = pa.concat_arrays([self._ids, *ids])
-        self._words = pa.concat_arrays([self._words, words])
+    def _is_scattered(self) -> bool:
+        return self._words.num_chunks > _MOST_CHUNKS

@@ -38,7 +38,9 @@ def test_short_documents_pack_tightly_without_being_cut():
 
 
 @pytest.mark.parametrize(("capacity", "open_windows"), [(2048, 4096), (50, 3)])
-def test_every_id_lies_in_exactly_one_piece(spark, tokenizer_path, tokenize, capacity, open_windows):
+def test_every_id_lies_in_exactly_one_piece(
+    spark, tokenizer_path, tokenize, capacity, open_windows
+):
     chance = random.Random(14)
     rows = odd_rows() + [(100 + n, prose(chance, chance.randrange(300))) for n in range(100)]
     docs = documents(spark, rows)
