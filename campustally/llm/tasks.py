@@ -45,6 +45,7 @@ def add_columns(
     arrow_schema = to_arrow_schema(struct)
 
     def in_slices(*columns: pa.Array) -> pa.Array:
+        _release_memory()
         parts = slices(columns[0], slice_size)
         results = (function(*(column[part] for column in columns)) for part in parts)
         return pa.concat_arrays([_batch(one, arrow_schema).to_struct_array() for one in results])
@@ -65,6 +66,7 @@ def map_partitions(
     arrow_schema = to_arrow_schema(struct)
 
     def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
         return (_batch(columns, arrow_schema) for columns in function(batches))
 
     return rows.mapInArrow(as_batches, struct)
@@ -136,6 +138,12 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _release_memory() -> None:
+    """A worker serves many tasks, and its allocators would keep the peak of each earlier one."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Send the library's source to the executors, so that it need not be installed there."""
     context, root = spark.sparkContext, Path(campustally.__file__).parent
