@@ -165,7 +165,9 @@ def _possible_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
     # Every pair across groups has a side outside the shingle's largest group, so only those search.
     sizes = prefixes.groupBy("shingle", "group").count().groupBy("shingle")
     largest = sizes.agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    searching = _look_up(prefixes, largest, "shingle").where("group <> largest")
+    outside = _look_up(prefixes, largest, "shingle").where("group <> largest")
+    # Spark splits no hot key of a join that inherits its partitions from the join before.
+    searching = store(outside, "searching").rows
     partners = prefixes.toDF("shingle", "partner", "partner_group", "other")
     # Bounds are tested once per shape of partner, and shapes are few however many texts have them.
     shapes = partners.select("shingle", "other").distinct()
