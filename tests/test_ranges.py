@@ -8,7 +8,12 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from campustally.operators.range_lookup import RangeLookup
-from campustally.operators.range_sets import flatten_ranges, overlapping_ranges, range_gaps
+from campustally.operators.range_sets import (
+    flatten_ranges,
+    overlapping_ranges,
+    range_gaps,
+    ranges_starting_inside,
+)
 from campustally.operators.ranges import RangeIndex, choose_levels, range_join
 from campustally.sources.tables import local_table
 from tests.awkward import MAX_LONG, MIN_LONG
@@ -133,3 +138,12 @@ def test_levels_keep_the_index_linear_in_the_ranges(ranges_by_width):
     levels = choose_levels(ranges_by_width)
     filed = sum(n * (2 ** max(w - levels[w], 0) + 1) for w, n in ranges_by_width.items())
     assert filed <= 8 * sum(ranges_by_width.values())
+
+
+def test_a_catch_all_range_does_not_gather_all_conflicts_in_one_task(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    bounds = [(0, 2**32 - 1), *((block << 24, (block << 24) + 9) for block in range(200))]
+    table = range_table(spark, bounds)
+    inside = ranges_starting_inside(table, table.columns[0])
+    per_task = inside.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(n for _, n in per_task) == 200 and max(n for _, n in per_task) < 100
