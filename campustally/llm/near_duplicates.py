@@ -57,13 +57,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     """
     classes = _classes(docs, similarity)
     rows = docs.select("doc_id", _digest().alias("digest"))
-    return rows.join(classes.rows.hint("merge"), "digest").select("doc_id", "class_id")
+    return rows.join(classes.hint("merge"), "digest").select("doc_id", "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each class of ``near_duplicate_classes``: one with the least id."""
     key = unused_name(docs, "document")
-    firsts = _classes(docs, similarity).rows.where("is_first")
+    firsts = _classes(docs, similarity).where("is_first")
     wanted = firsts.select(F.struct("id", "digest").alias(key))
     keyed = docs.withColumn(key, F.struct(ordering_id().alias("id"), _digest().alias("digest")))
     return keyed.dropDuplicates([key]).join(wanted.hint("merge"), key, "semi").drop(key)
@@ -73,7 +73,7 @@ def _digest() -> Column:
     return F.unhex(F.sha2(text_bytes(), 256))
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> Materialized:
+def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each distinct text's ``digest``, least ``id``, ``class_id`` and whether it ``is_first``."""
     texts = docs.select(
         text_bytes().alias("text"), _digest().alias("digest"), F.col("doc_id").cast("long")
@@ -87,27 +87,24 @@ def _classes(docs: DataFrame, similarity: Similarity) -> Materialized:
             F.coalesce("component", "node").alias("component"),
             F.struct(ordering_id().alias("id"), "digest", "doc_id").alias("own"),
         )
-        with store(placed, "components") as members:
-            firsts = members.rows.groupBy("component").agg(F.min("own").alias("first"))
-            classes = _look_up(members.rows, firsts, "component").selectExpr(
-                "own.digest", "own.id", "first.doc_id AS class_id", "own <=> first AS is_first"
-            )
-            return store(classes, "classes")
+        members = store(placed, "components").rows
+    firsts = members.groupBy("component").agg(F.min("own").alias("first"))
+    return _look_up(members, firsts, "component").selectExpr(
+        "own.digest", "own.id", "first.doc_id AS class_id", "own <=> first AS is_first"
+    )
 
 
 def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Verified links, from ``source`` to ``target``: enough of them to connect every class."""
     with _stars(nodes) as stars:
         involved = nodes.join(stars.rows.select("node").distinct(), "node").select("digest", "node")
-        fetched = _look_up(texts, involved, "digest").select("node", "text")
-        with store(fetched.dropDuplicates(["node"]), "candidate-texts") as contents:
-            spokes = stars.rows.where("node <> centre.node")
-            tried = spokes.selectExpr("node AS source", "centre.node AS target").distinct()
-            linked = _verified(tried, contents.rows, similarity)
-            with store(_unsettled(spokes, linked), "unsettled") as unsettled:
-                open_texts = contents.rows.join(unsettled.for_join(), "node")
-                rest = _possible_pairs(open_texts, similarity)
-            return linked.union(_verified(rest, contents.rows, similarity))
+        fetched = texts.join(involved.hint("merge"), "digest").select("node", "text")
+        contents = store(fetched.dropDuplicates(["node"]), "candidate-texts").rows
+        spokes = stars.rows.where("node <> centre.node")
+        tried = spokes.selectExpr("node AS source", "centre.node AS target").distinct()
+        linked = store(_verified(tried, contents, similarity), "links").rows
+        open_texts = contents.join(_unsettled(spokes, linked).hint("merge"), "node")
+    return linked.union(_verified(_possible_pairs(open_texts, similarity), contents, similarity))
 
 
 def _stars(nodes: DataFrame) -> Materialized:
@@ -171,7 +168,7 @@ def _possible_pairs(texts: DataFrame, similarity: Similarity) -> DataFrame:
     partners = prefixes.toDF("shingle", "partner", "partner_group", "other")
     # Bounds are tested once per shape of partner, and shapes are few however many texts have them.
     shapes = partners.select("shingle", "other").distinct()
-    hopeful = _look_up(searching, shapes, "shingle").where(
+    hopeful = searching.join(shapes.hint("merge"), "shingle").where(
         _highest_similarity(F.col("own"), F.col("other")) >= similarity.threshold - _ROUNDING
     )
     pairs = hopeful.join(partners.hint("merge"), ["shingle", "other"])
@@ -190,8 +187,7 @@ def _verified(pairs: DataFrame, contents: DataFrame, similarity: Similarity) ->
     for end in ("source", "target"):
         pairs = pairs.join(contents.toDF(end, f"{end}_text").hint("merge"), end)
     both = pairs.select("source_text", "target_text", "source", "target")
-    kept = map_slices(both, partial(_verify, similarity), "source long, target long")
-    return store(kept, "links").rows
+    return map_slices(both, partial(_verify, similarity), "source long, target long")
 
 
 def _look_up(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
