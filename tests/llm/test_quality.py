@@ -111,7 +111,7 @@ def test_covering_finds_planted_rules_despite_wrong_labels():
     assert (np.any([rule.covers(table) for rule in rules], axis=0) == truth).mean() > 0.99
 
 
-def test_learned_rules_reject_unseen_junk(spark):
+def test_learned_rules_reject_unseen_junk(spark, without_broadcasts):
     docs, labels = labelled(spark, 800)
     judged = apply_quality_rules(docs, fit_quality_rules(docs, labels, max_examples=300))
     assert judged.where("doc_id BETWEEN 500 AND 899 AND kept <> (doc_id % 4 > 0)").count() < 8
