@@ -88,6 +88,45 @@ def test_a_failing_input_leaves_the_database_as_it_was(spark, database):
     assert_same_rows(database.read(spark, "safe"), [(0,), (1,)])
 
 
+def test_appended_rows_arrive_once_although_a_task_was_retried(spark, database, monkeypatch):
+    send, retried = Database._send, []
+
+    def send_twice_at_first(self, rows, table, mode):
+        send(self, rows, table, mode)
+        if not retried:
+            retried.append(table)
+            send(self, rows, table, "append")
+
+    database.write(spark.range(2), "growing", "append")
+    monkeypatch.setattr(Database, "_send", send_twice_at_first)
+    database.write(spark.range(1, 3), "growing", "append")
+    assert_same_rows(database.read(spark, "growing"), [(0,), (1,), (1,), (2,)])
+
+
+@pytest.mark.parametrize("mode", ["append", "overwrite"])
+def test_rows_that_the_database_rejects_leave_the_table_as_it_was(spark, database, mode):
+    def counts(*rows):
+        return local_table(spark, list(rows), "n bigint, word string")
+
+    tables = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t"
+    listed = spark.read.jdbc(database.url, tables)
+    database._transact(spark, "CREATE TABLE own.kept (word VARCHAR(9), n BIGINT CHECK (n > 0))")
+    database.write(counts((1, "old")), "own.kept", mode)
+    with pytest.raises(Exception, match="check constraint"):
+        database.write(counts((2, "new"), (-1, "bad")), "own.kept", mode)
+    assert_same_rows(database.read(spark, "own.kept"), [("old", 1)])
+    assert_same_rows(listed, [("KEPT",)])
+
+
+def test_an_overwrite_replaces_the_rows_and_may_change_the_columns(spark, database):
+    database.write(spark.range(3), "replaced", "overwrite")
+    database.write(spark.range(7, 8), "replaced", "overwrite")
+    database.write(spark.range(9), "replaced", "ignore")
+    assert_same_rows(database.read(spark, "replaced"), [(7,)])
+    database.write(spark.range(1).selectExpr("'a' AS word", "id"), "replaced", "overwrite")
+    assert_same_rows(database.read(spark, "replaced"), [("a", 0)])
+
+
 @pytest.mark.parametrize("columns", [["word"], ["word", "n"], ["n", "word"]])
 def test_word_counts_that_are_mostly_one_are_read_in_even_parts(spark, database, columns):
     words = [None, "", " ", "\tx", "it's", "a\\b", "🙂", "w" * 40_000]
