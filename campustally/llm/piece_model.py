@@ -8,7 +8,7 @@ from enum import IntEnum
 # Field numbers and values of the public sentencepiece_model.proto.
 _PIECE, _TRAINER, _NORMALISER, _DENORMALISER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
-_MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 24, 35
+_MODEL_TYPE, _SPACE_AS_SUFFIX = 3, 24
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _UNIGRAM, _BPE = 1, 2
 _VARINT, _FIXED_64, _SIZED, _FIXED_32 = 0, 1, 2, 5
@@ -41,6 +41,7 @@ class PieceModel:
 
     pieces: list[Piece]
     is_bpe: bool
+    character_map: bytes
     adds_prefix: bool
     squeezes_spaces: bool
 
@@ -56,8 +57,7 @@ def parse_model(content: bytes) -> PieceModel:
     model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
     obstacles = {
         "is neither BPE nor unigram": model_type not in (_UNIGRAM, _BPE),
-        "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
-        "rewrites characters": normaliser.get(_CHARACTER_MAP) or denormaliser.get(_CHARACTER_MAP),
+        "rewrites decoded text": denormaliser.get(_CHARACTER_MAP),
         "marks the ends of words": trainer.get(_SPACE_AS_SUFFIX),
         "leaves spaces unmarked": not normaliser.get(_ESCAPE_SPACES, True),
         "has user-defined or unused pieces": any(
@@ -67,7 +67,7 @@ def parse_model(content: bytes) -> PieceModel:
     if found := [reason for reason, applies in obstacles.items() if applies]:
         raise ValueError(f"unsupported SentencePiece model: it {' and '.join(found)}")
     options = (bool(normaliser.get(number, True)) for number in (_DUMMY_PREFIX, _SQUEEZE_SPACES))
-    return PieceModel(pieces, model_type == _BPE, *options)
+    return PieceModel(pieces, model_type == _BPE, normaliser.get(_CHARACTER_MAP, b""), *options)
 
 
 def _piece(fields: dict) -> Piece:

@@ -1,11 +1,13 @@
 """A SentencePiece model compiled to weighted finite-state transducers.
 
 A text's ids are the output of the shortest path, in the tropical semiring, through the composition
-of the text with three machines:
+of the text with four machines:
 
+- the *character map*, which applies the model's rewrite rules, if it has any;
 - the *normaliser*, which marks spaces and may add a leading one or drop extra ones;
 - the *lexicon*, a trie that spells out a piece, emits its id and returns to its root, and that
-  emits the ids of a character's bytes where the character is no piece;
+  emits the ids of a character's bytes where the character is no piece. Without byte fallback, a
+  run of such characters is one unknown id;
 - the *grammar*, which weighs a sequence of pieces. In a unigram model each costs its negative log
   probability. The scores of a BPE model are only merge ranks, but a sequence is what merging
   yields exactly if every two neighbours, merged by themselves, yield those two (Berglund, Martens
@@ -19,6 +21,7 @@ import math
 from functools import lru_cache
 from itertools import pairwise
 
+from campustally.llm.character_map import CharacterMap
 from campustally.llm.piece_model import Kind, PieceModel
 
 SPACE_MARK = "▁"
@@ -29,7 +32,10 @@ _REMEMBERED_ARCS = 1 << 18
 
 class PieceTransducer:
     def __init__(self, model: PieceModel):
+        self._character_map = CharacterMap(model.character_map) if model.character_map else None
+        self._dropped_at_end = f" {SPACE_MARK}" if model.squeezes_spaces else ""
         self._normaliser = _compile_normaliser(model)
+        self._unknown_id = [piece.kind for piece in model.pieces].index(Kind.UNKNOWN)
         self._arcs: list[dict[str, int]] = [{}]
         self._spelled: list[str | None] = [None]
         self._ids: dict[str, int] = {}
@@ -44,15 +50,27 @@ class PieceTransducer:
         self._fallback_cost = max(self._costs.values()) + 10
         self._weight = lru_cache(_REMEMBERED_ARCS)(self._bpe_step) if model.is_bpe else self._step
 
-    def encode(self, text: str, at_start: bool = True) -> list[int]:
-        """The ids of a text, or of a part that follows a word and begins with a space."""
+    def encode(self, text: str) -> list[int]:
+        """The ids of a whole text."""
+        return self.encode_part(self.rewrite(text), at_start=True)
+
+    def rewrite(self, text: str) -> str:
+        """The steps that need a whole text: its rewrite rules, and dropping spaces at its end."""
+        if self._character_map:
+            text = self._character_map.rewrite(text.encode()).decode()
+        return text.rstrip(self._dropped_at_end)
+
+    def encode_part(self, text: str, at_start: bool) -> list[int]:
+        """The ids of a rewritten text's start, or of a part from the space after a word on."""
         symbols = self._normalise(text, _AT_START if at_start else _IN_TEXT)
         ids = []
         for piece in self._shortest_path(symbols):
             if piece in self._ids:
                 ids.append(self._ids[piece])
-            else:
+            elif self._byte_ids:
                 ids.extend(self._byte_ids[byte] for byte in piece.encode())
+            elif ids[-1:] != [self._unknown_id]:
+                ids.append(self._unknown_id)
         return ids
 
     def _add_piece(self, text: str, number: int, cost: float) -> None:

@@ -9,6 +9,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campustally.llm.arrays import ranges
 from campustally.llm.piece_model import Kind, Piece, parse_model
 from campustally.llm.piece_transducer import SPACE_MARK, PieceTransducer
 from campustally.llm.tasks import Columns, add_columns
@@ -26,8 +27,9 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``ids``, as SentencePiece gives them, and ``lossless``: whether they decode to the text.
 
     Null and empty texts have no ids and are lossless. A text is not if it holds U+2581, which comes
-    back as a space, or spaces that the model drops. Bytes that are no UTF-8 count as U+FFFD. BPE
-    and unigram models with byte fallback are supported, unless they rewrite characters.
+    back as a space, or characters that the model drops, rewrites or does not know. A text that its
+    rules erase altogether has no ids. Bytes that are no UTF-8 count as U+FFFD. BPE and unigram
+    models are supported, unless they have user-defined pieces.
     """
     model = _shared_model(docs.sparkSession, model_path)
 
@@ -69,14 +71,22 @@ class _Codec:
         model = parse_model(content)
         self._transducer = PieceTransducer(model)
         self._cache = WordCache(self._encode_words)
-        self._by_word = all(SPACE_MARK not in one.text.lstrip(SPACE_MARK) for one in model.pieces)
-        self._spellings = pa.array([*map(_spelling, model.pieces), _UNKNOWN], pa.binary())
-        self._is_silent = np.array([one.kind == Kind.CONTROL for one in model.pieces] + [False])
+        self._rewrites = bool(model.character_map) or model.squeezes_spaces
+        spelled = {one.text for one in model.pieces}
+        spans_words = any(SPACE_MARK in text.lstrip(SPACE_MARK) for text in spelled)
+        self._by_word = SPACE_MARK in spelled and not spans_words
+        self._unknown = len(model.pieces)
         has_prefix = model.adds_prefix or model.squeezes_spaces
-        marked = [has_prefix and one.text.startswith(SPACE_MARK) for one in model.pieces]
-        self._may_be_prefix = np.array([*marked, False])
+        opening = [*(_spelling(one, drop_mark=has_prefix) for one in model.pieces), _UNKNOWN]
+        self._spellings = pa.array([*map(_spelling, model.pieces), _UNKNOWN, *opening], pa.binary())
+        blank = SPACE_MARK if model.squeezes_spaces else None
+        silent = [one.kind == Kind.CONTROL or one.text == blank for one in model.pieces]
+        self._is_silent = np.array([*silent, False])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        if self._rewrites:
+            rewritten = map(self._transducer.rewrite, texts.cast(pa.string()).to_pylist())
+            texts = pa.array(rewritten, pa.binary())
         data = np.frombuffer(_TEXT_START.join([b"", *texts.to_pylist()]), np.uint8)
         is_first = data == _TEXT_START[0]
         begins = is_first.copy()
@@ -88,30 +98,31 @@ class _Codec:
         return self._cache.encode(split_buffer(data, starts), np.flatnonzero(is_first[starts]))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        given, unknown = ids.flatten().fill_null(-1).to_numpy(), len(self._spellings) - 1
-        known = np.where((given < 0) | (given > unknown), unknown, given)
+        given = ids.flatten().fill_null(-1).to_numpy()
+        known = np.where((given < 0) | (given > self._unknown), self._unknown, given)
         bounds = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()], dtype=np.int32)
+        # Up to a text's first spoken piece, the second half of the spellings applies.
+        starts, spoken = bounds[:-1], np.append(np.flatnonzero(~self._is_silent[known]), len(known))
+        ends = np.minimum(spoken[np.searchsorted(spoken, starts)] + 1, bounds[1:])
+        known[ranges(starts, ends - starts)] += len(self._spellings) // 2
         pieces = pa.ListArray.from_arrays(bounds, self._spellings.take(known), mask=ids.is_null())
-        texts = pc.binary_join(pieces, b"")
-
-        spoken = np.append(np.flatnonzero(~self._is_silent[known]), len(known))
-        first_spoken = np.append(known, -1)[spoken[np.searchsorted(spoken, bounds[:-1])]]
-        unprefixed = pc.binary_replace_slice(texts, 0, 1, b"")
-        return pc.if_else(self._may_be_prefix[first_spoken], unprefixed, texts)
+        return pc.binary_join(pieces, b"")
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        encode = self._transducer.encode_part
         ids = [
-            self._transducer.encode(word.lstrip(_TEXT_START).decode(), word.startswith(_TEXT_START))
+            encode(word.lstrip(_TEXT_START).decode(), at_start=word.startswith(_TEXT_START))
             for word in words.to_pylist()
         ]
         return pa.array(ids, pa.list_(pa.int32()))
 
 
-def _spelling(piece: Piece) -> bytes:
+def _spelling(piece: Piece, drop_mark: bool = False) -> bytes:
     if piece.kind == Kind.BYTE:
         return bytes([piece.byte])
     special = {Kind.CONTROL: b"", Kind.UNKNOWN: _UNKNOWN}
-    return special.get(piece.kind, piece.text.replace(SPACE_MARK, " ").encode())
+    text = piece.text.removeprefix(SPACE_MARK) if drop_mark else piece.text
+    return special.get(piece.kind, text.replace(SPACE_MARK, " ").encode())
 
 
 @lru_cache(maxsize=1)

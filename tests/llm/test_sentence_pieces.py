@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from campustally.llm import corpus
 from campustally.llm.piece_model import Kind, parse_model
@@ -31,23 +31,34 @@ def given_model():
     return path, SentencePieceProcessor(model_file=path), transducer
 
 
-def unigram_model(byte_fallback=True):
-    """A model made up for the test, written field by field as a protocol buffer."""
+def sized(number, content):
+    size, length = len(content), b""
+    while size > 0x7F:
+        size, length = size >> 7, length + bytes([size & 0x7F | 0x80])
+    return bytes([number << 3 | 2]) + length + bytes([size]) + content
+
 
-    def sized(number, content):
-        return bytes([number << 3 | 2, len(content)]) + content
+def normaliser(rules, prefix, squeeze):
+    """One of the library's built-in sets of rewrite rules, with the two options for spaces."""
+    whole = SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    fields = whole[whole.index(sized(1, rules.encode())) :]
+    return sized(3, fields + bytes([3 << 3, prefix, 4 << 3, squeeze, 5 << 3, True]))
 
+
+def unigram_model(byte_fallback=True, rules="identity", prefix=True, squeeze=True, extra=()):
+    """A model made up for the test, written field by field as a protocol buffer."""
     chance = random.Random(10)
     spellings = ["".join(letters) for size in (1, 2, 3) for letters in product("abc", repeat=size)]
     normal = ["▁", *spellings, *("▁" + spelling for spelling in spellings[::2])]
     pieces = [("<unk>", Kind.UNKNOWN), ("<s>", Kind.CONTROL), ("</s>", Kind.CONTROL)]
-    pieces += [(f"<0x{byte:02X}>", Kind.BYTE) for byte in range(256)]
-    pieces += [(text, Kind.NORMAL) for text in normal]
+    pieces += [(f"<0x{byte:02X}>", Kind.BYTE) for byte in range(256) if byte_fallback]
+    pieces += [*((text, Kind.NORMAL) for text in normal), *extra]
     listed = b""
     for text, kind in pieces:
         score_and_kind = struct.pack("<BfBB", 2 << 3 | 5, -chance.uniform(1, 9), 3 << 3, kind)
         listed += sized(1, sized(1, text.encode()) + score_and_kind)
-    return listed + sized(2, bytes([0x98, 0x02, byte_fallback])) + sized(3, sized(1, b"identity"))
+    trainer = sized(2, bytes([0x98, 0x02, byte_fallback]))
+    return listed + trainer + normaliser(rules, prefix, squeeze)
 
 
 @settings(deadline=None, max_examples=400)
@@ -80,6 +91,37 @@ def test_a_unigram_model_takes_the_likeliest_pieces(spark, tmp_path):
         assert sorted(row.ids) == sorted(wanted) and row.text == library.decode(wanted)
 
 
+@pytest.mark.parametrize(
+    "byte_fallback, rules, prefix, squeeze",
+    [
+        (False, "nmt_nfkc", True, True),
+        (True, "nmt_nfkc_cf", False, True),
+        (True, "nmt_nfkc", False, False),
+        (True, "nfkc", True, False),
+        (False, "identity", True, True),
+    ],
+)
+def test_texts_are_normalised_like_the_library(
+    spark, tmp_path, byte_fallback, rules, prefix, squeeze
+):
+    content = unigram_model(byte_fallback, rules, prefix, squeeze)
+    (path := tmp_path / "rules.model").write_bytes(content)
+    library, chance = SentencePieceProcessor(model_proto=content), random.Random(12)
+    # Wide and joined letters, accents and syllables in parts, controls and unusual spaces.
+    alphabet = "abcAB  ▁\t\n\0\x01\xa0\u3000ａＢﬁ①¨ｶﾞ🙂\ufdfa\u0301\u0323\u0302\u1100\u1161\u11a8"
+    texts = ["".join(chance.choices(alphabet, k=chance.randrange(30))) for _ in range(500)]
+    texts += [None, *SPACINGS, "a▁", "▁", "\x01", "\n a", "ａ\u0301" * 5000]
+    decoded = decode_pieces(encode_pieces(documents(spark, enumerate(texts)), str(path)), str(path))
+    rows = decoded.collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        text = texts[row.doc_id] or ""
+        wanted = library.encode(text)
+        assert sorted(row.ids) == sorted(wanted), ascii(text)
+        assert row.text == library.decode(wanted), ascii(text)
+        assert row.lossless == (row.text == text)
+
+
 def test_unusual_ids_decode_to_something_defined(spark):
     path, library, _ = given_model()
     word, lone_byte = library.encode("word"), library.piece_to_id("<0xE2>")
@@ -101,8 +143,8 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_a_model_that_cannot_be_reproduced_is_refused():
-    with pytest.raises(ValueError, match="no byte fallback"):
-        parse_model(unigram_model(byte_fallback=False))
+    with pytest.raises(ValueError, match="user-defined"):
+        parse_model(unigram_model(extra=[("<mask>", Kind.USER_DEFINED)]))
 
 
 def test_the_report_on_the_given_documents(spark, medium_dir):
