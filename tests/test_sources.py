@@ -123,6 +123,8 @@ def test_an_overwrite_replaces_the_rows_and_may_change_the_columns(spark, databa
     database.write(spark.range(7, 8), "replaced", "overwrite")
     database.write(spark.range(9), "replaced", "ignore")
     assert_same_rows(database.read(spark, "replaced"), [(7,)])
+    database.write(spark.range(1).selectExpr("0.5d AS id"), "replaced", "overwrite")
+    assert_same_rows(database.read(spark, "replaced"), [(0.5,)])
     database.write(spark.range(1).selectExpr("'a' AS word", "id"), "replaced", "overwrite")
     assert_same_rows(database.read(spark, "replaced"), [("a", 0)])
 
